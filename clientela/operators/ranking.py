@@ -83,7 +83,7 @@ def rank_average(
     tb = _cols(tiebreak) if tiebreak else [row_hash(df)]
     positioned = global_positions(present, [key, *tb], out="_pos")
     per_value = positioned.groupBy(value).agg(((F.min("_pos") + F.max("_pos")) / 2.0).alias(out))
-    ranked = present.join(per_value, value, "left")
+    ranked = present.join(per_value, value, "left").select(*df.columns, out)
     missing = df.where(F.col(value).isNull()).withColumn(out, F.lit(None).cast("double"))
     return ranked.unionByName(missing)
 
