@@ -63,15 +63,20 @@ def classification_report(cm: DataFrame, count_col: str = "orders") -> DataFrame
     f1_1, f1_0 = _ratio(2 * tp, 2 * tp + fp + fn), _ratio(2 * tn, 2 * tn + fn + fp)
     s1, s0 = tp + fn, tn + fp
     total = tn + fp + fn + tp
+    def row(cls, p, r, f, sup):
+        return F.struct(
+            F.lit(cls).alias("class"), p.cast("double").alias("precision"), r.cast("double").alias("recall"),
+            f.cast("double").alias("f1"), sup.cast("bigint").alias("support"),
+        )
+
+    none = F.lit(None).cast("double")
     rows = F.array(
-        F.struct(F.lit("0").alias("class"), p0.alias("precision"), r0.alias("recall"), f1_0.alias("f1"), s0.alias("support")),
-        F.struct(F.lit("1"), p1, r1, f1_1, s1),
-        F.struct(F.lit("accuracy"), F.lit(None).cast("double"), F.lit(None).cast("double"), _ratio(tp + tn, total), total),
-        F.struct(F.lit("macro avg"), (p0 + p1) / 2, (r0 + r1) / 2, (f1_0 + f1_1) / 2, total),
-        F.struct(
-            F.lit("weighted avg"),
-            _ratio(p0 * s0 + p1 * s1, total), _ratio(r0 * s0 + r1 * s1, total), _ratio(f1_0 * s0 + f1_1 * s1, total), total,
-        ),
+        row("0", p0, r0, f1_0, s0),
+        row("1", p1, r1, f1_1, s1),
+        row("accuracy", none, none, _ratio(tp + tn, total), total),
+        row("macro avg", (p0 + p1) / 2, (r0 + r1) / 2, (f1_0 + f1_1) / 2, total),
+        row("weighted avg", _ratio(p0 * s0 + p1 * s1, total), _ratio(r0 * s0 + r1 * s1, total),
+            _ratio(f1_0 * s0 + f1_1 * s1, total), total),
     )
     return c.select(F.inline(rows)).select(
         "class", "precision", "recall", "f1", F.col("support").cast("bigint").alias("support")

@@ -19,6 +19,7 @@ from ..session import checkpoint_dir
 
 MODEL_DIR_CONF = "clientela.model.dir"
 SCALED_PREFIX = "__scaled__"
+CODED_PREFIX = "__f_"
 
 
 def model_root(spark: SparkSession) -> str:
@@ -97,10 +98,17 @@ def feature_names(model: PipelineModel) -> list[str]:
     """The model's input feature names, in vector order."""
     for st in model.stages:
         if isinstance(st, VectorAssembler):
-            return [c[len(SCALED_PREFIX):] if c.startswith(SCALED_PREFIX) else c for c in st.getInputCols()]
+            return [_strip_prefix(c) for c in st.getInputCols()]
     raise ValueError("pipeline has no VectorAssembler stage")
 
 
+def _strip_prefix(name: str) -> str:
+    for p in (SCALED_PREFIX, CODED_PREFIX):
+        if name.startswith(p):
+            return name[len(p):]
+    return name
+
+
 def positive_probability(col: str = "probability") -> F.Column:
     """Class-1 probability from an ML probability vector."""
     return vector_to_array(F.col(col))[1]

@@ -124,8 +124,14 @@ def one_hot(df: DataFrame, cols: list[str], key: str, out: str = "indicators", n
     """
     cats = category_lists(df, cols)
     j = df.crossJoin(F.broadcast(cats))
-    parts = [F.transform(F.col(f"_cats_{c}"), lambda v, c=c: F.when(F.col(c) == v, 1.0).otherwise(0.0)) for c in cols]
-    names = [F.transform(F.col(f"_cats_{c}"), lambda v, c=c: F.concat(F.lit(f"{c}="), v)) for c in cols]
+    def indicator(c):
+        return lambda v: F.when(F.col(c) == v, 1.0).otherwise(0.0)
+
+    def label(c):
+        return lambda v: F.concat(F.lit(f"{c}="), v)
+
+    parts = [F.transform(F.col(f"_cats_{c}"), indicator(c)) for c in cols]
+    names = [F.transform(F.col(f"_cats_{c}"), label(c)) for c in cols]
     return j.select(
         F.col(key), F.concat(*parts).alias(out), F.concat(*names).alias(names_out)
     )
