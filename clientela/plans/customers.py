@@ -188,6 +188,43 @@ def impute_gender(customers: DataFrame) -> DataFrame:
     return impute_mode(df, ["gender"]).select("customer_id", "gender", "was_missing")
 
 
+def merge_customer_batch(state: DataFrame | None, batch: DataFrame) -> DataFrame:
+    """Merge a batch of raw customer records into a table of current records.
+
+    Keeps, per customer, the record with the latest ``updatedAt`` instant; an
+    older record arriving later never replaces a newer one, and merging the
+    same batch twice changes nothing (rows equal in id and ``updatedAt`` are
+    copies).
+    """
+    fresh = clean_customer_records(batch)
+    if state is None:
+        return fresh
+    both = state.unionByName(fresh).withColumn("_updated", parse_iso_instant("updatedat"))
+    payload = [c for c in fresh.columns if c != "customer_id"]
+    return latest_per_key(both, "customer_id", ["_updated"], payload).select(*fresh.columns)
+
+
+def revenue_by_activity(current: DataFrame, flags: DataFrame) -> DataFrame:
+    """Monthly orders, revenue and distinct customers by each customer's current activity status.
+
+    Status is 'active', 'inactive' or 'lapsing' from the activity flags, and
+    'unknown' for orders of customers without a record.
+    """
+    status = flags.select(
+        "customer_id",
+        F.when(F.col("is_active") == 1, "active").when(F.col("is_inactive") == 1, "inactive").otherwise("lapsing").alias("_s"),
+    ).dropDuplicates(["customer_id"])
+    orders = order_jobs.real_orders(current).where(F.col("order_date").isNotNull())
+    j = orders.join(status, "customer_id", "left")
+    return j.groupBy(
+        F.trunc(F.to_date("order_date"), "month").alias("month"), F.coalesce(F.col("_s"), F.lit("unknown")).alias("status")
+    ).agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.coalesce(F.sum("order_amount"), F.lit(0.0)).alias("revenue"),
+        F.count_distinct("customer_id").alias("customers"),
+    )
+
+
 # ---------------------------------------------------------------- jobs on landed tables
 
 def load_customers(spark: SparkSession, folder: str) -> DataFrame:
@@ -278,3 +315,14 @@ def run_customer_ages(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_impute_customer_gender(spark: SparkSession, folder: str) -> DataFrame:
     return impute_gender(load_customers(spark, folder))
+
+
+def run_current_customers_merge(spark: SparkSession, folder: str) -> DataFrame:
+    merged = merge_customer_batch(None, read_export(spark, folder, "customer_records"))
+    return merged.select("customer_id", "name", "phone", "email", "gender", "updatedat")
+
+
+def run_revenue_by_activity_month(spark: SparkSession, folder: str) -> DataFrame:
+    current = order_jobs.load_current_orders(spark, folder)
+    training = customer_training_set(load_customers(spark, folder), current, load_sheet(spark, folder))
+    return revenue_by_activity(current, activity_flags(rfm_base(training)))

@@ -3,8 +3,9 @@
 Jobs that must cut lineage (for example the global ranking, whose range
 boundaries are sampled and could change if a lost partition were recomputed)
 use a reliable checkpoint in the folder the cluster names in
-``spark.checkpoint.dir``.  The library never invents that folder: a session
-without it is a configuration error.
+``spark.checkpoint.dir``.  A session that names none checkpoints into
+``_checkpoints`` inside its warehouse directory, the session's shared table
+storage; it never falls back to a machine-local temporary folder.
 """
 
 from __future__ import annotations
@@ -23,10 +24,9 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get(CHECKPOINT_CONF, None) or sc.getConf().get(CHECKPOINT_CONF, None)
     if not configured:
-        raise RuntimeError(
-            f"{CHECKPOINT_CONF} is not set; point it at a folder shared by all executors "
-            "(for example an object-store or HDFS path)"
-        )
+        # The warehouse directory is the session's shared table storage.
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        configured = f"{warehouse.rstrip('/')}/_checkpoints"
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
 
