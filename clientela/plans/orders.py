@@ -76,12 +76,21 @@ def order_versions(raw: DataFrame) -> DataFrame:
 def current_orders(raw: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """One row per order id: the current version and ``version_count``.
 
+    The current version has the latest ``updatedAt`` instant, then the latest
+    landing time.  Among rows still tied, the one with the greatest (customer,
+    status, order date, channel, amount, store, payment method, preparation
+    and delivery time, city, schedule) wins, NULL counting lowest, so a
+    complete copy is preferred to one with missing fields.
+
     ``extra`` names further clean columns of the current version to keep
     (``store_id``, ``payment_method``, ``preparation_time``, ``delivery_time``,
     ``city``, ``scheduled_at``).
     """
     versions = order_versions(raw)
-    payload = [c for c in CURRENT_COLUMNS if c not in ("order_id", "version_count")] + list(extra)
+    # Every report column rides along, in a fixed order, so the same version is
+    # chosen whichever columns a job asks for.
+    carried = [c for c in EXTRA_COLUMNS if c in versions.columns]
+    payload = [c for c in CURRENT_COLUMNS if c not in ("order_id", "version_count")] + carried
     cur = latest_per_key(
         versions,
         key="order_id",
@@ -387,7 +396,7 @@ def write_clean_order_feed(spark: SparkSession, folder: str, out_path: str) -> N
     write_table(run_clean_order_feed(spark, folder), out_path)
 
 
-def run_current_orders(spark: SparkSession, folder: str) -> DataFrame:
+def run_current_orders_upsert(spark: SparkSession, folder: str) -> DataFrame:
     return load_current_orders(spark, folder)
 
 
@@ -395,7 +404,7 @@ def run_customer_order_metrics(spark: SparkSession, folder: str) -> DataFrame:
     return customer_order_metrics(load_current_orders(spark, folder))
 
 
-def run_active_customers(spark: SparkSession, folder: str) -> DataFrame:
+def run_active_customers_30d(spark: SparkSession, folder: str) -> DataFrame:
     return active_customers(load_current_orders(spark, folder))
 
 
