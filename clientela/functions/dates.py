@@ -30,21 +30,26 @@ def _int_group(s: Column, pattern: str, idx: int, default: int | None = 0) -> Co
     return value if default is None else F.coalesce(value, F.lit(default))
 
 
-def _seconds(s: Column, pattern: str, sec_idx: int, frac_idx: int) -> Column:
-    sec = F.regexp_extract(s, pattern, sec_idx)
-    frac = F.substring(F.regexp_extract(s, pattern, frac_idx), 1, 6)
-    text = F.concat(
-        F.when(sec == "", F.lit("0")).otherwise(sec),
-        F.lit("."),
-        F.rpad(frac, 6, "0"),
-    )
-    return text.try_cast("decimal(16,6)")
-
-
 def _make_ts(y, mo, d, h, mi, s) -> Column:
     return F.try_make_timestamp_ntz(y, mo, d, h, mi, s)
 
 
+def _iso_fields(s: Column):
+    """Fields of a string already known to match an ISO date-time pattern.
+
+    Fixed positions and plain string functions only: the one regular
+    expression per value is the validating match.
+    """
+    has_sec = F.substring(s, 17, 1) == ":"
+    sec = F.when(has_sec, F.substring(s, 18, 2)).otherwise(F.lit("00"))
+    rest = F.when(has_sec, F.substring(s, 20, 64)).otherwise(F.substring(s, 17, 64))
+    frac_part = F.substring_index(F.substring_index(F.substring_index(rest, "Z", 1), "+", 1), "-", 1)
+    frac = F.substring(F.translate(frac_part, ".", ""), 1, 6)
+    seconds = F.concat(sec, F.lit("."), F.rpad(frac, 6, "0")).cast("decimal(16,6)")
+    fields = [F.substring(s, 1, 4), F.substring(s, 6, 2), F.substring(s, 9, 2), F.substring(s, 12, 2), F.substring(s, 15, 2)]
+    return [f.cast("int") for f in fields] + [seconds], rest
+
+
 def parse_dayfirst(col) -> Column:
     """Parse order times as typed: day-first ``d/M/yyyy[ H:mm[:ss]]`` or ISO-8601 local date-time.
 
@@ -53,40 +58,29 @@ def parse_dayfirst(col) -> Column:
     empty text and NULL give NULL.
     """
     s = F.trim(as_col(col))
-    p = DAYFIRST_PATTERN
+    # The split and the ISO text are referenced by every field outside any
+    # conditional branch, so Spark evaluates each once per row.
+    parts = F.when(s.rlike(DAYFIRST_PATTERN), F.split(s, r"[/:\s]+"))
+    iso = F.when(s.rlike(ISO_LOCAL_PATTERN), s)
+
+    def part(i):
+        return F.try_element_at(parts, F.lit(i)).cast("int")
+
+    has_time = F.size(parts) >= 5
     dayfirst = _make_ts(
-        _int_group(s, p, 3, None),
-        _int_group(s, p, 2, None),
-        _int_group(s, p, 1, None),
-        _int_group(s, p, 4),
-        _int_group(s, p, 5),
-        _int_group(s, p, 6).cast("decimal(16,6)"),
-    )
-    q = ISO_LOCAL_PATTERN
-    iso = _make_ts(
-        _int_group(s, q, 1, None),
-        _int_group(s, q, 2, None),
-        _int_group(s, q, 3, None),
-        _int_group(s, q, 4, None),
-        _int_group(s, q, 5, None),
-        _seconds(s, q, 6, 7),
+        part(3), part(2), part(1),
+        F.when(has_time, part(4)).otherwise(F.lit(0)), F.when(has_time, part(5)).otherwise(F.lit(0)),
+        F.coalesce(part(6), F.lit(0)).cast("decimal(16,6)"),
     )
-    return F.when(s.rlike(p), dayfirst).when(s.rlike(q), iso)
+    iso_fields, _ = _iso_fields(iso)
+    return F.coalesce(dayfirst, _make_ts(*iso_fields))
 
 
 def parse_iso_local(col) -> Column:
     """Parse an ISO-8601 local date-time (optional fraction and ``Z``) as wall-clock."""
     s = F.trim(as_col(col))
-    q = ISO_LOCAL_PATTERN
-    iso = _make_ts(
-        _int_group(s, q, 1, None),
-        _int_group(s, q, 2, None),
-        _int_group(s, q, 3, None),
-        _int_group(s, q, 4, None),
-        _int_group(s, q, 5, None),
-        _seconds(s, q, 6, 7),
-    )
-    return F.when(s.rlike(q), iso)
+    iso_fields, _ = _iso_fields(s)
+    return F.when(s.rlike(ISO_LOCAL_PATTERN), _make_ts(*iso_fields))
 
 
 def parse_iso_instant(col) -> Column:
@@ -96,23 +90,19 @@ def parse_iso_instant(col) -> Column:
     so values with different offsets compare as instants.
     """
     s = F.trim(as_col(col))
-    q = ISO_INSTANT_PATTERN
-    local = _make_ts(
-        _int_group(s, q, 1, None),
-        _int_group(s, q, 2, None),
-        _int_group(s, q, 3, None),
-        _int_group(s, q, 4, None),
-        _int_group(s, q, 5, None),
-        _seconds(s, q, 6, 7),
-    )
-    zone = F.regexp_extract(s, q, 8)
-    digits = F.regexp_replace(zone, "[^0-9]", "")
-    sign = F.when(F.substring(zone, 1, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
+    iso_fields, rest = _iso_fields(s)
+    local = _make_ts(*iso_fields)
+    plus, minus = F.instr(rest, "+"), F.instr(rest, "-")
+    at = F.greatest(plus, minus)
+    digits = F.translate(F.substring(rest, at + 1, 6), ":", "")
+    sign = F.when(minus > 0, F.lit(-1)).otherwise(F.lit(1))
     offset_minutes = F.when(
-        F.length(digits) == 4,
-        sign * (F.substring(digits, 1, 2).try_cast("int") * 60 + F.substring(digits, 3, 2).try_cast("int")),
+        at > 0, sign * (F.substring(digits, 1, 2).cast("int") * 60 + F.substring(digits, 3, 2).cast("int"))
     ).otherwise(F.lit(0))
-    return F.when(s.rlike(q), F.timestamp_add("MINUTE", -offset_minutes, local))
+    return F.when(
+        s.rlike(ISO_INSTANT_PATTERN),
+        F.when(at > 0, F.timestamp_add("MINUTE", -offset_minutes, local)).otherwise(local),
+    )
 
 
 def parse_birth_date(col) -> Column:

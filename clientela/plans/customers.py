@@ -13,10 +13,11 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from ..functions import elapsed_days, format_phone_br, parse_birth_date, completed_years
 from ..operators.cleaning import normalize_headers, rename_columns
 from ..operators.imputation import impute_mode
-from ..operators.joins import attach_stats, flag_membership, left_join_suffixed
+from ..operators.joins import attach_stats, left_join_suffixed
 from ..operators.ranking import global_positions, quantile_bin_positions, quantile_bin_values, row_hash
 from ..operators.versions import latest_per_key
 from ..functions.dates import parse_iso_instant
+from ..session import reliable_checkpoint
 from ..sources import read_export, write_table
 from . import orders as order_jobs
 
@@ -63,10 +64,17 @@ def customer_training_set(customers: DataFrame, current: DataFrame, sheet: DataF
     df = customers
     if sheet is not None and "customer_id" in sheet.columns:
         df = left_join_suffixed(df, sheet, "customer_id")
-    metrics = order_jobs.customer_order_metrics(current)
+    # The per-customer metrics feed both the join and the window cutoff; they
+    # are materialised once (one row per customer) so the orders are read once.
+    metrics = reliable_checkpoint(order_jobs.customer_order_metrics(current))
     df = df.join(metrics, "customer_id", "left")
-    active = order_jobs.active_customers(current, days)
-    return flag_membership(df, active, "customer_id", "target")
+    cutoff = metrics.agg(
+        (F.max("last_order_date") - F.expr(f"INTERVAL {int(days)} DAYS")).alias("_cutoff")
+    )
+    flagged = attach_stats(df, cutoff)
+    return flagged.withColumn(
+        "target", F.coalesce(F.col("last_order_date") >= F.col("_cutoff"), F.lit(False)).cast("int")
+    ).drop("_cutoff")
 
 
 def rfm_base(training: DataFrame) -> DataFrame:
@@ -323,6 +331,7 @@ def run_current_customers_merge(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_revenue_by_activity_month(spark: SparkSession, folder: str) -> DataFrame:
-    current = order_jobs.load_current_orders(spark, folder)
+    # The current orders feed both the customer metrics and the monthly split.
+    current = reliable_checkpoint(order_jobs.load_current_orders(spark, folder))
     training = customer_training_set(load_customers(spark, folder), current, load_sheet(spark, folder))
     return revenue_by_activity(current, activity_flags(rfm_base(training)))

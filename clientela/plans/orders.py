@@ -22,6 +22,7 @@ from ..functions import (
 )
 from ..operators.cleaning import normalize_headers
 from ..operators.versions import latest_per_key
+from ..session import reliable_checkpoint
 from ..sources import read_export, write_table
 
 CANCELED = "CANCELED"
@@ -120,36 +121,41 @@ def customer_order_metrics(current: DataFrame) -> DataFrame:
     )
 
 
-def active_customers(current: DataFrame, days: int = 30) -> DataFrame:
-    """Customers with an order at or after the latest order date minus ``days`` x 24 hours."""
-    orders = real_orders(current)
-    latest = orders.agg(F.max("order_date").alias("_t"))
+def active_from_metrics(metrics: DataFrame, days: int = 30) -> DataFrame:
+    """Customers whose latest order is at or after the latest order of all minus ``days`` x 24 hours.
+
+    A customer has an order inside the window exactly when their latest order
+    is inside it, and the latest order of all is the largest per-customer
+    latest order, so the per-customer metrics (one row per customer) are
+    enough: the orders are not read again.
+    """
+    latest = metrics.agg(F.max("last_order_date").alias("_t"))
     cutoff = latest.select((F.col("_t") - F.expr(f"INTERVAL {int(days)} DAYS")).alias("_cutoff"))
     return (
-        orders.crossJoin(F.broadcast(cutoff))
-        .where(F.col("order_date") >= F.col("_cutoff"))
-        .groupBy("customer_id")
-        .agg(F.max("order_date").alias("last_order_date"))
+        metrics.crossJoin(F.broadcast(cutoff))
+        .where(F.col("last_order_date") >= F.col("_cutoff"))
+        .select("customer_id", "last_order_date")
     )
 
 
+def active_customers(current: DataFrame, days: int = 30) -> DataFrame:
+    """Customers with an order at or after the latest order date minus ``days`` x 24 hours."""
+    return active_from_metrics(customer_order_metrics(current), days)
+
+
 def channel_order_counts(orders: DataFrame, channel: str = "channel") -> DataFrame:
     """Orders per non-NULL channel value (exact text) and the single most used one.
 
     ``is_top`` marks the largest count, ties to the smallest channel value.  The
-    ranking runs over the aggregated table, one row per distinct channel.
+    ranking window runs over the aggregated table, one row per distinct channel.
     """
     counts = (
         orders.where(F.col(channel).isNotNull())
         .groupBy(F.col(channel).alias("channel"))
         .agg(F.count(F.lit(1)).alias("channel_orders"))
     )
-    best = counts.agg(
-        F.min_by("channel", F.struct((-F.col("channel_orders")).alias("n"), F.col("channel").alias("c"))).alias("_top")
-    )
-    return counts.crossJoin(F.broadcast(best)).select(
-        "channel", "channel_orders", (F.col("channel") == F.col("_top")).alias("is_top")
-    )
+    first = F.row_number().over(Window.orderBy(F.col("channel_orders").desc(), F.col("channel").asc()))
+    return counts.select("channel", "channel_orders", (first == 1).alias("is_top"))
 
 
 def order_kpis(current: DataFrame) -> DataFrame:
@@ -167,12 +173,21 @@ def order_kpis(current: DataFrame) -> DataFrame:
     )
 
 
-def month_series(months: DataFrame, month: str = "month") -> DataFrame:
-    """Every calendar month from the earliest to the latest in ``months``."""
-    bounds = months.agg(F.min(month).alias("_lo"), F.max(month).alias("_hi"))
-    return bounds.select(
-        F.explode(F.sequence(F.col("_lo"), F.col("_hi"), F.expr("INTERVAL 1 MONTH"))).alias(month)
-    ).where(F.col(month).isNotNull())
+def fill_month_gaps(per_month: DataFrame, month: str, zero: dict) -> DataFrame:
+    """Add the calendar months missing between the earliest and latest month, with ``zero`` values.
+
+    Each month row emits itself and the empty months up to the next present
+    month, so the aggregated input is read once.  The window runs over one row
+    per month.
+    """
+    nxt = F.lead(month).over(Window.orderBy(month))
+    with_next = per_month.select("*", F.coalesce(F.add_months(nxt, -1), F.col(month)).alias("_last"))
+    spread = with_next.select("*", F.explode(F.sequence(F.col(month), F.col("_last"), F.expr("INTERVAL 1 MONTH"))).alias("_m"))
+    own = F.col("_m") == F.col(month)
+    cols = [F.col("_m").alias(month)] + [
+        F.when(own, F.col(c)).otherwise(F.lit(v)).cast(per_month.schema[c].dataType).alias(c) for c, v in zero.items()
+    ]
+    return spread.select(*cols)
 
 
 def monthly_revenue(current: DataFrame) -> DataFrame:
@@ -182,27 +197,22 @@ def monthly_revenue(current: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("orders"),
         F.coalesce(F.sum("order_amount"), F.lit(0.0)).alias("revenue"),
     )
-    series = month_series(per_month)
-    return series.join(per_month, "month", "left").select(
-        "month",
-        F.coalesce("orders", F.lit(0)).cast("bigint").alias("orders"),
-        F.coalesce("revenue", F.lit(0.0)).alias("revenue"),
-    )
+    return fill_month_gaps(per_month, "month", {"orders": 0, "revenue": 0.0})
 
 
 def sales_trend_alert(monthly: DataFrame, threshold: float = 0.10) -> DataFrame:
     """Month-over-month revenue change with ``drop``/``rise``/``stable`` alerts.
 
-    The input is a gap-free month series; the window runs over the aggregated
-    months only.
+    The input is a gap-free month series, so the previous row is the previous
+    calendar month; the window runs over the aggregated months only.
     """
-    prev = monthly.select(F.add_months("month", 1).alias("month"), F.col("revenue").alias("previous_revenue"))
-    j = monthly.join(prev, "month", "left")
-    change = F.try_divide(F.col("revenue") - F.col("previous_revenue"), F.col("previous_revenue"))
-    change = F.when(F.col("previous_revenue") != 0, change)
-    return j.select(
-        "month", "revenue", "previous_revenue", change.alias("change")
-    ).withColumn(
+    prev = F.lag("revenue").over(Window.orderBy("month"))
+    j = monthly.select("month", "revenue", prev.alias("previous_revenue"))
+    change = F.when(
+        F.col("previous_revenue") != 0,
+        F.try_divide(F.col("revenue") - F.col("previous_revenue"), F.col("previous_revenue")),
+    )
+    return j.select("month", "revenue", "previous_revenue", change.alias("change")).withColumn(
         "alert",
         F.when(F.col("change") < -threshold, "drop").when(F.col("change") > threshold, "rise")
         .when(F.col("change").isNotNull(), "stable"),
@@ -463,4 +473,6 @@ def run_preview_current_orders(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_impute_order_medians(spark: SparkSession, folder: str) -> DataFrame:
     cur = load_current_orders(spark, folder, extra=("preparation_time", "delivery_time"))
-    return impute_order_medians(cur)
+    # The medians need one pass and the fill another; materialising the
+    # current orders avoids reading and de-duplicating the feed twice.
+    return impute_order_medians(reliable_checkpoint(cur.select("order_id", "order_amount", "preparation_time", "delivery_time")))
