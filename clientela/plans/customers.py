@@ -233,6 +233,27 @@ def revenue_by_activity(current: DataFrame, flags: DataFrame) -> DataFrame:
     )
 
 
+def segment_profile(features: DataFrame) -> DataFrame:
+    """Per loyalty segment: rows, mean recency, frequency and monetary value, total spend and active share.
+
+    All four labels are present; empty segments have 0 rows and NULL means.
+    """
+    labels = features.sparkSession.createDataFrame([(s, i) for i, s in enumerate(SEGMENTS)], "loyalty_segment string, _o int")
+    agg = features.groupBy("loyalty_segment").agg(
+        F.count(F.lit(1)).alias("customers"),
+        F.avg("recency_days").alias("avg_recency_days"),
+        F.avg("frequency").alias("avg_frequency"),
+        F.avg("monetary_value").alias("avg_monetary_value"),
+        F.coalesce(F.sum("total_spent"), F.lit(0.0)).alias("total_spent"),
+        F.avg("is_active").alias("active_share"),
+    )
+    return labels.join(agg, "loyalty_segment", "left").select(
+        "loyalty_segment", F.coalesce("customers", F.lit(0)).cast("bigint").alias("customers"),
+        "avg_recency_days", "avg_frequency", "avg_monetary_value",
+        F.coalesce("total_spent", F.lit(0.0)).alias("total_spent"), "active_share",
+    )
+
+
 # ---------------------------------------------------------------- jobs on landed tables
 
 def load_customers(spark: SparkSession, folder: str) -> DataFrame:
@@ -335,3 +356,7 @@ def run_revenue_by_activity_month(spark: SparkSession, folder: str) -> DataFrame
     current = reliable_checkpoint(order_jobs.load_current_orders(spark, folder))
     training = customer_training_set(load_customers(spark, folder), current, load_sheet(spark, folder))
     return revenue_by_activity(current, activity_flags(rfm_base(training)))
+
+
+def run_loyalty_segment_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return segment_profile(load_features(spark, folder))

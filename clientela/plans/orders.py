@@ -279,30 +279,35 @@ VALIDATION_REASONS = ["missing_customer", "bad_created_at", "bad_amount", "unkno
 
 
 def validate_order_feed(raw: DataFrame, stores: DataFrame) -> DataFrame:
-    """Every raw row with ``reasons``: the problems that make it unusable, in a fixed order.
+    """Every raw row, columns as exported, with ``reasons``: the problems that make it unusable, in a fixed order.
 
-    The store check is a left join against the distinct store ids, so it never
-    multiplies rows.
+    Header names are matched after trimming and lower-casing.  The store check
+    is a left join against the distinct store ids, so it never multiplies rows.
     """
-    df = normalize_headers(raw)
+    name = {c.strip().lower(): c for c in raw.columns}
+
+    def col(n):
+        return F.col(f"`{name[n]}`")
+
     ids = stores.select(F.col("store_id").alias("_store")).distinct()
-    j = df.join(ids, df["containerid"] == ids["_store"], "left")
+    j = raw.join(ids, col("containerid") == ids["_store"], "left")
     checks = [
-        (F.col("customer").isNull(), "missing_customer"),
-        (parse_dayfirst("createdat").isNull(), "bad_created_at"),
-        (coerce_numeric("totalamount").isNull(), "bad_amount"),
+        (col("customer").isNull(), "missing_customer"),
+        (parse_dayfirst(col("createdat")).isNull(), "bad_created_at"),
+        (coerce_numeric(col("totalamount")).isNull(), "bad_amount"),
         (F.col("_store").isNull(), "unknown_store"),
-        (F.col("saleschannel").isNull() | (F.trim("saleschannel") == ""), "missing_channel"),
+        (col("saleschannel").isNull() | (F.trim(col("saleschannel")) == ""), "missing_channel"),
     ]
-    reasons = F.array_compact(F.array(*[F.when(c, F.lit(name)) for c, name in checks]))
+    reasons = F.array_compact(F.array(*[F.when(c, F.lit(n)) for c, n in checks]))
     return j.withColumn("reasons", reasons).drop("_store")
 
 
 def order_feed_validation(raw: DataFrame, stores: DataFrame) -> DataFrame:
     """Raw rows with at least one problem: order id, landing time and reasons."""
+    name = {c.strip().lower(): c for c in raw.columns}
     v = validate_order_feed(raw, stores)
     return v.where(F.size("reasons") > 0).select(
-        F.col("id").alias("order_id"), F.col("receivedat").alias("received_at"), "reasons"
+        F.col(f"`{name['id']}`").alias("order_id"), F.col(f"`{name['receivedat']}`").alias("received_at"), "reasons"
     )
 
 
@@ -476,3 +481,8 @@ def run_impute_order_medians(spark: SparkSession, folder: str) -> DataFrame:
     # The medians need one pass and the fill another; materialising the
     # current orders avoids reading and de-duplicating the feed twice.
     return impute_order_medians(reliable_checkpoint(cur.select("order_id", "order_amount", "preparation_time", "delivery_time")))
+
+
+def run_usable_order_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw rows without any validation problem, columns as exported."""
+    return usable_orders(load_raw_orders(spark, folder), read_export(spark, folder, "stores"))

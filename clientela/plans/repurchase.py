@@ -71,7 +71,7 @@ def train_repurchase(features: DataFrame, model_path: str, num_trees: int = 300,
     train_w = attach_weights(train, weights, "label", "weight")
     forest = RandomForestClassifier(
         featuresCol="features", labelCol="label", weightCol="weight", numTrees=num_trees, maxDepth=max_depth,
-        featureSubsetStrategy="sqrt", seed=seed,
+        featureSubsetStrategy="sqrt", seed=seed, maxMemoryInMB=1024, cacheNodeIds=True,
     )
     model = mdl.scaled_forest_pipeline(train, cols, forest).fit(train_w)
     mdl.save_model(model, model_path)
@@ -179,3 +179,10 @@ def run_high_propensity_decile(spark: SparkSession, folder: str) -> DataFrame:
 def run_top_customers_by_propensity(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
     model = mdl.load_model(trained_model_path(spark, folder))
     return top_customers(score(model, cust.load_features(spark, folder)), n)
+
+
+def run_repurchase_classification_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-class precision, recall, F1 and support of the saved repurchase model on the hold-out."""
+    model = mdl.load_model(trained_model_path(spark, folder))
+    data = split_features(cust.load_features(spark, folder).withColumn("label", F.col(LABEL).cast("double")))
+    return classification_report_repurchase(model, data.where(F.col("split") == "test"))
