@@ -87,24 +87,18 @@ def refresh_metrics(old_metrics: DataFrame | None, old_current: DataFrame | None
     return old_metrics.join(touched, "customer_id", "left_anti").unionByName(fresh)
 
 
-def start_current_orders(spark: SparkSession, landing: str, output_root: str, checkpoint: str,
-                         max_files_per_trigger: int | None = None, available_now: bool = True,
-                         processing_time: str | None = None, with_reports: bool = True):
-    """Maintain current orders (and metrics and monthly revenue) under ``output_root``; returns the query.
+def current_orders_writer(output_root: str, with_reports: bool = True):
+    """The micro-batch function that merges a batch of order versions into the tables under ``output_root``.
 
-    Read the results with :func:`read_current_orders`, :func:`read_customer_metrics`
-    and :func:`read_monthly_revenue`.
+    Takes ``(batch, epoch_id)``.  An epoch that is already committed is skipped,
+    so a replayed batch changes nothing.
     """
-    raw = feed_stream(spark, landing, max_files_per_trigger)
-    versions = order_jobs.order_versions(raw).select(
-        "order_id", *_STATE_PAYLOAD, *_STATE_ORDER
-    )
 
     def apply(batch: DataFrame, epoch_id: int) -> None:
         s = batch.sparkSession
         done = tables.last_committed(s, output_root)
         if done is not None and epoch_id <= done:
-            return  # a replay of a committed epoch
+            return
         old_current = tables.read_table(s, output_root, CURRENT_TABLE)
         new_current = merge_current(old_current, batch)
         out = {CURRENT_TABLE: new_current}
@@ -115,7 +109,26 @@ def start_current_orders(spark: SparkSession, landing: str, output_root: str, ch
             out[MONTHLY_TABLE] = order_jobs.monthly_revenue(new_current)
         tables.commit(s, output_root, epoch_id, out)
 
-    w = versions.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
+    return apply
+
+
+def version_rows(raw: DataFrame) -> DataFrame:
+    """The order-version fields the current-orders state keeps, from raw feed rows."""
+    return order_jobs.order_versions(raw).select("order_id", *_STATE_PAYLOAD, *_STATE_ORDER)
+
+
+def start_current_orders(spark: SparkSession, landing: str, output_root: str, checkpoint: str,
+                         max_files_per_trigger: int | None = None, available_now: bool = True,
+                         processing_time: str | None = None, with_reports: bool = True):
+    """Maintain current orders (and metrics and monthly revenue) under ``output_root``; returns the query.
+
+    Read the results with :func:`read_current_orders`, :func:`read_customer_metrics`
+    and :func:`read_monthly_revenue`.
+    """
+    versions = version_rows(feed_stream(spark, landing, max_files_per_trigger))
+    w = versions.writeStream.foreachBatch(current_orders_writer(output_root, with_reports)).option(
+        "checkpointLocation", checkpoint
+    )
     return _trigger(w, available_now, processing_time).start()
 
 
