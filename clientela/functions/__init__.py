@@ -10,11 +10,20 @@ from .dates import (
     parse_iso_local,
     weekday_monday0,
 )
-from .numbers import coerce_numeric, format_brl, format_count, format_percent, map_codes, parse_currency
+from .numbers import (
+    coerce_numeric,
+    fixed_bins,
+    flag_equal,
+    format_brl,
+    format_count,
+    format_percent,
+    map_codes,
+    parse_currency,
+)
 from .text import format_phone_br, normalize_label
 
 __all__ = [
     "completed_years", "elapsed_days", "month_start", "parse_birth_date", "parse_dayfirst",
     "parse_iso_instant", "parse_iso_local", "weekday_monday0", "coerce_numeric", "format_brl",
-    "format_count", "format_percent", "map_codes", "parse_currency", "format_phone_br", "normalize_label",
+    "format_count", "format_percent", "map_codes", "parse_currency", "fixed_bins", "flag_equal", "format_phone_br", "normalize_label",
 ]

@@ -59,3 +59,20 @@ def map_codes(col, mapping: dict, default: int = 0) -> Column:
         pairs += [F.lit(k), F.lit(v)]
     lookup = F.create_map(*pairs)
     return F.coalesce(F.try_element_at(lookup, as_col(col)), F.lit(default)).cast("int")
+
+
+def fixed_bins(col, edges: list, labels: list) -> Column:
+    """Label right-closed intervals ``(edges[i], edges[i+1]]`` with ``labels[i]``; NULL outside them."""
+    if len(labels) != len(edges) - 1:
+        raise ValueError("need one label per interval")
+    c = as_col(col)
+    out = None
+    for lo, hi, lab in zip(edges[:-1], edges[1:], labels):
+        cond = (c > F.lit(lo)) & (c <= F.lit(hi))
+        out = F.when(cond, F.lit(lab)) if out is None else out.when(cond, F.lit(lab))
+    return out
+
+
+def flag_equal(col, value) -> Column:
+    """1 where the column equals ``value`` exactly (NULL counts as different), else 0."""
+    return as_col(col).eqNullSafe(F.lit(value)).cast("int")

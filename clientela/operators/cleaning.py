@@ -76,3 +76,9 @@ def drop_null_keys(df: DataFrame, cols: list[str]) -> DataFrame:
 def fill_constant(df: DataFrame, values: dict) -> DataFrame:
     """Replace NULL in the given columns with constants."""
     return df.withColumns({c: F.coalesce(F.col(c), F.lit(v)) for c, v in values.items()})
+
+
+def sort_rows(df: DataFrame, col: str, descending: bool = False) -> DataFrame:
+    """Sort by ``col`` with missing values last in both directions."""
+    c = F.col(col)
+    return df.orderBy(c.desc_nulls_last() if descending else c.asc_nulls_last())

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from ..functions import elapsed_days, format_phone_br, parse_birth_date, completed_years
+from ..functions import completed_years, elapsed_days, fixed_bins, format_phone_br, parse_birth_date
 from ..operators.cleaning import normalize_headers, rename_columns
 from ..operators.imputation import impute_mode
 from ..operators.joins import attach_stats, left_join_suffixed
@@ -146,14 +146,13 @@ def growth_and_spending(df: DataFrame) -> DataFrame:
     return j.withColumns({"order_growth_est": growth, "spending_index": spend}).drop("_max_orders", "_mean_aov")
 
 
+# Segment boundaries on rfm_score: (-1, 4] churned, (4, 7] neutral, (7, 10] loyal, (10, 12] vip.
+SEGMENT_EDGES = [-1, 4, 7, 10, 12]
+
+
 def loyalty_segment(df: DataFrame) -> DataFrame:
     """Label rfm_score 0-4 churned, 5-7 neutral, 8-10 loyal, 11-12 vip."""
-    s = F.col("rfm_score")
-    label = (
-        F.when((s >= 0) & (s <= 4), "churned").when((s >= 5) & (s <= 7), "neutral")
-        .when((s >= 8) & (s <= 10), "loyal").when((s >= 11) & (s <= 12), "vip")
-    )
-    return df.withColumn("loyalty_segment", label)
+    return df.withColumn("loyalty_segment", fixed_bins("rfm_score", SEGMENT_EDGES, SEGMENTS))
 
 
 def segment_counts(df: DataFrame) -> DataFrame:
@@ -264,6 +263,13 @@ def load_sheet(spark: SparkSession, folder: str) -> DataFrame:
     return load_enrichment_sheet(read_export(spark, folder, "customer_sheet"))
 
 
+def load_sheet_workbooks(spark: SparkSession, landing: str) -> DataFrame:
+    """The enrichment sheet from every workbook (.xlsx) in a landing folder, first row as header."""
+    from ..sources import read_workbooks, schemas
+
+    return load_enrichment_sheet(read_workbooks(spark, landing, schemas.CUSTOMER_SHEET))
+
+
 def load_training_set(spark: SparkSession, folder: str) -> DataFrame:
     return customer_training_set(
         load_customers(spark, folder), order_jobs.load_current_orders(spark, folder), load_sheet(spark, folder)

@@ -11,7 +11,10 @@ from .tables import (
     write_table,
 )
 
+from .workbooks import read_workbooks, workbook_cells, workbook_parts
+
 __all__ = [
+    "read_workbooks", "workbook_cells", "workbook_parts",
     "schemas", "detect_separator", "read_csv_export", "read_export", "read_json_records",
     "read_parquet", "table_path", "write_table",
 ]

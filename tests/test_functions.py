@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from clientela.functions import (
     coerce_numeric,
+    fixed_bins,
     completed_years,
     elapsed_days,
     format_brl,
@@ -127,3 +128,8 @@ def test_display_text(spark):
 def test_map_codes_exact_match(spark):
     got = one_col(spark, ["São Paulo", "Sao Paulo", None, "Campinas"], lambda c: map_codes(c, {"São Paulo": 0, "Campinas": 5}, 0))
     assert got == [0, 0, 0, 5]
+
+
+def test_fixed_bins_right_closed(spark):
+    got = one_col(spark, [-1, 0, 4, 5, 7, 8, 10, 11, 12, 13, None], lambda c: fixed_bins(c, [-1, 4, 7, 10, 12], ["churned", "neutral", "loyal", "vip"]), "int")
+    assert got == [None, "churned", "churned", "neutral", "neutral", "loyal", "loyal", "vip", "vip", None, None]
