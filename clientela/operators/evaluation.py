@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
+from .joins import attach_stats
 from .ranking import global_positions, row_hash, top_positions
 
 
@@ -112,7 +113,7 @@ def top_fraction(df: DataFrame, score: str, key: str, fraction: float = 0.10) ->
     """The floor(n x fraction) rows with the highest score, ties to the smaller key."""
     pos = top_positions(df, score, key, out="_pos")
     n = df.agg(F.count(F.lit(1)).alias("_n"))
-    return pos.crossJoin(F.broadcast(n)).where(F.col("_pos") <= F.floor(F.col("_n") * F.lit(fraction))).drop("_pos", "_n")
+    return attach_stats(pos, n).where(F.col("_pos") <= F.floor(F.col("_n") * F.lit(fraction))).drop("_pos", "_n")
 
 
 def top_decile_rate(df: DataFrame, label: str, score: str, key: str, fraction: float = 0.10) -> DataFrame:
@@ -132,6 +133,14 @@ def regression_metrics(df: DataFrame, label: str = "label", pred: str = "predict
     return m.select("mae", "mse", F.when(F.col("_var") != 0, 1 - F.col("mse") / F.col("_var")).alias("r2"))
 
 
+def combine_rows(*rows: DataFrame) -> DataFrame:
+    """Put the columns of several one-row tables side by side."""
+    out = rows[0]
+    for r in rows[1:]:
+        out = attach_stats(out, r)
+    return out
+
+
 def metrics_long(row: DataFrame, names: list[str]) -> DataFrame:
     """Turn a one-row metrics table into ``(metric, value)`` rows in the order of ``names``."""
     return row.select(F.inline(F.array(*[

@@ -6,12 +6,16 @@ from pyspark.sql import DataFrame, functions as F
 
 
 def attach_stats(df: DataFrame, stats: DataFrame) -> DataFrame:
-    """Put the columns of a one-row statistics table on every row.
+    """Put the columns of a one-row statistics table (a global aggregate) on every row.
 
-    The statistics table is the result of a global aggregate, so it has exactly
-    one row; broadcasting it keeps the join narrow.
+    The statistics are packed into one scalar subquery, which Spark evaluates
+    once and inlines as a constant, so no join is planned.  An empty statistics
+    table gives NULLs.
     """
-    return df.crossJoin(F.broadcast(stats))
+    packed = stats.select(F.struct(*[F.col(f"`{c}`") for c in stats.columns]).alias("_s")).scalar()
+    return df.withColumn("_stats", packed).select(
+        *[F.col(f"`{c}`") for c in df.columns], *[F.col("_stats")[c].alias(c) for c in stats.columns]
+    )
 
 
 def left_join_suffixed(

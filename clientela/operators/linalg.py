@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
+from .joins import attach_stats
+
 
 def stack_vectors(named: dict[str, DataFrame], label: str = "label", value: str = "value",
                   row: str = "row", col: str = "col") -> DataFrame:
@@ -86,5 +88,5 @@ def ols_fit(df: DataFrame, x: str, y: str, group: str | None = None) -> DataFram
 
 def ols_predict(df: DataFrame, fit: DataFrame, x: str, out: str = "predicted") -> DataFrame:
     """``intercept + slope * x`` with a one-row fit."""
-    j = df.crossJoin(F.broadcast(fit.select("slope", "intercept")))
+    j = attach_stats(df, fit.select("slope", "intercept"))
     return j.withColumn(out, F.col("intercept") + F.col("slope") * F.col(x).cast("double")).drop("slope", "intercept")

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window, functions as F, types as T
 
 from .cleaning import numeric_columns
+from .joins import attach_stats
 from .ranking import global_positions, row_hash
 
 
@@ -68,7 +69,7 @@ def random_split(df: DataFrame, key: str, test_fraction: float = 0.2, seed: int
     d = _draw(df, key, seed)
     pos = global_positions(d, [F.col("_draw"), F.col("_uid"), F.col("_copy")], out="_pos")
     n = d.agg(F.count(F.lit(1)).alias("_n"))
-    j = pos.crossJoin(F.broadcast(n))
+    j = attach_stats(pos, n)
     n_test = F.ceil(F.lit(test_fraction) * F.col("_n").cast("decimal(20,0)"))
     return j.withColumn(out, F.when(F.col("_pos") <= n_test, "test").otherwise("train")).drop(
         "_pos", "_n", "_draw", "_uid", "_copy"
@@ -79,7 +80,7 @@ def balanced_weights(train: DataFrame, label: str = "label") -> DataFrame:
     """Per label value: ``rows`` and ``weight`` = n / (k x rows), k the number of label values present."""
     counts = train.groupBy(label).agg(F.count(F.lit(1)).alias("rows"))
     tot = counts.agg(F.sum("rows").alias("_n"), F.count(F.lit(1)).alias("_k"))
-    return counts.crossJoin(F.broadcast(tot)).select(
+    return attach_stats(counts, tot).select(
         F.col(label), "rows", (F.col("_n") / (F.col("_k") * F.col("rows"))).alias("weight")
     )
 
@@ -101,7 +102,7 @@ def scaling_stats(train: DataFrame, features: str, size: int) -> DataFrame:
 
 def standard_scale(df: DataFrame, stats: DataFrame, features: str, out: str = "scaled") -> DataFrame:
     """``(x - mean) / std`` per position, or ``x - mean`` where the training deviation is 0."""
-    j = df.crossJoin(F.broadcast(stats))
+    j = attach_stats(df, stats)
     scaled = F.transform(
         F.col(features),
         lambda x, i: F.when(F.col("_std")[i] == 0, x - F.col("_mean")[i]).otherwise(
@@ -123,7 +124,7 @@ def one_hot(df: DataFrame, cols: list[str], key: str, out: str = "indicators", n
     not the rows) broadcast to every task; NULL gives all zeros for its column.
     """
     cats = category_lists(df, cols)
-    j = df.crossJoin(F.broadcast(cats))
+    j = attach_stats(df, cats)
     def indicator(c):
         return lambda v: F.when(F.col(c) == v, 1.0).otherwise(0.0)
 
@@ -140,7 +141,7 @@ def one_hot(df: DataFrame, cols: list[str], key: str, out: str = "indicators", n
 def label_codes(df: DataFrame, cols: list[str]) -> DataFrame:
     """Replace each text column by its 0-based position among the column's sorted distinct values; NULL stays NULL."""
     cats = category_lists(df, cols)
-    j = df.crossJoin(F.broadcast(cats))
+    j = attach_stats(df, cats)
     coded = {
         f"{c}_code": F.when(F.col(c).isNotNull(), (F.array_position(F.col(f"_cats_{c}"), F.col(c)) - 1).cast("int"))
         for c in cols

@@ -11,6 +11,8 @@ import math
 
 from pyspark.sql import DataFrame, functions as F, types as T
 
+from .joins import attach_stats
+
 
 def table_profile(df: DataFrame) -> DataFrame:
     """Per column: position, name, Spark type name, non-NULL and NULL counts, and the row count."""
@@ -67,7 +69,7 @@ def histogram(df: DataFrame, col: str, bins: int = 50, count_as: str = "count")
         F.when(F.col("_lo0") == F.col("_hi0"), F.col("_hi0") + 0.5).otherwise(F.col("_hi0")).alias("_hi"),
     )
     w = (F.col("_hi") - F.col("_lo")) / bins
-    binned = v.crossJoin(F.broadcast(bounds)).select(
+    binned = attach_stats(v, bounds).select(
         F.least(F.floor((F.col("_v") - F.col("_lo")) / w).cast("int") + 1, F.lit(bins)).alias("bin")
     )
     counts = binned.groupBy("bin").agg(F.count(F.lit(1)).alias(count_as))
@@ -83,26 +85,36 @@ def histogram(df: DataFrame, col: str, bins: int = 50, count_as: str = "count")
 def density_curve(df: DataFrame, col: str, points: int = 200) -> DataFrame:
     """Gaussian kernel density on ``points`` evenly spaced values from min to max (Scott bandwidth).
 
-    Each task sums the kernel of its values at every grid point and only the
-    per-point partial sums are shuffled; the grid (``points`` rows) is the
-    broadcast side.  Needs at least two values, not all equal; otherwise empty.
+    Values are first reduced to (distinct value, count); each distinct value
+    then adds its weighted kernel at every grid point, and only per-point
+    partial sums are shuffled.  The work grows with the distinct values, not
+    the rows.  Needs at least two values, not all equal; otherwise empty.
     """
     v = df.where(F.col(col).isNotNull()).select(F.col(col).cast("double").alias("_v"))
     st = v.agg(
         F.count(F.lit(1)).alias("_n"), F.stddev_samp("_v").alias("_s"), F.min("_v").alias("_lo"), F.max("_v").alias("_hi")
     ).where((F.col("_n") >= 2) & (F.col("_hi") > F.col("_lo")))
-    grid = st.select(
-        F.posexplode(F.sequence(F.lit(0), F.lit(points - 1))).alias("_i", "_k"), "_n", "_s", "_lo", "_hi"
-    ).select(
-        (F.col("_k") + 1).alias("point"),
-        (F.col("_lo") + F.col("_k") * (F.col("_hi") - F.col("_lo")) / (points - 1)).alias("x"),
-        (F.col("_s") * F.pow(F.col("_n").cast("double"), -0.2)).alias("_h"),
-        "_n",
-    )
+    weighted = attach_stats(v.groupBy("_v").agg(F.count(F.lit(1)).alias("_w")), st).where(F.col("_n").isNotNull())
+    h = F.col("_s") * F.pow(F.col("_n").cast("double"), -0.2)
     inv_sqrt_2pi = 1.0 / math.sqrt(2 * math.pi)
-    kern = F.exp(-F.pow((F.col("x") - F.col("_v")) / F.col("_h"), 2) / 2) * inv_sqrt_2pi
-    sums = v.crossJoin(F.broadcast(grid)).groupBy("point", "x", "_h", "_n").agg(F.sum(kern).alias("_k"))
-    return sums.select("point", "x", (F.col("_k") / (F.col("_n") * F.col("_h"))).alias("density"))
+
+    def grid_x(k):
+        return F.col("_lo") + k * (F.col("_hi") - F.col("_lo")) / (points - 1)
+
+    contrib = F.transform(
+        F.sequence(F.lit(0), F.lit(points - 1)),
+        lambda k: F.col("_w") * F.exp(-F.pow((grid_x(k) - F.col("_v")) / h, 2) / 2) * inv_sqrt_2pi,
+    )
+    exploded = weighted.select("_n", h.alias("_h"), "_lo", "_hi", F.posexplode(contrib).alias("_k", "_c"))
+    sums = exploded.groupBy("_k").agg(
+        F.sum("_c").alias("_sum"), F.first("_n").alias("_n"), F.first("_h").alias("_h"),
+        F.first("_lo").alias("_lo"), F.first("_hi").alias("_hi"),
+    )
+    return sums.select(
+        (F.col("_k") + 1).cast("int").alias("point"),
+        grid_x(F.col("_k")).alias("x"),
+        (F.col("_sum") / (F.col("_n") * F.col("_h"))).alias("density"),
+    )
 
 
 def correlation_matrix(df: DataFrame, cols: list[str] | None = None) -> DataFrame:

@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from ..session import reliable_checkpoint, shuffle_partitions
+from .joins import attach_stats
 
 _PART = "_rank_part"
 _LOCAL = "_rank_local"
@@ -123,7 +124,7 @@ def quantile_bin_values(df: DataFrame, value: str, out: str, q: int = 5) -> Data
     """
     edges = quantile_edges(df, value, q)
     # A single row of statistics joins every row without a shuffle.
-    joined = df.crossJoin(F.broadcast(edges))
+    joined = attach_stats(df, edges)
     inner = F.slice(F.col("edges"), 2, F.greatest(F.size("edges") - 2, F.lit(0)))
     return joined.withColumn(
         out, F.size(F.filter(inner, lambda e: e < F.col(value))).cast("int")

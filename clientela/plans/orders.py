@@ -21,6 +21,7 @@ from ..functions import (
     weekday_monday0,
 )
 from ..operators.cleaning import normalize_headers
+from ..operators.joins import attach_stats
 from ..operators.versions import latest_per_key
 from ..session import reliable_checkpoint
 from ..sources import read_export, write_table
@@ -132,7 +133,7 @@ def active_from_metrics(metrics: DataFrame, days: int = 30) -> DataFrame:
     latest = metrics.agg(F.max("last_order_date").alias("_t"))
     cutoff = latest.select((F.col("_t") - F.expr(f"INTERVAL {int(days)} DAYS")).alias("_cutoff"))
     return (
-        metrics.crossJoin(F.broadcast(cutoff))
+        attach_stats(metrics, cutoff)
         .where(F.col("last_order_date") >= F.col("_cutoff"))
         .select("customer_id", "last_order_date")
     )

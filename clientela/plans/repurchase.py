@@ -94,7 +94,7 @@ def evaluate_repurchase(model, test: DataFrame, train_rows: int) -> DataFrame:
     auc = ev.roc_auc(scored, "label", "propensity")
     top = ev.top_decile_rate(scored, "label", "propensity", KEY)
     rows = scored.agg(F.count(F.lit(1)).alias("test_rows")).withColumn("train_rows", F.lit(train_rows))
-    one = bm.crossJoin(auc).crossJoin(top).crossJoin(rows)
+    one = ev.combine_rows(bm, auc, top, rows)
     return ev.metrics_long(one, ["auc", "accuracy", "precision", "recall", "f1", "top_decile_rate", "train_rows", "test_rows"])
 
 
