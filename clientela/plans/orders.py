@@ -407,6 +407,13 @@ def run_clean_order_feed(spark: SparkSession, folder: str) -> DataFrame:
     return clean_order_feed(load_raw_orders(spark, folder))
 
 
+def clean_order_feed_from_csv(spark: SparkSession, landing: str) -> DataFrame:
+    """The clean order table from an export landed as CSV (separator detected, headers normalised)."""
+    from ..sources import read_csv_export, schemas
+
+    return clean_order_feed(read_csv_export(spark, landing, schemas.RAW_ORDERS))
+
+
 def write_clean_order_feed(spark: SparkSession, folder: str, out_path: str) -> None:
     """Write the clean order table, replacing the previous one."""
     write_table(run_clean_order_feed(spark, folder), out_path)

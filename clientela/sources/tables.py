@@ -59,6 +59,8 @@ def read_csv_export(spark: SparkSession, path: str, schema: T.StructType, sep: s
         spark.read.option("header", True)
         .option("sep", sep)
         .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("mode", "PERMISSIVE")
         .option("enforceSchema", True)
         .schema(read_schema)
