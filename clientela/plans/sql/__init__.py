@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what several queries return.
+"""DuckDB SQL that states what several jobs return.
 
 Each ``<query>.sql`` file computes the same table as the query of that name
 from the landed tables, registered as views under their table names.  The
@@ -10,7 +10,7 @@ from __future__ import annotations
 from importlib import resources
 
 
-def reference_sql() -> dict[str, str]:
+def job_sql() -> dict[str, str]:
     """Query name -> SQL text for every ``.sql`` file in this package."""
     out = {}
     for entry in resources.files(__package__).iterdir():

@@ -8,6 +8,7 @@ import json
 from clientela.plans import documents as docs
 
 
+# Order documents, customer, phone and amounts below are made up for the test.
 def body(oid, updated, status="CONCLUDED", amount=10.0, items=None, actions=None, city=None, is_test=False):
     d = {
         "id": oid, "createdAt": "2024-05-01T10:00:00.000Z", "updatedAt": updated, "status": status,

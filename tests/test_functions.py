@@ -58,6 +58,7 @@ def test_parse_currency(spark):
 
 
 def test_phone_examples(spark):
+    # Phone numbers here are made up for the test.
     values = ["5511912345678", "(11) 91234-5678", "55912345678", "123", None, "+55 11 3123 4567", "912345678",
               "12345678", "555511912345678", "+55 55 11 91234 5678"]
     got = one_col(spark, values, format_phone_br)
