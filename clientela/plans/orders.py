@@ -491,6 +491,13 @@ def run_impute_order_medians(spark: SparkSession, folder: str) -> DataFrame:
     return impute_order_medians(reliable_checkpoint(cur.select("order_id", "order_amount", "preparation_time", "delivery_time")))
 
 
+def write_validated_feed(spark: SparkSession, folder: str, quarantine_path: str, usable_path: str) -> None:
+    """Write the quarantined rows with their reasons, and the usable rows unchanged, in one validation pass."""
+    checked = reliable_checkpoint(validate_order_feed(load_raw_orders(spark, folder), read_export(spark, folder, "stores")))
+    write_table(checked.where(F.size("reasons") > 0), quarantine_path)
+    write_table(checked.where(F.size("reasons") == 0).drop("reasons"), usable_path)
+
+
 def run_usable_order_feed(spark: SparkSession, folder: str) -> DataFrame:
     """Raw rows without any validation problem, columns as exported."""
     return usable_orders(load_raw_orders(spark, folder), read_export(spark, folder, "stores"))

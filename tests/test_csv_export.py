@@ -29,3 +29,13 @@ def test_csv_landing_reads_like_the_table(spark, data_root, scratch_dir):
         got = orders.clean_order_feed(read_csv_export(spark, path, schemas.RAW_ORDERS))
         assert spark_rows(orders.clean_order_feed_from_csv(spark, path), want.columns) == spark_rows(got, want.columns)
         assert spark_rows(got, want.columns) == spark_rows(want, want.columns)
+
+
+def test_validated_feed_splits_every_row(spark, data_root, scratch_dir):
+    folder = f"{data_root}/odd"
+    orders.write_validated_feed(spark, folder, f"{scratch_dir}/quarantine", f"{scratch_dir}/usable")
+    q = spark.read.parquet(f"{scratch_dir}/quarantine")
+    u = spark.read.parquet(f"{scratch_dir}/usable")
+    raw = spark.read.parquet(f"{folder}/raw_orders.parquet")
+    assert q.count() + u.count() == raw.count()
+    assert u.columns == raw.columns and q.where(F.size("reasons") == 0).count() == 0
