@@ -7,6 +7,8 @@ the mean of their positions (ties count half).
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, functions as F
 
 from .joins import attach_stats
@@ -113,7 +115,8 @@ def top_fraction(df: DataFrame, score: str, key: str, fraction: float = 0.10) ->
     """The floor(n x fraction) rows with the highest score, ties to the smaller key."""
     pos = top_positions(df, score, key, out="_pos")
     n = df.agg(F.count(F.lit(1)).alias("_n"))
-    return attach_stats(pos, n).where(F.col("_pos") <= F.floor(F.col("_n") * F.lit(fraction))).drop("_pos", "_n")
+    limit = F.floor(F.col("_n").cast("decimal(20,0)") * F.lit(Decimal(str(fraction))))
+    return attach_stats(pos, n).where(F.col("_pos") <= limit).drop("_pos", "_n")
 
 
 def top_decile_rate(df: DataFrame, label: str, score: str, key: str, fraction: float = 0.10) -> DataFrame:

@@ -1,6 +1,7 @@
 """Preparing tables for Spark ML: feature vectors, splits, weights and scaling.
 
-Splits are reproducible whatever the partitioning: each row gets an md5 draw
+Split sizes are computed in exact decimal arithmetic (0.2 x 35 is 7, not
+7.000000000000001).  Splits are reproducible whatever the partitioning: each row gets an md5 draw
 from the seed, its key and its content (plus a copy number for exact
 repeats), and the first rows in draw order become the test part.  Positions
 come from :func:`clientela.operators.ranking.global_positions`, so the split
@@ -9,6 +10,8 @@ is exact in size and never gathers rows in one task.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame, Window, functions as F, types as T
 
 from .cleaning import numeric_columns
@@ -58,7 +61,7 @@ def stratified_split(df: DataFrame, label: str, key: str, test_fraction: float =
     )
     # One row per label value.
     j = pos.join(F.broadcast(offsets), label)
-    n_test = F.round(F.lit(test_fraction) * F.col("_c").cast("decimal(20,0)"), 0)
+    n_test = F.round(F.lit(Decimal(str(test_fraction))) * F.col("_c").cast("decimal(20,0)"), 0)
     return j.withColumn(
         out, F.when(F.col("_pos") - F.col("_off") <= n_test, "test").otherwise("train")
     ).drop("_pos", "_c", "_off", "_draw", "_uid", "_copy")
@@ -70,7 +73,7 @@ def random_split(df: DataFrame, key: str, test_fraction: float = 0.2, seed: int
     pos = global_positions(d, [F.col("_draw"), F.col("_uid"), F.col("_copy")], out="_pos")
     n = d.agg(F.count(F.lit(1)).alias("_n"))
     j = attach_stats(pos, n)
-    n_test = F.ceil(F.lit(test_fraction) * F.col("_n").cast("decimal(20,0)"))
+    n_test = F.ceil(F.lit(Decimal(str(test_fraction))) * F.col("_n").cast("decimal(20,0)"))
     return j.withColumn(out, F.when(F.col("_pos") <= n_test, "test").otherwise("train")).drop(
         "_pos", "_n", "_draw", "_uid", "_copy"
     )

@@ -44,7 +44,7 @@ def test_repurchase_train_save_score(spark, scratch_dir):
     by_p = sorted(rows, key=lambda r: -r.propensity)
     assert all(a.rank <= b.rank for a, b in zip(by_p, by_p[1:]))
     top = repurchase.high_propensity_decile(scored).collect()
-    assert len(top) == math.floor(0.1 * len(rows))
+    assert len(top) == len(rows) // 10
     kept = min(r.propensity for r in top)
     dropped = {r.customer_id for r in rows} - {r.customer_id for r in top}
     assert all(r.propensity <= kept for r in rows if r.customer_id in dropped)
@@ -84,7 +84,7 @@ def test_rent_model_laws(spark, data_root, scratch_dir):
     m = {r.metric: r.value for r in rentals.train_rent(clean, path, num_trees=20).collect()}
     assert m["mse"] >= m["mae"] ** 2 and m["r2"] <= 1 and m["r2"] > 0.5
     n = clean.where(F.col("rent_amount").isNotNull()).count()
-    assert m["test_rows"] == math.ceil(0.2 * n)
+    assert m["test_rows"] == -(-n // 5)
     model = mdl.load_model(path)
     imp = mdl.importances(spark, model).collect()
     assert abs(sum(r.importance for r in imp) - 1) < 1e-9 and "area" in {r.feature for r in imp}

@@ -41,10 +41,15 @@ def test_stratified_split_exact_and_stable(spark):
 
 
 def test_random_split_size_and_stability(spark):
+    from fractions import Fraction
+
+    for size in (10, 35, 70):  # sizes where 0.2 x n is a whole number
+        small = labelled(spark, size, dup=False)
+        assert random_split(small, "key", 0.2).where(F.col("split") == "test").count() == size // 5
     df = labelled(spark, 333)
     a = random_split(df, "key", 0.2)
     n = df.count()
-    assert a.where(F.col("split") == "test").count() == math.ceil(0.2 * n)
+    assert a.where(F.col("split") == "test").count() == math.ceil(Fraction(1, 5) * n)
     b = random_split(df.repartition(3), "key", 0.2)
     assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.select(*a.columns).collect()))
 
