@@ -33,11 +33,11 @@ class Rate:
 
 RATES = {
     "symbol_rate": Rate("n_symbols", "n_words", 0.05),
-    "repeat_rate": Rate("n_repeat_words", "n_words", 0.05),
-    "line_repeat_rate": Rate("n_dup_lines", "n_lines", 0.1),
+    "repeat_rate": Rate("n_repeat_words", "n_words", 0.12),
+    "line_repeat_rate": Rate("n_dup_lines", "n_lines", 0.2),
     "upper_rate": Rate("n_upper", "word_chars", 0.04),
     "mark_rate": Rate("n_marks", "n_words", 0.04),
-    "word_length": Rate("word_chars", "n_words", 0.25, both_sides=True),
+    "word_length": Rate("word_chars", "n_words", 0.5, both_sides=True),
 }
 
 
