@@ -17,20 +17,22 @@ import heapq
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from sentencepiece import SentencePieceProcessor
 
 from .common import ddl, read_documents, text_blocks, texts_of, tokenizer_file
 
 MARK = "▁"
-#: A mark and what follows it, up to the next word.
-UNIT = re.compile(f"{MARK}*[^{MARK}]+|{MARK}+")
+#: A mark and what follows it, up to the next word; no piece holds a line feed, so lines are cut as well.
+UNIT = re.compile(f"{MARK}*[^{MARK}\n]+|{MARK}+|\n")
 #: Words, and pairs of pieces, that a Python worker remembers.
-REMEMBERED = 500_000
+REMEMBERED = 300_000
 INFINITE = float("inf")
 
 
@@ -68,8 +70,8 @@ def read_pieces(path: str) -> Pieces:
         else:
             ids[piece], scores[piece] = i, model.get_score(i)
             texts.append(piece.replace(MARK, " ").encode())
-    if any(re.search(f"[^{MARK}]{MARK}", p) for p in ids):
-        raise ValueError("a piece reaches across a blank")
+    if any(re.search(f"[^{MARK}]{MARK}|\n", p) for p in ids):
+        raise ValueError("a piece reaches across a blank or a line feed")
     merges = all(s == int(s) for s in scores.values())
     return Pieces(ids, scores, [byte_ids[b] for b in range(256)] if byte_ids else None, model.unk_id(), texts, merges)
 
@@ -112,14 +114,14 @@ class WordEncoder:
     """Ids of marked words; what was found out about words and pairs of pieces is remembered within bounds."""
 
     pieces: Pieces
-    known: dict[str, list[int]] = field(default_factory=dict)
+    known: dict[str, tuple[int, ...]] = field(default_factory=dict)
     halves: dict[str, tuple[str, str] | None] = field(default_factory=dict)
     pairs: dict[tuple[str, str], bool] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
-        self.longest = max(map(len, self.pieces.ids), default=1)
         self.lengths: dict[str, list[int]] = {}
-        for tail, size in {(p[-2:], len(p)) for p in self.pieces.ids if len(p) > 1}:
+        # Few pieces share their last three characters; pieces of two are looked up by themselves.
+        for tail, size in {(p[-3:], len(p)) for p in self.pieces.ids if len(p) > 2}:
             self.lengths.setdefault(tail, []).append(size)
         for sizes in self.lengths.values():
             sizes.sort(reverse=True)
@@ -132,7 +134,7 @@ class WordEncoder:
         return self.halves[piece]
 
     def fits(self, left: str, right: str) -> bool:
-        """Whether merging ``left + right`` ends with these two pieces.
+        """Whether merging ``left + right`` ends with these two pieces; nothing on the left always fits.
 
         Takes both apart again, latest merge first.  At each moment the two
         parts that touch must not merge before one of them is merged away.
@@ -141,7 +143,7 @@ class WordEncoder:
         # Costs (negative scores) of the merges that end a and b; the lower cost is merged first.
         a_ends = b_ends = INFINITE
         found = True
-        while True:
+        while left:
             cost = -scores.get(a + b, -INFINITE)
             if cost < a_ends and cost <= b_ends and cost < INFINITE:
                 found = False
@@ -173,40 +175,36 @@ class WordEncoder:
         last, total, previous = [""], [0.0], ""
         for word in words:
             if merges and MARK * 2 in word:  # runs of blanks are pieces of equal score, which only merging in order tells apart
-                self.known[word] = [i for p in merge(word, scores)[0] for i in self._ids(p)]
+                self.known[word] = tuple(i for p in merge(word, scores)[0] for i in self._ids(p))
                 continue
             shared, most = 0, min(len(word), len(previous))
             while shared < most and word[shared] == previous[shared]:
                 shared += 1
             del last[shared + 1 :], total[shared + 1 :]
             for end in range(shared + 1, len(word) + 1):
-                char = word[end - 1]
-                tail = word[end - 2 : end] if end > 1 else ""
+                char = chosen = word[end - 1]
+                sizes = lengths.get(word[end - 3 : end], ()) if end > 2 else ()
+                if end > 1 and word[end - 2 : end] in ids:
+                    sizes = (*sizes, 2)
                 if merges:
-                    for size in lengths.get(tail, ()):
-                        if size < end:
-                            if (piece := word[end - size : end]) in ids:
-                                fits = pairs.get((last[end - size], piece))
-                                if self.fits(last[end - size], piece) if fits is None else fits:
-                                    last.append(piece)
-                                    break
-                        elif size == end and word[:end] in ids:
-                            last.append(word[:end])
-                            break
-                    else:
-                        last.append(char)
+                    for size in sizes:
+                        if size <= end and (piece := word[end - size : end]) in ids:
+                            fits = pairs.get((last[end - size], piece))
+                            if self.fits(last[end - size], piece) if fits is None else fits:
+                                chosen = piece
+                                break
                 else:
-                    best, chosen = total[end - 1] + scores.get(char, self.worst), char
-                    for size in lengths.get(tail, ()):
+                    best = total[end - 1] + scores.get(char, self.worst)
+                    for size in sizes:
                         if size <= end and (piece := word[end - size : end]) in ids and total[end - size] + scores[piece] > best:
                             best, chosen = total[end - size] + scores[piece], piece
-                    last.append(chosen)
                     total.append(best)
+                last.append(chosen)
             path, end = [], len(word)
             while end:
                 path.append(last[end])
                 end -= len(last[end])
-            self.known[word] = [i for p in reversed(path) for i in self._ids(p)]
+            self.known[word] = tuple(i for p in reversed(path) for i in self._ids(p))
             previous = word
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
@@ -220,6 +218,12 @@ class WordEncoder:
         return [np.fromiter(chain.from_iterable(map(self.known.__getitem__, us)), np.int32) for us in units]
 
 
+@lru_cache(maxsize=1)
+def worker_encoder(shared: Broadcast) -> WordEncoder:
+    """The encoder of a Python worker, which goes on with what it learned in earlier tasks."""
+    return WordEncoder(shared.value)
+
+
 def decode_ids(ids: list[int] | np.ndarray, pieces: Pieces) -> str:
     """The text of ``ids``, without the blank that encoding puts before it; broken characters become U+FFFD."""
     data = b"".join(map(pieces.texts.__getitem__, ids))
@@ -234,7 +238,7 @@ def encode_pieces(docs: DataFrame, model: str) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(read_pieces(model))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(shared.value)
+        encoder = worker_encoder(shared)
         for batch in text_blocks(batches):
             found = encoder.encode(texts_of(batch))
             bounds = np.concatenate(([0], np.cumsum([len(x) for x in found])))
