@@ -15,10 +15,12 @@ A block needs nothing but the code to be decoded.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from tokenizers import Tokenizer
 
@@ -46,14 +48,14 @@ class PieceEncoder:
         self.vocabulary = read_vocabulary(spec)
         self.model = Tokenizer.from_str(spec).model
         self.letters = dict(enumerate(byte_characters()))
-        self.known: dict[bytes, list[int]] = {}
+        self.known: dict[bytes, tuple[int, ...]] = {}
 
-    def piece(self, piece: bytes) -> list[int]:
+    def piece(self, piece: bytes) -> tuple[int, ...]:
         ids = self.known.get(piece)
         if ids is None:
             if len(self.known) >= REMEMBERED:
                 self.known.clear()
-            ids = self.known[piece] = [t.id for t in self.model.tokenize(piece.decode("latin-1").translate(self.letters))]
+            ids = self.known[piece] = tuple(t.id for t in self.model.tokenize(piece.decode("latin-1").translate(self.letters)))
         return ids
 
     def encode(self, texts: list[str], end_id: int) -> tuple[np.ndarray, np.ndarray]:
@@ -76,6 +78,12 @@ class PieceEncoder:
         return _ragged(flat, starts[which], lengths[which]), sizes
 
 
+@lru_cache(maxsize=1)
+def worker_encoder(shared: Broadcast) -> PieceEncoder:
+    """The encoder of a Python worker, which goes on with the pieces of earlier tasks."""
+    return PieceEncoder(shared.value)
+
+
 def _binary(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
     """Runs of ``data`` between ``bounds`` as binary values."""
     return pa.Array.from_buffers(
@@ -92,7 +100,7 @@ def encode_documents(docs: DataFrame, tokenizer: str, end_id: int) -> tuple[Data
     shared = docs.sparkSession.sparkContext.broadcast(spec)
 
     def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = PieceEncoder(shared.value)
+        encoder = worker_encoder(shared)
         for batch in text_blocks(batches):
             ids, sizes = encoder.encode(texts_of(batch), end_id)
             bounds = np.concatenate(([0], np.cumsum(sizes)))
