@@ -80,7 +80,8 @@ def group_thresholds(counted: DataFrame, min_rows: int = 200, spread: float = 6.
     )
 
     def merged(*by: str) -> DataFrame:
-        return sketches.groupBy(*by).agg(F.sum("n").alias("n"), *[F.kll_merge_agg_double(c).alias(c) for c in RATES])
+        level = sketches.groupBy(*by).agg(F.sum("n").alias("n"), *[F.kll_merge_agg_double(c).alias(c) for c in RATES])
+        return level.where("n > 0")  # an empty table has one empty sketch
 
     def limits(level: DataFrame, out: str, *by: str) -> DataFrame:
         bounds = []
