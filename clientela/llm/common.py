@@ -54,7 +54,7 @@ def drop_rows(docs: DataFrame, keys: DataFrame) -> DataFrame:
     return with_row_key(docs).join(bounded_broadcast(keys), "_key", "left_anti").select(*[f"`{c}`" for c in docs.columns])
 
 
-def text_blocks(batches: Iterator[pa.RecordBatch], column: str = "text", limit: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+def text_blocks(batches: Iterator[pa.RecordBatch], column: str = "text", limit: int = 2 << 20) -> Iterator[pa.RecordBatch]:
     """Cut Arrow batches into runs of rows whose texts take about ``limit`` bytes, so memory stays bounded.
 
     A text is never cut: one longer than ``limit`` makes a run of its own.

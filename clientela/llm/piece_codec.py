@@ -15,7 +15,8 @@ from __future__ import annotations
 
 import heapq
 import re
-from collections.abc import Iterator
+from array import array
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from functools import lru_cache
 from itertools import chain
@@ -32,7 +33,7 @@ MARK = "▁"
 #: A mark and what follows it, up to the next word; no piece holds a line feed, so lines are cut as well.
 UNIT = re.compile(f"{MARK}*[^{MARK}\n]+|{MARK}+|\n")
 #: Words, and pairs of pieces, that a Python worker remembers.
-REMEMBERED = 300_000
+REMEMBERED = 150_000
 INFINITE = float("inf")
 
 
@@ -114,7 +115,7 @@ class WordEncoder:
     """Ids of marked words; what was found out about words and pairs of pieces is remembered within bounds."""
 
     pieces: Pieces
-    known: dict[str, tuple[int, ...]] = field(default_factory=dict)
+    known: dict[str, bytes] = field(default_factory=dict)
     halves: dict[str, tuple[str, str] | None] = field(default_factory=dict)
     pairs: dict[tuple[str, str], bool] = field(default_factory=dict)
 
@@ -125,6 +126,7 @@ class WordEncoder:
             self.lengths.setdefault(tail, []).append(size)
         for sizes in self.lengths.values():
             sizes.sort(reverse=True)
+        self.same = {p: p for p in self.pieces.ids}
         self.worst = min(self.pieces.scores.values(), default=0.0) - 10
 
     def _halves(self, piece: str) -> tuple[str, str] | None:
@@ -168,14 +170,18 @@ class WordEncoder:
             return [self.pieces.ids[piece]]
         return [self.pieces.byte_ids[b] for b in piece.encode()] if self.pieces.byte_ids else [self.pieces.unknown]
 
+    def _packed(self, path: Iterable[str]) -> bytes:
+        return array("i", [i for p in path for i in self._ids(p)]).tobytes()
+
     def learn(self, words: list[str]) -> None:
         """Find the ids of sorted, distinct ``words``."""
-        ids, scores, merges = self.pieces.ids, self.pieces.scores, self.pieces.merges
+        # One string object for each piece keeps what is remembered small.
+        ids, scores, merges = self.same, self.pieces.scores, self.pieces.merges
         lengths, pairs = self.lengths, self.pairs
         last, total, previous = [""], [0.0], ""
         for word in words:
             if merges and MARK * 2 in word:  # runs of blanks are pieces of equal score, which only merging in order tells apart
-                self.known[word] = tuple(i for p in merge(word, scores)[0] for i in self._ids(p))
+                self.known[word] = self._packed(merge(word, scores)[0])
                 continue
             shared, most = 0, min(len(word), len(previous))
             while shared < most and word[shared] == previous[shared]:
@@ -188,7 +194,7 @@ class WordEncoder:
                     sizes = (*sizes, 2)
                 if merges:
                     for size in sizes:
-                        if size <= end and (piece := word[end - size : end]) in ids:
+                        if size <= end and (piece := ids.get(word[end - size : end])):
                             fits = pairs.get((last[end - size], piece))
                             if self.fits(last[end - size], piece) if fits is None else fits:
                                 chosen = piece
@@ -204,18 +210,17 @@ class WordEncoder:
             while end:
                 path.append(last[end])
                 end -= len(last[end])
-            self.known[word] = tuple(i for p in reversed(path) for i in self._ids(p))
+            self.known[word] = self._packed(reversed(path))
             previous = word
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of every text."""
         units = [UNIT.findall(MARK + t.replace(" ", MARK)) if t else [] for t in texts]
-        new = {u for us in units for u in us if u not in self.known}
-        if len(self.known) + len(new) > REMEMBERED:
-            self.known.clear()
-            new = {u for us in units for u in us}
-        self.learn(sorted(new))
-        return [np.fromiter(chain.from_iterable(map(self.known.__getitem__, us)), np.int32) for us in units]
+        words = set(chain.from_iterable(units))
+        if len(self.known) + len(words) > REMEMBERED:  # common words are in nearly every block and stay
+            self.known = {w: self.known[w] for w in words if w in self.known}
+        self.learn(sorted(words - self.known.keys()))
+        return [np.frombuffer(b"".join(map(self.known.__getitem__, us)), np.int32) for us in units]
 
 
 @lru_cache(maxsize=1)

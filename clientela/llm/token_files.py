@@ -32,7 +32,7 @@ from .pretokens import byte_characters, read_vocabulary, split_added, split_piec
 #: Ids after which a block is closed at the end of its document.
 BLOCK_TOKENS = 1 << 18
 #: Pieces whose ids a Python worker remembers.
-REMEMBERED = 300_000
+REMEMBERED = 150_000
 
 
 def _ragged(flat: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -50,22 +50,24 @@ class PieceEncoder:
         self.letters = dict(enumerate(byte_characters()))
         self.known: dict[bytes, tuple[int, ...]] = {}
 
-    def piece(self, piece: bytes) -> tuple[int, ...]:
-        ids = self.known.get(piece)
-        if ids is None:
-            if len(self.known) >= REMEMBERED:
-                self.known.clear()
-            ids = self.known[piece] = tuple(t.id for t in self.model.tokenize(piece.decode("latin-1").translate(self.letters)))
-        return ids
+    def look_up(self, pieces: list[bytes]) -> list[tuple[int, ...]]:
+        """The ids of distinct ``pieces``; common ones are in nearly every block and stay remembered."""
+        if len(self.known) + len(pieces) > REMEMBERED:
+            self.known = {p: self.known[p] for p in pieces if p in self.known}
+        for piece in pieces:
+            if piece not in self.known:
+                found = self.model.tokenize(piece.decode("latin-1").translate(self.letters))
+                self.known[piece] = tuple([t.id for t in found])
+        return [self.known[p] for p in pieces]
 
     def encode(self, texts: list[str], end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """All ids, each text's followed by ``end_id``, and the number of ids of every text."""
         parts, owner, tokens = split_added(texts, self.vocabulary.added_pattern)
         pieces = split_pieces(parts)
-        ids = [self.piece(p) for p in pieces.distinct.to_pylist()]
+        ids = self.look_up(pieces.distinct.to_pylist())
         # The tokens that end parts are pieces too, after all others.
         marks = {token: len(ids) + i for i, token in enumerate({*tokens})}
-        ids += [[self.vocabulary.added.get(token, end_id)] for token in marks]
+        ids += [(self.vocabulary.added.get(token, end_id),) for token in marks]
         which = np.insert(
             pieces.which.astype(np.int64), np.searchsorted(pieces.text, np.arange(len(parts)), side="right"),
             [marks[token] for token in tokens],
