@@ -1,5 +1,6 @@
 """Column -> Column functions built from Spark's built-in expressions."""
 
+from ._util import trimmed
 from .dates import (
     completed_years,
     elapsed_days,
@@ -25,5 +26,5 @@ from .text import format_phone_br, normalize_label
 __all__ = [
     "completed_years", "elapsed_days", "month_start", "parse_birth_date", "parse_dayfirst",
     "parse_iso_instant", "parse_iso_local", "weekday_monday0", "coerce_numeric", "format_brl",
-    "format_count", "format_percent", "map_codes", "parse_currency", "fixed_bins", "flag_equal", "format_phone_br", "normalize_label",
+    "format_count", "format_percent", "map_codes", "parse_currency", "fixed_bins", "flag_equal", "format_phone_br", "normalize_label", "trimmed",
 ]

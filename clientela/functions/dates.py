@@ -10,15 +10,15 @@ from __future__ import annotations
 
 from pyspark.sql import Column, functions as F
 
-from ._util import as_col
+from ._util import as_col, trimmed
 
 # d/M/yyyy, optionally followed by H:mm or H:mm:ss.
-DAYFIRST_PATTERN = r"^(\d{1,2})/(\d{1,2})/(\d{4})(?:\s+(\d{1,2}):(\d{2})(?::(\d{2}))?)?$"
+DAYFIRST_PATTERN = r"^(\d{1,2})/(\d{1,2})/(\d{4})(?:\s+(\d{1,2}):([0-5]\d)(?::([0-5]\d))?)?$"
 # ISO-8601 local date-time: yyyy-MM-ddTHH:mm:ss with optional fraction and optional trailing Z.
-ISO_LOCAL_PATTERN = r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):(\d{2})(?:\.(\d+))?Z?$"
+ISO_LOCAL_PATTERN = r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):([0-5]\d):([0-5]\d)(?:\.(\d+))?Z?$"
 # ISO-8601 instant: as above, with Z or a numeric offset.
 ISO_INSTANT_PATTERN = (
-    r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2})(?::(\d{2})(?:\.(\d+))?)?(Z|[+-]\d{2}:?\d{2})?$"
+    r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):([0-5]\d)(?::([0-5]\d)(?:\.(\d+))?)?(Z|[+-]\d{2}:?\d{2})?$"
 )
 ISO_DATE_PATTERN = r"^(\d{4})-(\d{2})-(\d{2})$"
 DAYFIRST_DATE_PATTERN = r"^(\d{2})/(\d{2})/(\d{4})$"
@@ -45,9 +45,9 @@ def _iso_fields(s: Column):
     rest = F.when(has_sec, F.substring(s, 20, 64)).otherwise(F.substring(s, 17, 64))
     frac_part = F.substring_index(F.substring_index(F.substring_index(rest, "Z", 1), "+", 1), "-", 1)
     frac = F.substring(F.translate(frac_part, ".", ""), 1, 6)
-    seconds = F.concat(sec, F.lit("."), F.rpad(frac, 6, "0")).cast("decimal(16,6)")
+    seconds = F.concat(sec, F.lit("."), F.rpad(frac, 6, "0")).try_cast("decimal(16,6)")
     fields = [F.substring(s, 1, 4), F.substring(s, 6, 2), F.substring(s, 9, 2), F.substring(s, 12, 2), F.substring(s, 15, 2)]
-    return [f.cast("int") for f in fields] + [seconds], rest
+    return [f.try_cast("int") for f in fields] + [seconds], rest
 
 
 def parse_dayfirst(col) -> Column:
@@ -57,14 +57,14 @@ def parse_dayfirst(col) -> Column:
     trailing ``Z``; it is read as wall-clock.  Other text, impossible dates,
     empty text and NULL give NULL.
     """
-    s = F.trim(as_col(col))
+    s = trimmed(col)
     # The split and the ISO text are referenced by every field outside any
     # conditional branch, so Spark evaluates each once per row.
     parts = F.when(s.rlike(DAYFIRST_PATTERN), F.split(s, r"[/:\s]+"))
     iso = F.when(s.rlike(ISO_LOCAL_PATTERN), s)
 
     def part(i):
-        return F.try_element_at(parts, F.lit(i)).cast("int")
+        return F.try_element_at(parts, F.lit(i)).try_cast("int")
 
     has_time = F.size(parts) >= 5
     dayfirst = _make_ts(
@@ -78,7 +78,7 @@ def parse_dayfirst(col) -> Column:
 
 def parse_iso_local(col) -> Column:
     """Parse an ISO-8601 local date-time (optional fraction and ``Z``) as wall-clock."""
-    s = F.trim(as_col(col))
+    s = trimmed(col)
     iso_fields, _ = _iso_fields(s)
     return F.when(s.rlike(ISO_LOCAL_PATTERN), _make_ts(*iso_fields))
 
@@ -89,7 +89,7 @@ def parse_iso_instant(col) -> Column:
     ``Z`` or no designator means UTC; a ``+hh:mm``/``-hh:mm`` offset is removed,
     so values with different offsets compare as instants.
     """
-    s = F.trim(as_col(col))
+    s = trimmed(col)
     iso_fields, rest = _iso_fields(s)
     local = _make_ts(*iso_fields)
     plus, minus = F.instr(rest, "+"), F.instr(rest, "-")
@@ -97,7 +97,7 @@ def parse_iso_instant(col) -> Column:
     digits = F.translate(F.substring(rest, at + 1, 6), ":", "")
     sign = F.when(minus > 0, F.lit(-1)).otherwise(F.lit(1))
     offset_minutes = F.when(
-        at > 0, sign * (F.substring(digits, 1, 2).cast("int") * 60 + F.substring(digits, 3, 2).cast("int"))
+        at > 0, sign * (F.substring(digits, 1, 2).try_cast("int") * 60 + F.substring(digits, 3, 2).try_cast("int"))
     ).otherwise(F.lit(0))
     return F.when(
         s.rlike(ISO_INSTANT_PATTERN),
@@ -107,7 +107,7 @@ def parse_iso_instant(col) -> Column:
 
 def parse_birth_date(col) -> Column:
     """Parse a date of birth written ``yyyy-MM-dd`` or ``dd/MM/yyyy``; anything else gives NULL."""
-    s = F.trim(as_col(col))
+    s = trimmed(col)
     iso = F.try_make_timestamp_ntz(
         _int_group(s, ISO_DATE_PATTERN, 1, None),
         _int_group(s, ISO_DATE_PATTERN, 2, None),

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, functions as F
 
-from ._util import as_col
+from ._util import as_col, trimmed
 
 # An optional minus sign, digits, and an optional dot followed by digits.
 PLAIN_NUMBER_PATTERN = r"^-?\d+(\.\d+)?$"
@@ -14,7 +14,7 @@ DECIMAL_PATTERN = r"^[+-]?(\d+(\.\d*)?|\.\d+)$"
 
 def coerce_numeric(col) -> Column:
     """Parse plain decimal text to double after trimming; other text (``55,90``, ``R$ 5``, ``NaN``) gives NULL."""
-    s = F.trim(as_col(col).cast("string"))
+    s = trimmed(as_col(col).cast("string"))
     return F.when(s.rlike(PLAIN_NUMBER_PATTERN), s.try_cast("double"))
 
 
@@ -28,9 +28,9 @@ def parse_currency(col, decimal: str = ".") -> Column:
     """
     s = as_col(col).cast("string")
     if decimal == ",":
-        cleaned = F.regexp_replace(F.regexp_replace(s, r"[R$\s.]", ""), ",", ".")
+        cleaned = F.regexp_replace(F.regexp_replace(s, r"[R$\s\u00a0\u202f.]", ""), ",", ".")
     else:
-        cleaned = F.regexp_replace(s, r"[R$\s,]", "")
+        cleaned = F.regexp_replace(s, r"[R$\s\u00a0\u202f,]", "")
     return F.when(cleaned.rlike(DECIMAL_PATTERN), cleaned.try_cast("double"))
 
 

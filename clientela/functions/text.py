@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, functions as F
 
-from ._util import as_col
+from ._util import as_col, trimmed
 
 
 def format_phone_br(col) -> Column:
@@ -35,4 +35,4 @@ def format_phone_br(col) -> Column:
 
 def normalize_label(col) -> Column:
     """Trim and lower-case a category label."""
-    return F.lower(F.trim(as_col(col)))
+    return F.lower(trimmed(col))

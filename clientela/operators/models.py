@@ -15,13 +15,16 @@ from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from ..session import checkpoint_dir
+from ..session import checkpoint_dir, input_state
 
 MODEL_DIR_CONF = "clientela.model.dir"
 SCALED_PREFIX = "__scaled__"
 CODED_PREFIX = "__f_"
 
 
+COMPLETE = ".complete"
+
+
 def model_root(spark: SparkSession) -> str:
     """Folder for saved models: ``clientela.model.dir``, else a folder inside the shared checkpoint folder."""
     configured = spark.conf.get(MODEL_DIR_CONF, None)
@@ -31,14 +34,19 @@ def model_root(spark: SparkSession) -> str:
 
 
 def model_path(spark: SparkSession, name: str, source: str) -> str:
-    """Location of model ``name`` trained on the data in ``source``."""
+    """Location of model ``name`` trained on the data in ``source``, a folder and its parameters (``folder|...``).
+
+    The location changes when files in the folder do, so a model is never reused for other data.
+    """
+    source = f"{source}|{input_state(spark, source.split('|')[0])}"
     tag = hashlib.md5(source.encode("utf-8")).hexdigest()[:12]
     return f"{model_root(spark)}/{name}-{tag}"
 
 
 def model_exists(spark: SparkSession, path: str) -> bool:
+    """Whether the model at ``path`` was saved to the end."""
     jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path + "/metadata")
+    hpath = jvm.org.apache.hadoop.fs.Path(path + COMPLETE)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hpath))
 
@@ -115,7 +123,11 @@ def positive_probability(col: str = "probability") -> F.Column:
 
 
 def save_model(model: PipelineModel, path: str) -> None:
+    """Save ``model``; an empty marker beside it, written last, shows that it is complete."""
     model.write().overwrite().save(path)
+    sc = SparkSession.active().sparkContext
+    marker = sc._jvm.org.apache.hadoop.fs.Path(path + COMPLETE)
+    marker.getFileSystem(sc._jsc.hadoopConfiguration()).create(marker, True).close()
 
 
 def load_model(path: str) -> PipelineModel:

@@ -40,10 +40,22 @@ def feature_matrix(df: DataFrame, label: str, key: str, exclude: list[str]) -> D
 
 
 def _draw(df: DataFrame, key: str, seed: int) -> DataFrame:
-    """Add ``_draw``: a reproducible pseudo-random sort key from seed, key, row content and copy number."""
-    uid = row_hash(df)
-    with_uid = df.withColumn("_uid", uid)
-    copy_no = F.row_number().over(Window.partitionBy("_uid").orderBy("_uid"))
+    """Add ``_draw``: a reproducible pseudo-random sort key from seed, key, exact row content and copy number.
+
+    Computed numbers are left out of the hash: the last digits of a sum depend on
+    the order in which its rows were added.  Rounded, they only order rows that
+    are otherwise equal.
+    """
+    computed = {f.name: "double" in f.dataType.simpleString() or "float" in f.dataType.simpleString() for f in df.schema}
+    rounded = []
+    for c in (c for c, inexact in computed.items() if inexact):
+        kind = df.schema[c].dataType.simpleString()
+        if kind in ("double", "float"):
+            rounded.append(F.round(c, 4))
+        elif kind in ("array<double>", "array<float>"):
+            rounded.append(F.transform(c, lambda x: F.round(x, 4)))
+    with_uid = df.withColumn("_uid", row_hash(df, exclude=tuple(c for c, inexact in computed.items() if inexact)))
+    copy_no = F.row_number().over(Window.partitionBy("_uid").orderBy("_uid", *rounded))
     with_copy = with_uid.withColumn("_copy", copy_no)
     draw = F.md5(F.concat_ws(":", F.lit(str(seed)), F.col(key).cast("string"), F.col("_uid").cast("string"), F.col("_copy").cast("string")))
     return with_copy.withColumn("_draw", draw)

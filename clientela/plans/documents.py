@@ -10,22 +10,27 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from ..functions import parse_iso_instant
+from ..functions import parse_iso_instant, trimmed
 from ..operators.versions import latest_per_key
 from ..sources import read_export, write_table
 from ..sources.documents import CORRUPT, ORDER_DOCUMENT
 
 CANCELED = "CANCELED"
+STRICT = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 FAR_FUTURE = "9999-12-31 00:00:00"
 
 
 def parse_documents(landed: DataFrame, body: str = "body") -> DataFrame:
-    """Every landed row with ``doc`` (the parsed document) and ``well_formed``."""
-    parsed = landed.withColumn(
-        "doc", F.from_json(F.col(body), ORDER_DOCUMENT, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
-    )
+    """Every landed row with ``doc`` (the parsed document) and ``well_formed``.
+
+    Apart from white space around it, a well-formed body is exactly one JSON object:
+    as the only entry of a list, it parses to a list of one.
+    """
+    text = trimmed(body)
+    parsed = landed.withColumn("doc", F.from_json(text, ORDER_DOCUMENT, {**STRICT, "columnNameOfCorruptRecord": CORRUPT}))
+    alone = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>", STRICT)
     ok = (
-        F.ltrim(F.col(body)).startswith("{")
+        text.startswith("{") & text.endswith("}") & (F.size(alone) == 1)
         & F.col("doc").isNotNull()
         & F.col(f"doc.{CORRUPT}").isNull()
     )

@@ -18,6 +18,7 @@ from ..functions import (
     month_start,
     parse_dayfirst,
     parse_iso_instant,
+    trimmed,
     weekday_monday0,
 )
 from ..operators.cleaning import normalize_headers
@@ -242,6 +243,53 @@ def store_monthly_revenue(current: DataFrame, stores: DataFrame) -> DataFrame:
     )
 
 
+def store_channel_mix(current: DataFrame, stores: DataFrame) -> DataFrame:
+    """Orders, revenue, cancellation rate and share of the store's orders per store and sales channel.
+
+    Channels are compared in upper case without surrounding white space; a missing
+    channel is one of its own (NULL).  Orders are aggregated before the join and the window.
+    """
+    name = F.upper(trimmed("channel"))
+    per = (
+        current.where(F.col("store_id").isNotNull())
+        .groupBy("store_id", F.when(name != "", name).alias("channel"))
+        .agg(
+            F.count(F.lit(1)).alias("orders"),
+            F.coalesce(F.sum("order_amount"), F.lit(0.0)).alias("revenue"),
+            (F.count_if(F.col("status") == CANCELED) / F.count(F.lit(1))).alias("cancel_rate"),
+        )
+    )
+    joined = per.join(stores.select("store_id", F.col("name").alias("store_name")), "store_id")
+    share = F.col("orders") / F.sum("orders").over(Window.partitionBy("store_id"))
+    return joined.select("store_id", "store_name", "channel", "orders", "revenue", "cancel_rate", share.alias("order_share"))
+
+
+def cohort_retention(current: DataFrame) -> DataFrame:
+    """Share of the customers with a first order in one month who order again in each later month.
+
+    Every later month up to the latest order is listed, also where nobody returned.  Orders are
+    reduced to one row for each customer and month first.
+    """
+    months = reliable_checkpoint(
+        real_orders(current).where(F.col("order_date").isNotNull())
+        .select("customer_id", month_start("order_date").alias("order_month")).distinct()
+    )
+    first = months.groupBy("customer_id").agg(F.min("order_month").alias("cohort_month"))
+    returned = (
+        months.join(first, "customer_id").where(F.col("order_month") > F.col("cohort_month"))
+        .groupBy("cohort_month", "order_month").agg(F.count(F.lit(1)).alias("returning"))
+    )
+    cohorts = attach_stats(
+        first.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("customers")), months.agg(F.max("order_month").alias("latest"))
+    ).where(F.col("cohort_month") < F.col("latest"))
+    later = F.sequence(F.add_months("cohort_month", 1), F.col("latest"), F.expr("interval 1 month"))
+    grid = cohorts.select("cohort_month", "customers", F.explode(later).alias("order_month"))
+    found = F.coalesce("returning", F.lit(0))
+    return grid.join(returned, ["cohort_month", "order_month"], "left").select(
+        "cohort_month", "order_month", "customers", found.alias("returning_customers"), (found / F.col("customers")).alias("retention")
+    )
+
+
 def order_date_parts(current: DataFrame) -> DataFrame:
     """Day of week (Monday 0), hour and month of each order's creation time."""
     return current.select(
@@ -297,7 +345,7 @@ def validate_order_feed(raw: DataFrame, stores: DataFrame) -> DataFrame:
         (parse_dayfirst(col("createdat")).isNull(), "bad_created_at"),
         (coerce_numeric(col("totalamount")).isNull(), "bad_amount"),
         (F.col("_store").isNull(), "unknown_store"),
-        (col("saleschannel").isNull() | (F.trim(col("saleschannel")) == ""), "missing_channel"),
+        (col("saleschannel").isNull() | (trimmed(col("saleschannel")) == ""), "missing_channel"),
     ]
     reasons = F.array_compact(F.array(*[F.when(c, F.lit(n)) for c, n in checks]))
     return j.withColumn("reasons", reasons).drop("_store")
@@ -452,6 +500,14 @@ def run_store_monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
     return store_monthly_revenue(cur, read_export(spark, folder, "stores"))
 
 
+def run_store_channel_mix(spark: SparkSession, folder: str) -> DataFrame:
+    return store_channel_mix(load_current_orders(spark, folder, extra=("store_id",)), read_export(spark, folder, "stores"))
+
+
+def run_customer_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    return cohort_retention(load_current_orders(spark, folder))
+
+
 def run_order_date_parts(spark: SparkSession, folder: str) -> DataFrame:
     return order_date_parts(load_current_orders(spark, folder))
 

@@ -13,7 +13,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ..operators import models as mdl
-from ..session import checkpoint_dir
+from ..session import checkpoint_dir, input_state
 from ..sources import read_export, write_table
 from . import customers as cust
 from . import orders as order_jobs
@@ -50,8 +50,8 @@ def customer_product(spark: SparkSession, folder: str, out_root: str, num_trees:
     training = stage(spark, out_root, "training_set", lambda: cust.customer_training_set(customers, current, sheet))
     features = stage(spark, out_root, "features", lambda: cust.customer_features(training))
     model_path = f"{out_root.rstrip('/')}/model"
-    if not mdl.model_exists(spark, model_path):
-        stage(spark, out_root, "model_metrics", lambda: rep.train_repurchase(features, model_path, num_trees=num_trees))
+    # The metrics are written after the model, so a run stopped in between trains again.
+    stage(spark, out_root, "model_metrics", lambda: rep.train_repurchase(features, model_path, num_trees=num_trees))
     model = mdl.load_model(model_path)
     scored = stage(spark, out_root, "scored", lambda: rep.score_propensity(model, features))
     stage(spark, out_root, "segment_counts", lambda: cust.segment_counts(features))
@@ -65,9 +65,12 @@ def customer_product(spark: SparkSession, folder: str, out_root: str, num_trees:
 
 
 def work_root(spark: SparkSession, folder: str) -> str:
-    """Output folder of the product run for ``folder``: ``clientela.work.dir`` or inside the checkpoint folder."""
+    """Output folder of the product run for the files now in ``folder``: in ``clientela.work.dir`` or the checkpoint folder.
+
+    When data lands, the next run gets a folder of its own instead of the old results.
+    """
     base = spark.conf.get(WORK_DIR_CONF, None) or f"{checkpoint_dir(spark).rstrip('/')}/clientela-work"
-    return f"{base.rstrip('/')}/product-{hashlib.md5(folder.encode('utf-8')).hexdigest()[:12]}"
+    return f"{base.rstrip('/')}/product-{hashlib.md5(f"{folder}|{input_state(spark, folder)}".encode('utf-8')).hexdigest()[:12]}"
 
 
 def run_customer_scoring_end_to_end(spark: SparkSession, folder: str) -> DataFrame:

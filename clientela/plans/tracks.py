@@ -42,6 +42,12 @@ def track_column_sums(m: DataFrame) -> DataFrame:
     return sums.join(cohorts, "track").select("track", "cohorts", *VALUES)
 
 
+def stacked_vectors(sums: DataFrame) -> DataFrame:
+    """The total, passed and failed vectors over the tracks as one matrix: ``vector``, ``track``, ``value``."""
+    named = {name: sums.select("track", F.col(c).cast("bigint").alias("value")) for name, c in zip(("total", "passed", "failed"), VALUES)}
+    return linalg.stack_vectors(named, label="track", row="vector", col="track")
+
+
 def track_failed(m: DataFrame) -> DataFrame:
     return linalg.vector_subtract(m, m, ["cohort_id", "track"], "applicants", "passed", "failed")
 
@@ -96,6 +102,10 @@ def run_track_column_sums(spark, folder):
     return track_column_sums(load_matrix(spark, folder))
 
 
+def run_stacked_track_vectors(spark, folder):
+    return stacked_vectors(track_column_sums(load_matrix(spark, folder)))
+
+
 def run_track_failed_counts(spark, folder):
     return track_failed(load_matrix(spark, folder))
 

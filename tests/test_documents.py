@@ -85,3 +85,13 @@ def test_quarantine_plus_good_is_everything(spark, data_root):
         except ValueError:
             ok = False
         assert not ok
+
+
+def test_only_a_single_object_is_well_formed(spark):
+    good = body("a", "2024-05-01T10:00:00Z")
+    bodies = {
+        good: True, f"\n\t{good} \n": True, good + good: False, f"{good},{good}": False, good + "}": False, f"{good} end": False,
+        good.replace('"', "'"): False, good.replace('"orderAmount": 10.0', '"orderAmount": "NaN"'): False, f"[{good}]": False, "": False,
+    }
+    parsed = docs.parse_documents(landed(spark, [(0, b) for b in bodies])).select("body", "well_formed").collect()
+    assert {r.body: r.well_formed for r in parsed} == bodies

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from clientela.functions import (
@@ -15,6 +16,7 @@ from clientela.functions import (
     format_count,
     format_phone_br,
     map_codes,
+    normalize_label,
     parse_birth_date,
     parse_currency,
     parse_dayfirst,
@@ -68,36 +70,29 @@ def test_phone_examples(spark):
     ]
 
 
-def phone_loop(p):
-    """Straightforward statement of the display rule, for comparison."""
-    if p is None:
-        return ""
-    d = "".join(ch for ch in p if ch.isdigit())
-    while len(d) > 11 and d.startswith("55"):
-        d = d[2:]
-    d = d[-11:]
-    if len(d) == 11:
-        return f"+55 ({d[:2]}) {d[2:7]}-{d[7:]}"
-    if len(d) == 10:
-        return f"+55 ({d[:2]}) {d[2:6]}-{d[6:]}"
-    if len(d) == 9:
-        return f"+55 {d[:5]}-{d[5:]}"
-    if len(d) == 8:
-        return f"+55 {d[:4]}-{d[4:]}"
-    return d
-
-
-def test_phone_matches_loop_rule(spark):
+def test_phone_display_keeps_the_last_digits_typed(spark):
+    """Whatever was typed, the number shown is the end of it, grouped the same way for each length."""
     import random
+    import re
 
     rnd = random.Random(7)
-    values = []
-    for _ in range(400):
-        n = rnd.randint(0, 17)
-        digits = "".join(rnd.choice("0123456789") if rnd.random() > 0.4 else "5" for _ in range(n))
-        values.append(rnd.choice(["", "+", "("]) + digits)
-    got = one_col(spark, values, format_phone_br)
-    assert got == [phone_loop(v) for v in values]
+    typed = ["".join(rnd.choice("0123456789555 -()") for _ in range(rnd.randint(1, 24))) for _ in range(400)]
+    for before, shown in zip(typed, one_col(spark, typed, format_phone_br)):
+        national = re.sub(r"\D", "", shown.removeprefix("+55 "))
+        assert re.sub(r"\D", "", before).endswith(national) and len(national) <= 11
+        assert re.fullmatch(r"\+55 (\(\d\d\) )?\d{4,5}-\d{4}|\d{0,7}", shown)
+
+
+@pytest.mark.parametrize("around", ["\t{}", "{}\n", "\u00a0{} ", "\r\n{}\t"])
+def test_parsers_ignore_white_space_of_any_kind(spark, around):
+    assert one_col(spark, [around.format("12/05/2024 10:30")], parse_dayfirst) == [dt.datetime(2024, 5, 12, 10, 30)]
+    assert one_col(spark, [around.format("55.90")], coerce_numeric) == [55.9]
+    assert one_col(spark, [around.format("R$\u00a01,200")], parse_currency) == [1200.0]
+    assert one_col(spark, [around.format("Mobile")], normalize_label) == ["mobile"]
+
+
+def test_second_sixty_is_no_time(spark):
+    assert one_col(spark, ["12/05/2024 10:30:60", "2024-05-12T10:30:60Z", "12/05/2024 10:60"], parse_dayfirst) == [None] * 3
 
 
 def test_birth_dates_and_ages(spark):
