@@ -1,12 +1,13 @@
 """WARC archives and the comparison of their replicas.
 
-Every record of a file is hashed.  Records whose offsets lie in the same 64 KiB are hashed
+Every record of a file is hashed; offsets are those in the unpacked file.  Records whose offsets lie in the same 64 KiB are hashed
 together in order, those nodes by 4 MiB, and these into a root for each file.  Replicas are
 compared from the roots down; only branches that differ are followed to the records.
 """
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 import re
 from collections.abc import Iterator
@@ -35,8 +36,8 @@ def warc_records(pages: DataFrame) -> DataFrame:
 
 
 def write_archive(pages: DataFrame, path: str, records_per_file: int = 5000) -> None:
-    """Write ``pages`` as plain WARC files.  Equal layouts of ``pages`` give files that correspond one to one."""
-    warc_records(pages).write.option("lineSep", END_OF_RECORD).option("maxRecordsPerFile", records_per_file).text(path)
+    """Write ``pages`` as gzipped WARC files.  Equal layouts of ``pages`` give files that correspond one to one."""
+    warc_records(pages).write.option("lineSep", END_OF_RECORD).option("maxRecordsPerFile", records_per_file).option("compression", "gzip").text(path)
 
 
 def split_records(data: bytes) -> Iterator[tuple[int, int, str | None]]:
@@ -61,7 +62,8 @@ def split_records(data: bytes) -> Iterator[tuple[int, int, str | None]]:
 def _hash_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for path, data in zip(batch.column("path"), batch.column("content")):
-            data = data.as_buffer().to_pybytes()
+            data = data.as_py()
+            data = gzip.decompress(data) if data.startswith(b"\x1f\x8b") else data
             rows = [(o, n, r, hashlib.sha256(data[o : o + n]).hexdigest()) for o, n, r in split_records(data)]
             columns = list(zip(*rows)) or [()] * 4
             kinds = (pa.int64(), pa.int64(), pa.string(), pa.string())
