@@ -81,12 +81,16 @@ def encode(symbols: np.ndarray, sizes: np.ndarray, code: Code) -> tuple[np.ndarr
     run_bytes = np.concatenate(([0], np.cumsum((run_bits + 7) // 8)))
     offsets = ends[:-1] - np.repeat(ends[firsts[:-1]], sizes)
     place = offsets + np.repeat(run_bytes[:-1] * 8, sizes)
-    placed = code.codes[symbols] << (32 - lengths - (place & 7)).astype(np.uint64)
-    at, out = place >> 3, np.zeros(run_bytes[-1] + 4)
-    for k in range(4):
-        # Bits of different codes never overlap, so adding them joins them.
-        out += np.bincount(at + k, weights=((placed >> np.uint64(24 - 8 * k)) & np.uint64(255)).astype(np.float64), minlength=len(out))
-    return out[: run_bytes[-1]].astype(np.uint8), run_bytes, offsets
+    codes, word = code.codes[symbols], place >> 6
+    room = 64 - (place & 63) - lengths
+    out = np.zeros((run_bytes[-1] >> 3) + 2, np.uint64)
+    starts = np.flatnonzero(np.diff(word, prepend=-1))
+    fitted = np.where(room < 0, codes >> np.maximum(-room, 0).astype(np.uint64), codes << np.maximum(room, 0).astype(np.uint64))
+    out[word[starts]] = np.bitwise_or.reduceat(fitted, starts)
+    # At most one code crosses the end of each 64-bit word; its last bits open the next.
+    cut = np.flatnonzero(room < 0)
+    out[word[cut] + 1] |= codes[cut] << (64 + room[cut]).astype(np.uint64)
+    return out.astype(">u8").view(np.uint8)[: run_bytes[-1]], run_bytes, offsets
 
 
 def decode(data: bytes, offsets: np.ndarray, sizes: np.ndarray, code: Code) -> np.ndarray:

@@ -20,6 +20,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from tokenizers import Tokenizer
@@ -32,7 +33,7 @@ from .pretokens import byte_characters, read_vocabulary, split_added, split_piec
 #: Ids after which a block is closed at the end of its document.
 BLOCK_TOKENS = 1 << 18
 #: Pieces whose ids a Python worker remembers.
-REMEMBERED = 150_000
+REMEMBERED = 1_000_000
 
 
 def _ragged(flat: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -42,42 +43,63 @@ def _ragged(flat: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarr
 
 
 class PieceEncoder:
-    """Token ids of texts, with one call of the tokenizer's model for each distinct piece."""
+    """Token ids of texts, with one call of the tokenizer's model for each distinct piece.
+
+    Pieces met before are kept in ``known``, an Arrow array, and their ids as runs of ``ids``:
+    far less memory than Python objects, and a whole block is looked up at once.
+    """
 
     def __init__(self, spec: str):
         self.vocabulary = read_vocabulary(spec)
         self.model = Tokenizer.from_str(spec).model
-        self.letters = dict(enumerate(byte_characters()))
-        self.known: dict[bytes, tuple[int, ...]] = {}
-
-    def look_up(self, pieces: list[bytes]) -> list[tuple[int, ...]]:
-        """The ids of distinct ``pieces``; common ones are in nearly every block and stay remembered."""
-        if len(self.known) + len(pieces) > REMEMBERED:
-            self.known = {p: self.known[p] for p in pieces if p in self.known}
-        for piece in pieces:
-            if piece not in self.known:
-                found = self.model.tokenize(piece.decode("latin-1").translate(self.letters))
-                self.known[piece] = tuple([t.id for t in found])
-        return [self.known[p] for p in pieces]
+        self.letters = np.array([ord(c) for c in byte_characters()], np.uint32)
+        self.known = pa.array([], pa.large_binary())
+        self.ids, self.bounds = np.zeros(0, np.uint32), np.zeros(1, np.int64)
+
+    def learn(self, pieces: pa.LargeBinaryArray) -> None:
+        """Add distinct new ``pieces`` and their ids."""
+        data = b"".join(pieces.to_pylist())
+        spelled = self.letters[np.frombuffer(data, np.uint8)].tobytes().decode("utf-32-le")
+        ends = np.cumsum(pc.binary_length(pieces).to_numpy()).tolist()
+        found = [[t.id for t in self.model.tokenize(spelled[a:b])] for a, b in zip([0, *ends], ends)]
+        lengths = np.fromiter(map(len, found), np.int64, len(found))
+        self.ids = np.concatenate((self.ids, np.fromiter(chain.from_iterable(found), np.uint32, lengths.sum())))
+        self.bounds = np.concatenate((self.bounds, self.bounds[-1] + np.cumsum(lengths)))
+        self.known = pa.concat_arrays([self.known, pieces])
+
+    def keep(self, rows: np.ndarray) -> None:
+        """Forget all known pieces but those at ``rows``."""
+        lengths = np.diff(self.bounds)[rows]
+        self.ids = _ragged(self.ids, self.bounds[rows], lengths)
+        self.bounds = np.concatenate(([0], np.cumsum(lengths)))
+        self.known = self.known.take(pa.array(rows))
+
+    def look_up(self, pieces: pa.LargeBinaryArray) -> np.ndarray:
+        """The place of each of the distinct ``pieces`` in ``known``; common ones are in nearly every block and stay there."""
+        at = pc.index_in(pieces, value_set=self.known)
+        if len(self.known) + at.null_count > REMEMBERED:
+            self.keep(at.drop_null().to_numpy())
+            at = pc.index_in(pieces, value_set=self.known)
+        rows = pc.fill_null(at, -1).to_numpy().astype(np.int64)
+        new = rows < 0
+        if new.any():
+            rows[new] = len(self.known) + np.arange(new.sum())
+            self.learn(pieces.filter(pa.array(new)))
+        return rows
 
     def encode(self, texts: list[str], end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """All ids, each text's followed by ``end_id``, and the number of ids of every text."""
         parts, owner, tokens = split_added(texts, self.vocabulary.added_pattern)
         pieces = split_pieces(parts)
-        ids = self.look_up(pieces.distinct.to_pylist())
-        # The tokens that end parts are pieces too, after all others.
-        marks = {token: len(ids) + i for i, token in enumerate({*tokens})}
-        ids += [(self.vocabulary.added.get(token, end_id),) for token in marks]
-        which = np.insert(
-            pieces.which.astype(np.int64), np.searchsorted(pieces.text, np.arange(len(parts)), side="right"),
-            [marks[token] for token in tokens],
-        )
-        part = np.insert(pieces.text, np.searchsorted(pieces.text, np.arange(len(parts)), side="right"), np.arange(len(parts)))
-        lengths = np.fromiter(map(len, ids), np.int64, len(ids))
-        flat = np.fromiter(chain.from_iterable(ids), np.uint32, lengths.sum())
-        starts = np.concatenate(([0], np.cumsum(lengths)[:-1]))
-        sizes = np.bincount(owner[part], weights=lengths[which], minlength=len(texts)).astype(np.int64)
-        return _ragged(flat, starts[which], lengths[which]), sizes
+        rows = self.look_up(pieces.distinct)[pieces.which]
+        # The token that ends each part is one more piece, with its id behind those of the known pieces.
+        marks = np.array([self.vocabulary.added.get(token, end_id) for token in tokens], np.uint32)
+        after = np.searchsorted(pieces.text, np.arange(len(parts)), side="right")
+        starts = np.insert(self.bounds[rows], after, len(self.ids) + np.arange(len(parts)))
+        lengths = np.insert(self.bounds[rows + 1] - self.bounds[rows], after, 1)
+        part = np.insert(pieces.text, after, np.arange(len(parts)))
+        sizes = np.bincount(owner[part], weights=lengths, minlength=len(texts)).astype(np.int64)
+        return _ragged(np.concatenate((self.ids, marks)), starts, lengths), sizes
 
 
 @lru_cache(maxsize=1)
