@@ -8,10 +8,12 @@ so it runs in the JVM on each partition; nothing is parsed in Python.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types as T
 
 from ..functions import parse_iso_instant, trimmed
+from ..operators.joins import attach_stats
 from ..operators.versions import latest_per_key
+from ..session import reliable_checkpoint
 from ..sources import read_export, write_table
 from ..sources.documents import CORRUPT, ORDER_DOCUMENT
 
@@ -20,14 +22,14 @@ STRICT = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNu
 FAR_FUTURE = "9999-12-31 00:00:00"
 
 
-def parse_documents(landed: DataFrame, body: str = "body") -> DataFrame:
+def parse_documents(landed: DataFrame, schema: T.StructType = ORDER_DOCUMENT) -> DataFrame:
     """Every landed row with ``doc`` (the parsed document) and ``well_formed``.
 
     Apart from white space around it, a well-formed body is exactly one JSON object:
     as the only entry of a list, it parses to a list of one.
     """
-    text = trimmed(body)
-    parsed = landed.withColumn("doc", F.from_json(text, ORDER_DOCUMENT, {**STRICT, "columnNameOfCorruptRecord": CORRUPT}))
+    text = trimmed("body")
+    parsed = landed.withColumn("doc", F.from_json(text, schema, {**STRICT, "columnNameOfCorruptRecord": CORRUPT}))
     alone = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>", STRICT)
     ok = (
         text.startswith("{") & text.endswith("}") & (F.size(alone) == 1)
@@ -38,7 +40,7 @@ def parse_documents(landed: DataFrame, body: str = "body") -> DataFrame:
 
 
 def quarantine(parsed: DataFrame) -> DataFrame:
-    """Landed rows whose body is not a well-formed order document, exactly as landed."""
+    """Landed rows whose body is not a well-formed document, exactly as landed."""
     return parsed.where(~F.col("well_formed")).select("received_at", "source_file", "body")
 
 
@@ -166,13 +168,36 @@ def item_sales(chosen: DataFrame) -> DataFrame:
     )
 
 
+def items_together(chosen: DataFrame) -> DataFrame:
+    """Pairs of item names found in the same orders, with the lift over chance; test orders excluded.
+
+    Pairs are formed inside each order, whose few items bound them, and counted before they are shuffled.
+    """
+    names = F.array_sort(F.array_distinct(F.array_compact(F.col("doc.items.name"))))
+    baskets = chosen.where(~F.coalesce(F.col("doc.isTest"), F.lit(False))).select(names.alias("names")).where(F.size("names") > 0)
+    baskets = reliable_checkpoint(baskets)
+    pairs = F.flatten(F.transform("names", lambda a, i: F.transform(
+        F.slice("names", i + 2, F.size("names")), lambda b: F.struct(a.alias("item_a"), b.alias("item_b"))
+    )))
+    together = baskets.select(F.inline(pairs)).groupBy("item_a", "item_b").agg(F.count(F.lit(1)).alias("orders"))
+    single = baskets.select(F.explode("names").alias("name")).groupBy("name").agg(F.count(F.lit(1)).alias("n"))
+    counted = (
+        together.join(single.select(F.col("name").alias("item_a"), F.col("n").alias("orders_a")), "item_a")
+        .join(single.select(F.col("name").alias("item_b"), F.col("n").alias("orders_b")), "item_b")
+    )
+    lift = F.col("orders").cast("double") * F.col("_all") / (F.col("orders_a").cast("double") * F.col("orders_b"))
+    return attach_stats(counted, baskets.agg(F.count(F.lit(1)).alias("_all"))).select(
+        "item_a", "item_b", "orders", "orders_a", "orders_b", lift.alias("lift")
+    )
+
+
 def delivery_cities(documents: DataFrame) -> DataFrame:
     """Delivery orders, mean order amount and cancelled share per delivery city, test orders excluded."""
     d = documents.where(F.col("delivery_city").isNotNull() & ~F.coalesce(F.col("is_test"), F.lit(False)))
     return d.groupBy("delivery_city").agg(
         F.count(F.lit(1)).alias("orders"),
         F.avg("order_amount").alias("avg_amount"),
-        F.avg((F.col("status") == CANCELED).cast("double")).alias("canceled_share"),
+        (F.count_if(F.col("status") == CANCELED) / F.count(F.lit(1))).alias("canceled_share"),
     )
 
 
@@ -223,3 +248,7 @@ def run_document_item_sales(spark, folder):
 
 def run_document_delivery_cities(spark, folder):
     return delivery_cities(document_table(load_chosen(spark, folder)))
+
+
+def run_items_bought_together(spark, folder):
+    return items_together(load_chosen(spark, folder))

@@ -9,7 +9,7 @@ number of raw rows seen for that id.  The customer jobs and reports read
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F, types as T
 
 from ..functions import (
     coerce_numeric,
@@ -25,7 +25,7 @@ from ..operators.cleaning import normalize_headers
 from ..operators.joins import attach_stats
 from ..operators.versions import latest_per_key
 from ..session import reliable_checkpoint
-from ..sources import read_export, write_table
+from ..sources import parse_csv_files, read_csv_export, read_export, schemas, write_table
 
 CANCELED = "CANCELED"
 
@@ -456,12 +456,25 @@ def run_clean_order_feed(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def clean_order_feed_from_csv(spark: SparkSession, landing: str) -> DataFrame:
-    """The clean order table from an export landed as CSV (separator detected, headers normalised)."""
-    from ..sources import read_csv_export, schemas
-
+    """The clean order table from an export landed as CSV, each file read by its own separator and header."""
     return clean_order_feed(read_csv_export(spark, landing, schemas.RAW_ORDERS))
 
 
+def raw_orders_from_csv(files: DataFrame) -> DataFrame:
+    """The raw order table from landed CSV files (source_file, received_at, content), with each row's file."""
+    exported = T.StructType([f for f in schemas.RAW_ORDERS.fields if f.name != "receivedAt"])
+    return parse_csv_files(files, exported).select("source_file", *exported.names, F.col("received_at").alias("receivedAt"))
+
+
+def run_csv_order_export(spark: SparkSession, folder: str) -> DataFrame:
+    return raw_orders_from_csv(read_export(spark, folder, "raw_orders_csv"))
+
+
+def write_csv_order_export(spark: SparkSession, folder: str, out_path: str) -> None:
+    """Write the raw order table that the order jobs read, replacing the previous one."""
+    write_table(run_csv_order_export(spark, folder).drop("source_file"), out_path)
+
+
 def write_clean_order_feed(spark: SparkSession, folder: str, out_path: str) -> None:
     """Write the clean order table, replacing the previous one."""
     write_table(run_clean_order_feed(spark, folder), out_path)

@@ -1,9 +1,8 @@
 """Readers and writers for the landed exports, stage tables and models."""
 
 from . import schemas
+from .csv_files import csv_rows, parse_csv_files, read_csv_export
 from .tables import (
-    detect_separator,
-    read_csv_export,
     read_export,
     read_json_records,
     read_parquet,
@@ -15,6 +14,6 @@ from .workbooks import read_workbooks, workbook_cells, workbook_parts
 
 __all__ = [
     "read_workbooks", "workbook_cells", "workbook_parts",
-    "schemas", "detect_separator", "read_csv_export", "read_export", "read_json_records",
+    "schemas", "csv_rows", "parse_csv_files", "read_csv_export", "read_export", "read_json_records",
     "read_parquet", "table_path", "write_table",
 ]

@@ -1,4 +1,4 @@
-"""The nested schema of landed order documents.
+"""The nested schemas of landed order and customer documents.
 
 Only the fields the jobs read are declared; their declared types are what
 makes a document well-formed (objects where objects are declared, numbers
@@ -57,3 +57,14 @@ ORDER_DOCUMENT = T.StructType([
     _f("actions", T.ArrayType(ACTION)),
     _f(CORRUPT, S),
 ])
+
+CUSTOMER_DOCUMENT = T.StructType([
+    _f("id", S), _f("name", S), _f("taxId", S), _f("gender", S), _f("dateOfBirth", S), _f("status", S),
+    _f("createdAt", S), _f("updatedAt", S),
+    _f("customerPhone", T.ArrayType(T.StructType([_f("countryCode", S), _f("areaCode", S), _f("phoneNumber", S)]))),
+    _f("customerEmail", T.ArrayType(T.StructType([_f("email", S)]))),
+    # A segment stays JSON text, so one of another shape does not spoil the document.
+    _f("segmentCustomer", T.ArrayType(T.StructType([_f("segment", S)]))),
+    _f("customerStore", T.ArrayType(T.StructType([_f("storeId", S)]))),
+    _f(CORRUPT, S),
+])

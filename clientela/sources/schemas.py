@@ -111,11 +111,21 @@ TRACK_RESULTS = T.StructType([
     T.StructField("passed", T.LongType()),
 ])
 
+CUSTOMER_DOCS = ORDER_DOCS
+
+RAW_ORDERS_CSV = T.StructType([
+    T.StructField("source_file", T.StringType()),
+    T.StructField("received_at", T.TimestampNTZType()),
+    T.StructField("content", T.StringType()),
+])
+
 BY_NAME = {
     "raw_orders": RAW_ORDERS,
     "customer_records": CUSTOMER_RECORDS,
     "customer_sheet": CUSTOMER_SHEET,
     "order_docs": ORDER_DOCS,
+    "customer_docs": CUSTOMER_DOCS,
+    "raw_orders_csv": RAW_ORDERS_CSV,
     "stores": STORES,
     "rentals": RENTALS,
     "rent_requests": RENT_REQUESTS,

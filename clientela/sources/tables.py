@@ -2,8 +2,7 @@
 
 Parquet landings are read with the export's explicit schema, so a file with a
 drifted type fails loudly instead of silently changing the plan, and column
-pruning and filter pushdown reach the scan.  CSV landings detect their
-separator from the header line and are read with the same schema.
+pruning and filter pushdown reach the scan.
 """
 
 from __future__ import annotations
@@ -31,43 +30,6 @@ def read_export(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return read_parquet(spark, table_path(folder, name), schemas.BY_NAME.get(name))
 
 
-def detect_separator(spark: SparkSession, path: str) -> str:
-    """``';'`` if the header line of the CSV landing at ``path`` contains one, else ``','``."""
-    first = spark.read.text(path).limit(1).collect()
-    header = first[0][0] if first else ""
-    return ";" if ";" in (header or "") else ","
-
-
-def read_csv_export(spark: SparkSession, path: str, schema: T.StructType, sep: str | None = None) -> DataFrame:
-    """Read a CSV export with a header under ``schema``.
-
-    The separator is detected when not given.  Header names are matched to the
-    schema after trimming and lower-casing, so ``' CreatedAt'`` finds
-    ``createdAt``; columns the schema does not know are read as text.  The
-    result carries the header's normalised names.
-    """
-    sep = sep or detect_separator(spark, path)
-    first = spark.read.text(path).limit(1).collect()
-    header = [h.strip().strip('"') for h in (first[0][0].split(sep) if first else [])]
-    known = {f.name.strip().lower(): f.dataType for f in schema.fields}
-    fields = []
-    for h in header:
-        norm = h.strip().lower()
-        fields.append(T.StructField(norm, known.get(norm, T.StringType())))
-    read_schema = T.StructType(fields) if fields else schema
-    return (
-        spark.read.option("header", True)
-        .option("sep", sep)
-        .option("escape", '"')
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .option("mode", "PERMISSIVE")
-        .option("enforceSchema", True)
-        .schema(read_schema)
-        .csv(path)
-    )
-
-
 def read_json_records(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """Read a JSON file holding records (one array or one object per line) as a table."""
     reader = spark.read.option("multiLine", True)

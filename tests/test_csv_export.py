@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import io
+
+import pandas as pd
 from pyspark.sql import functions as F
 
 from clientela.plans import orders
-from clientela.sources import detect_separator, read_csv_export, schemas
+from clientela.sources import csv_rows, read_csv_export, read_export, schemas
 
 from .helpers import spark_rows
 
@@ -25,12 +28,43 @@ def test_csv_landing_reads_like_the_table(spark, data_root, scratch_dir):
     for sep, name in ((";", "semi"), (",", "comma")):
         path = f"{scratch_dir}/{name}"
         write_csv(raw, path, sep, untidy)
-        assert detect_separator(spark, path) == sep
         got = orders.clean_order_feed(read_csv_export(spark, path, schemas.RAW_ORDERS))
         assert spark_rows(orders.clean_order_feed_from_csv(spark, path), want.columns) == spark_rows(got, want.columns)
         assert spark_rows(got, want.columns) == spark_rows(want, want.columns)
 
 
+def test_files_of_one_folder_differ(spark, scratch_dir):
+    # Made-up exports with different separators, column orders and line ends.
+    texts = [
+        'ID ;customer;extrainfo;createdAt\r\n007;c1;"a;b\nsays ""hi""";01/02/2024\r\n;" c2 ";"";NaN\r\n',
+        "\ufeffcustomer, id,other\nc3,8,x\nc4\n",
+        "id;customer\n",
+        "",
+    ]
+    for i, text in enumerate(texts):
+        with open(f"{scratch_dir}/{i}.csv", "w", newline="", encoding="utf-8") as f:
+            f.write(text)
+    got = read_csv_export(spark, scratch_dir, schemas.RAW_ORDERS).select("id", "customer", "extraInfo", "createdAt")
+    assert {tuple(r) for r in got.collect()} == {
+        ("007", "c1", 'a;b\nsays "hi"', "01/02/2024"), (None, " c2 ", None, "NaN"), ("8", "c3", None, None), (None, "c4", None, None),
+    }
+    assert [*csv_rows("a,b\n1,2\n", ["b", "A "])] == [("2", "1")]
+
+
+def test_landed_csv_files_give_every_record(spark, data_root):
+    files = read_export(spark, f"{data_root}/sf0.01", "raw_orders_csv")
+    got = orders.run_csv_order_export(spark, f"{data_root}/sf0.01").toPandas()
+    want = 0
+    for row in files.collect():
+        sep = ";" if ";" in row.content.split("\n")[0] else ","
+        table = pd.read_csv(io.StringIO(row.content), sep=sep, dtype=str, keep_default_na=False).rename(columns=lambda c: c.strip().lower())
+        own = got[got["source_file"] == row.source_file]
+        want += len(table)
+        for name in ("id", "extraInfo", "totalAmount", "city"):
+            assert sorted(own[name].fillna("")) == sorted(table[name.lower()])
+    assert len(got) == want
+
+
 def test_validated_feed_splits_every_row(spark, data_root, scratch_dir):
     folder = f"{data_root}/odd"
     orders.write_validated_feed(spark, folder, f"{scratch_dir}/quarantine", f"{scratch_dir}/usable")
