@@ -8,6 +8,8 @@ rows in one task.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ..functions import completed_years, elapsed_days, fixed_bins, format_phone_br, parse_birth_date
@@ -17,12 +19,14 @@ from ..operators.joins import attach_stats, left_join_suffixed
 from ..operators.ranking import global_positions, quantile_bin_positions, quantile_bin_values, row_hash
 from ..operators.versions import latest_per_key
 from ..functions.dates import parse_iso_instant
-from ..session import reliable_checkpoint
+from ..session import checkpoint_dir, reliable_checkpoint
 from ..sources import read_export, write_table
+from ..streaming import tables
 from . import orders as order_jobs
 
 SEGMENTS = ["churned", "neutral", "loyal", "vip"]
 NO_ORDER_RECENCY = 9999
+CUSTOMER_TABLE = "customers"
 
 CUSTOMER_COLUMNS = [
     "customer_id", "name", "taxid", "gender", "externalcode", "phone", "email", "dateofbirth", "status",
@@ -211,6 +215,17 @@ def merge_customer_batch(state: DataFrame | None, batch: DataFrame) -> DataFrame
     return latest_per_key(both, "customer_id", ["_updated"], payload).select(*fresh.columns)
 
 
+def merge_into_table(batch: DataFrame, root: str) -> DataFrame:
+    """Merge a batch of raw customer records into the customer table stored under ``root``; returns the new table.
+
+    The new version is complete before readers see it, so a stopped merge can be run again.
+    """
+    spark = batch.sparkSession
+    merged = merge_customer_batch(tables.read_table(spark, root, CUSTOMER_TABLE), batch)
+    tables.commit(spark, root, tables.next_version(spark, root), {CUSTOMER_TABLE: merged})
+    return tables.read_table(spark, root, CUSTOMER_TABLE)
+
+
 def revenue_by_activity(current: DataFrame, flags: DataFrame) -> DataFrame:
     """Monthly orders, revenue and distinct customers by each customer's current activity status.
 
@@ -353,7 +368,8 @@ def run_impute_customer_gender(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_current_customers_merge(spark: SparkSession, folder: str) -> DataFrame:
-    merged = merge_customer_batch(None, read_export(spark, folder, "customer_records"))
+    root = f"{checkpoint_dir(spark)}/customers-{uuid.uuid4().hex}"
+    merged = merge_into_table(read_export(spark, folder, "customer_records"), root)
     return merged.select("customer_id", "name", "phone", "email", "gender", "updatedat")
 
 

@@ -47,7 +47,7 @@ EXTRA_COLUMNS = {
 }
 
 
-def _typed_orders(raw: DataFrame) -> DataFrame:
+def _typed_orders(raw: DataFrame, kept: tuple[str, ...] = ()) -> DataFrame:
     """Normalise headers and derive the clean order fields of every raw row."""
     df = normalize_headers(raw)
     return df.select(
@@ -60,6 +60,7 @@ def _typed_orders(raw: DataFrame) -> DataFrame:
         parse_iso_instant("updatedat").alias("updated_at"),
         F.col("receivedat").cast("timestamp_ntz").alias("received_at"),
         *[F.col(raw_name).alias(clean) for clean, raw_name in EXTRA_COLUMNS.items() if raw_name in df.columns],
+        *kept,
     )
 
 
@@ -71,9 +72,9 @@ def clean_order_feed(raw: DataFrame) -> DataFrame:
     return _typed_orders(raw).where(F.col("customer_id").isNotNull()).select(*CLEAN_COLUMNS)
 
 
-def order_versions(raw: DataFrame) -> DataFrame:
-    """Every raw row with its clean fields, version ordering fields and report columns."""
-    return _typed_orders(raw)
+def order_versions(raw: DataFrame, kept: tuple[str, ...] = ()) -> DataFrame:
+    """Every raw row with its clean fields, version ordering fields and report columns, and the columns ``kept`` as they are."""
+    return _typed_orders(raw, kept)
 
 
 def current_orders(raw: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:

@@ -1,8 +1,8 @@
 """Streaming ingest of landed order documents.
 
 Each micro-batch parses its bodies under the order schema, writes the
-malformed ones to the quarantine (one folder per epoch, rewritten if the
-epoch is replayed) and merges the well-formed ones into the per-id document
+malformed ones to the quarantine (one folder per table version, rewritten if
+its batch is replayed before the commit) and merges the well-formed ones into the per-id document
 state: the latest ``updatedAt`` wins, then the earliest landing, and the
 delivery count adds up.
 """
@@ -41,23 +41,27 @@ def _reduced(parsed: DataFrame) -> DataFrame:
 def start_order_documents(spark: SparkSession, landing: str, output_root: str, quarantine_path: str, checkpoint: str,
                           max_files_per_trigger: int | None = None, available_now: bool = True):
     """Run the document ingest stream; returns the query."""
-    stream = document_stream(spark, landing, max_files_per_trigger)
+    stream = document_stream(spark, landing, max_files_per_trigger).withColumn("input_file", F.col("_metadata.file_path"))
 
     def apply(batch: DataFrame, epoch_id: int) -> None:
         s = batch.sparkSession
-        done = tables.last_committed(s, output_root)
-        if done is not None and epoch_id <= done:
+        batch = tables.not_yet_held(s, output_root, batch)
+        if batch.isEmpty():
             return
+        version = tables.next_version(s, output_root)
         parsed = docs.parse_documents(batch).persist()
         try:
-            docs.quarantine(parsed).write.mode("overwrite").parquet(f"{quarantine_path.rstrip('/')}/epoch={epoch_id:012d}")
+            docs.quarantine(parsed).write.mode("overwrite").parquet(f"{quarantine_path.rstrip('/')}/epoch={version:012d}")
             reduced = _reduced(parsed)
             old = tables.read_table(s, output_root, DOCS_TABLE)
             if old is None:
                 new = reduced
             else:
                 new = merge_latest(old, reduced, "order_id", _ORDER, _PAYLOAD, count_col="deliveries")
-            tables.commit(s, output_root, epoch_id, {DOCS_TABLE: new.select("order_id", *_ORDER, *_PAYLOAD, "deliveries")})
+            tables.commit(s, output_root, version, {
+                DOCS_TABLE: new.select("order_id", *_ORDER, *_PAYLOAD, "deliveries"),
+                tables.INPUT_FILES: tables.with_input_files(s, output_root, parsed),
+            })
         finally:
             parsed.unpersist()
 

@@ -90,31 +90,31 @@ def refresh_metrics(old_metrics: DataFrame | None, old_current: DataFrame | None
 def current_orders_writer(output_root: str, with_reports: bool = True):
     """The micro-batch function that merges a batch of order versions into the tables under ``output_root``.
 
-    Takes ``(batch, epoch_id)``.  An epoch that is already committed is skipped,
-    so a replayed batch changes nothing.
+    Takes ``(batch, epoch_id)``; the rows name their ``input_file``.  Files that the tables
+    already hold are skipped, so a replayed batch or a new stream changes nothing.
     """
 
     def apply(batch: DataFrame, epoch_id: int) -> None:
         s = batch.sparkSession
-        done = tables.last_committed(s, output_root)
-        if done is not None and epoch_id <= done:
+        batch = tables.not_yet_held(s, output_root, batch)
+        if batch.isEmpty():
             return
         old_current = tables.read_table(s, output_root, CURRENT_TABLE)
         new_current = merge_current(old_current, batch)
-        out = {CURRENT_TABLE: new_current}
+        out = {CURRENT_TABLE: new_current, tables.INPUT_FILES: tables.with_input_files(s, output_root, batch)}
         if with_reports:
             ids = batch.select("order_id").distinct()
             old_metrics = tables.read_table(s, output_root, METRICS_TABLE)
             out[METRICS_TABLE] = refresh_metrics(old_metrics, old_current, new_current, ids)
             out[MONTHLY_TABLE] = order_jobs.monthly_revenue(new_current)
-        tables.commit(s, output_root, epoch_id, out)
+        tables.commit(s, output_root, tables.next_version(s, output_root), out)
 
     return apply
 
 
 def version_rows(raw: DataFrame) -> DataFrame:
-    """The order-version fields the current-orders state keeps, from raw feed rows."""
-    return order_jobs.order_versions(raw).select("order_id", *_STATE_PAYLOAD, *_STATE_ORDER)
+    """The order-version fields the current-orders state keeps, from raw feed rows with their ``input_file``."""
+    return order_jobs.order_versions(raw, ("input_file",)).select("order_id", *_STATE_PAYLOAD, *_STATE_ORDER, "input_file")
 
 
 def start_current_orders(spark: SparkSession, landing: str, output_root: str, checkpoint: str,
@@ -125,7 +125,8 @@ def start_current_orders(spark: SparkSession, landing: str, output_root: str, ch
     Read the results with :func:`read_current_orders`, :func:`read_customer_metrics`
     and :func:`read_monthly_revenue`.
     """
-    versions = version_rows(feed_stream(spark, landing, max_files_per_trigger))
+    raw = feed_stream(spark, landing, max_files_per_trigger)
+    versions = version_rows(raw.withColumn("input_file", F.col("_metadata.file_path")))
     w = versions.writeStream.foreachBatch(current_orders_writer(output_root, with_reports)).option(
         "checkpointLocation", checkpoint
     )

@@ -1,11 +1,14 @@
 """Versioned tables updated by streaming micro-batches.
 
 Without a transactional table format, each micro-batch writes a complete new
-version of every table it maintains into ``<root>/<table>/v=<epoch>`` and
-then records the epoch in a commit log (``<root>/_commits``).  Readers only
-see committed versions.  A replayed epoch that is already committed is
-skipped; one that failed before its commit is rewritten in place.  This makes
-every update exactly once and lets several tables change atomically.
+version of every table it maintains into ``<root>/<table>/v=<version>`` and
+then records the version in a commit log (``<root>/_commits``).  Readers only
+see committed versions, so several tables change atomically; a version that
+failed before its commit is rewritten in place.
+
+Streams also store which input files their tables already hold.  Rows of those
+files are left out of later batches, so every file counts once, even when a
+batch is replayed or a stream starts again with a new checkpoint.
 
 Versions are never removed by the jobs; retention is an operational task.
 """
@@ -15,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 _COMMITS = "_commits"
+INPUT_FILES = "input_files"
 _LOG_SCHEMA = T.StructType([T.StructField("epoch", T.LongType()), T.StructField("tables", T.ArrayType(T.StringType()))])
 
 
@@ -37,6 +41,24 @@ def last_committed(spark: SparkSession, root: str) -> int | None:
     return None if row is None or row[0] is None else int(row[0])
 
 
+def next_version(spark: SparkSession, root: str) -> int:
+    last = last_committed(spark, root)
+    return 0 if last is None else last + 1
+
+
+def not_yet_held(spark: SparkSession, root: str, batch: DataFrame) -> DataFrame:
+    """The rows of ``batch`` whose ``input_file`` no committed version holds."""
+    held = read_table(spark, root, INPUT_FILES)
+    return batch if held is None else batch.join(held, "input_file", "left_anti")
+
+
+def with_input_files(spark: SparkSession, root: str, batch: DataFrame) -> DataFrame:
+    """The table of input files after ``batch``, to be committed with the tables that it changes."""
+    files = batch.select("input_file").distinct()
+    held = read_table(spark, root, INPUT_FILES)
+    return files if held is None else held.unionByName(files)
+
+
 def commit(spark: SparkSession, root: str, epoch: int, tables: dict[str, DataFrame]) -> None:
     """Write one new version of each table, then record the epoch."""
     for name, df in tables.items():

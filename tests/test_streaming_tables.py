@@ -4,17 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from clientela.plans import orders, product
+from clientela.plans import documents, orders, product
 from clientela.sources import read_export
-from clientela.streaming import order_feed, tables
+from clientela.streaming import documents as doc_stream, order_feed, tables
 
 from .helpers import spark_rows
 
 
 def test_replayed_epoch_changes_nothing(spark, data_root, scratch_dir):
     raw = read_export(spark, f"{data_root}/odd", "raw_orders")
-    first = order_feed.version_rows(raw.where(F.col("receivedAt") < "2025-01-01"))
-    second = order_feed.version_rows(raw.where(F.col("receivedAt") >= "2025-01-01"))
+    first = order_feed.version_rows(raw.where(F.col("receivedAt") < "2025-01-01").withColumn("input_file", F.lit("first")))
+    second = order_feed.version_rows(raw.where(F.col("receivedAt") >= "2025-01-01").withColumn("input_file", F.lit("second")))
     root = f"{scratch_dir}/tables"
     write = order_feed.current_orders_writer(root)
     write(first, 0)
@@ -30,6 +30,26 @@ def test_replayed_epoch_changes_nothing(spark, data_root, scratch_dir):
     assert spark_rows(metrics, want_m.columns) == spark_rows(want_m, want_m.columns)
 
 
+def test_new_checkpoint_loses_and_repeats_nothing(spark, data_root, scratch_dir):
+    raw, sent = read_export(spark, f"{data_root}/odd", "raw_orders"), read_export(spark, f"{data_root}/odd", "order_docs")
+    parts = [raw.where(F.col("receivedAt") < "2025-01-01"), raw.where(F.col("receivedAt") >= "2025-01-01")]
+    bodies = [sent.where(F.col("received_at") < "2025-01-01"), sent.where(F.col("received_at") >= "2025-01-01")]
+    for i in range(2):
+        parts[i].coalesce(1).write.parquet(f"{scratch_dir}/orders/{i}")
+        bodies[i].coalesce(1).write.parquet(f"{scratch_dir}/docs/{i}")
+        # Each start has a checkpoint of its own and reads the first files again.
+        order_feed.start_current_orders(spark, f"{scratch_dir}/orders/*", f"{scratch_dir}/tables", f"{scratch_dir}/c{i}").awaitTermination()
+        doc_stream.start_order_documents(
+            spark, f"{scratch_dir}/docs/*", f"{scratch_dir}/doc-tables", f"{scratch_dir}/bad", f"{scratch_dir}/d{i}"
+        ).awaitTermination()
+    want = orders.current_orders(raw)
+    assert spark_rows(order_feed.read_current_orders(spark, f"{scratch_dir}/tables"), want.columns) == spark_rows(want, want.columns)
+    flat = documents.run_ingest_order_documents(spark, f"{data_root}/odd")
+    assert spark_rows(doc_stream.read_documents(spark, f"{scratch_dir}/doc-tables"), flat.columns) == spark_rows(flat, flat.columns)
+    bad = documents.run_order_document_quarantine(spark, f"{data_root}/odd")
+    assert spark_rows(doc_stream.read_quarantine(spark, f"{scratch_dir}/bad"), bad.columns) == spark_rows(bad, bad.columns)
+
+
 def test_product_run_resumes(spark, data_root, scratch_dir):
     folder = f"{data_root}/sf0.001"
     root = f"{scratch_dir}/product"

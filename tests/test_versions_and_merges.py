@@ -41,6 +41,15 @@ def test_customer_batches_and_rerun(spark, data_root):
     assert spark_rows(state, whole.columns) == spark_rows(whole, whole.columns)
 
 
+def test_stored_customers_take_batches(spark, data_root, scratch_dir):
+    raw = read_export(spark, f"{data_root}/odd", "customer_records")
+    late, early = raw.where(F.col("updatedAt") >= "2025-01-01"), raw.where(F.col("updatedAt") < "2025-01-01")
+    for batch in (late, early, early):
+        stored = cust.merge_into_table(batch, scratch_dir)
+    whole = cust.clean_customer_records(raw)
+    assert spark_rows(stored, whole.columns) == spark_rows(whole, whole.columns)
+
+
 def test_merge_latest_sums_counts(spark):
     a = spark.createDataFrame([("x", 1, "old", 2), ("y", 5, "y1", 1)], "k string, t int, v string, n bigint")
     b = spark.createDataFrame([("x", 3, "new", 1)], "k string, t int, v string, n bigint")
