@@ -22,6 +22,8 @@ END_OF_RECORD = "\r\n\r\n"
 LEVELS = (16, 22, 62)
 RECORD_ID = re.compile(rb"(?i)\r\nWARC-Record-ID:[ \t]*([^\r\n]*)")
 LENGTH = re.compile(rb"(?i)\r\nContent-Length:[ \t]*(\d+)")
+#: A file name that Spark gives: number, an id of the write, and number within the task.
+WRITTEN = r"(^|/)part-(\d+)-[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}(-c\d+)?\.[^/]*$"
 
 
 def warc_records(pages: DataFrame) -> DataFrame:
@@ -73,14 +75,28 @@ def _hash_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             )
 
 
-def hash_tree(spark: SparkSession, path: str) -> list[DataFrame]:
-    """The staged levels of the trees of all files in ``path``, records first, roots last.
+def archive_files(spark: SparkSession, path: str) -> DataFrame:
+    """``content`` of every file below ``path``, its ``file`` (path inside the folder) and ``part``.
+
+    ``part`` is ``file`` too, but for names that Spark gives when it writes: there it is the folder and the
+    numbers only, as the rest differs with each write.  Names that begin with ``_`` or ``.`` mark
+    files that are not data, such as ``_SUCCESS``.  A folder without any other file is an error.
+    """
+    root = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    root = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(root).toString().rstrip("/")
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    if files.select("path").isEmpty():
+        raise ValueError(f"no archive in {path}")
+    inside = F.when(F.startswith("path", F.lit(root)), F.substring("path", F.lit(len(root) + 2), F.length("path"))).otherwise(F.col("path"))
+    named = files.select(inside.alias("file"), "content")
+    return named.select("file", F.regexp_replace("file", WRITTEN, "$1part-$2$3").alias("part"), "content")
+
+
+def hash_tree(files: DataFrame) -> list[DataFrame]:
+    """The staged levels of the trees of all ``files`` (path, content), records first, roots last.
 
     Each level has ``file``, ``node`` (offset, or number of the range), ``up`` (the node above) and ``hash``.
-    Files are named by their number in the archive, which replicas share.
     """
-    name = F.concat_ws("-", *[F.regexp_extract("path", r"part-(\d+).*?(?:-c(\d+))?\.[^/]*$", i) for i in (1, 2)])
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(path).select(name.alias("path"), "content")
     records = files.mapInArrow(_hash_records, "file string, node bigint, length bigint, record_id string, hash string")
     levels, below = [staged(records.withColumn("up", F.shiftright("node", LEVELS[0])), "records")], 0
     for shift, above in zip(LEVELS, (*LEVELS[1:], 63)):
@@ -106,8 +122,12 @@ def audit_replicas(spark: SparkSession, original: str, replica: str) -> DataFram
     """The records in which ``replica`` departs from ``original``: file, ``offset``, length, record_id and ``status``.
 
     ``status`` is ``differs``, ``missing`` (only in the original) or ``extra``.  Equal archives give no rows.
+    Files are matched by their path inside the folder, and those that Spark wrote by their number.  Where
+    several writes in one folder repeat a number, the whole names are used.
     """
-    left, right = hash_tree(spark, original), hash_tree(spark, replica)
+    sides = [archive_files(spark, path) for path in (original, replica)]
+    repeated = any(not side.groupBy("part").count().where("count > 1").isEmpty() for side in sides)
+    left, right = (hash_tree(side.select(F.col("file" if repeated else "part").alias("path"), "content")) for side in sides)
     found = _differing(left[-1], right[-1])
     for level in reversed(range(len(LEVELS))):
         branch = found.select("file", F.col("node").alias("up"))

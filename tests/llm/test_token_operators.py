@@ -5,8 +5,10 @@ All texts, turns and damaged records here are made up for the tests.
 
 from __future__ import annotations
 
+import gzip
 import os
 import random
+import shutil
 from itertools import product
 
 import numpy as np
@@ -137,6 +139,30 @@ def test_replicas_differ_only_where_damaged(spark, scratch_dir):
     assert {r.status for r in lost} == {"missing"} and len(lost) == 250
 
 
+def test_replicas_with_any_file_names_are_compared(spark, scratch_dir):
+    record = b"WARC/1.1\r\nWARC-Record-ID: <%d>\r\nContent-Length: 3\r\n\r\n%s\r\n\r\n"
+    names = ("x-00001.warc.gz", "2024/x-00001.warc.gz", "part-1.warc", "part-00000.gz")
+    # Deliberately damaged: the second replica's records 1 and 2.
+    for side, texts in (("a", (b"abc", b"abc", b"abc", b"abc")), ("b", (b"abc", b"xbc", b"xbc", b"abc"))):
+        os.makedirs(f"{scratch_dir}/{side}/2024")
+        for i, (name, text) in enumerate(zip(names, texts)):
+            with open(f"{scratch_dir}/{side}/{name}", "wb") as f:
+                f.write(gzip.compress(record % (i, text)) if name.endswith("gz") else record % (i, text))
+    found = fixity.audit_replicas(spark, f"{scratch_dir}/a", f"{scratch_dir}/b").collect()
+    assert {(r.file, r.record_id, r.status) for r in found} == {(names[i], f"<{i}>", "differs") for i in (1, 2)}
+    os.makedirs(f"{scratch_dir}/empty")
+    with pytest.raises(ValueError, match="no archive"):
+        fixity.audit_replicas(spark, f"{scratch_dir}/a", f"{scratch_dir}/empty")
+
+
+def test_replicas_written_in_several_goes(spark, scratch_dir):
+    pages = spark.range(20).selectExpr("id as page_id", "'u' as url", "'text' as html").coalesce(1)
+    for _ in range(2):
+        fixity.warc_records(pages).write.mode("append").option("lineSep", fixity.END_OF_RECORD).text(f"{scratch_dir}/a")
+    shutil.copytree(f"{scratch_dir}/a", f"{scratch_dir}/b")
+    assert fixity.audit_replicas(spark, f"{scratch_dir}/a", f"{scratch_dir}/b").collect() == []
+
+
 def test_records_cover_a_file_with_a_damaged_header():
     record = b"WARC/1.1\r\nWARC-Record-ID: <%d>\r\nContent-Length: 3\r\n\r\nabc\r\n\r\n"
     data = record % 1 + (record % 2).replace(b"Length: 3", b"Length: x") + record % 3
