@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import gzip
 import io
+import random
+from collections import Counter
 
 import pandas as pd
 from pyspark.sql import functions as F
@@ -51,6 +54,28 @@ def test_files_of_one_folder_differ(spark, scratch_dir):
     assert [*csv_rows("a,b\n1,2\n", ["b", "A "])] == [("2", "1")]
 
 
+def test_files_are_streamed_and_read_like_texts(spark, scratch_dir):
+    # Made-up fields with separators, quotes, blanks and line breaks; line ends are mixed.
+    draw, texts = random.Random(8), []
+    for i, first in enumerate(("\n", "\r\n", "\r\n\r\n")):
+        fields = ["", "a", " b ", "7", '"x;y"', '"say ""hi"""', '"two\nlines"', '"two\r\nlines"', '""', "é", "#"]
+        lines = [";".join(draw.choice(fields) for _ in range(draw.randint(2, 5))) for _ in range(300)]
+        ends = ["\n", "\r\n"] if i < 2 else ["\r\n"]
+        texts.append("id;customer;extraInfo;city" + first + "".join(line + draw.choice(ends) for line in lines))
+        with open(f"{scratch_dir}/{i} [x].csv", "w", newline="", encoding="utf-8") as f:
+            f.write(texts[-1])
+    with gzip.open(f"{scratch_dir}/3.csv.gz", "wt", newline="", encoding="utf-8") as f:
+        f.write(texts[0])
+    names = ["id", "customer", "extraInfo", "city"]
+    table = read_csv_export(spark, scratch_dir, schemas.RAW_ORDERS).select(*names)
+    want = Counter(row for text in [*texts, texts[0]] for row in csv_rows(text, names))
+    assert Counter(map(tuple, table.collect())) == want
+    assert table.count() == want.total()
+    # No file is held as one value.
+    plan = table._jdf.queryExecution().executedPlan().toString()
+    assert "FileScan csv" in plan and "MapInArrow" not in plan
+
+
 def test_landed_csv_files_give_every_record(spark, data_root):
     files = read_export(spark, f"{data_root}/sf0.01", "raw_orders_csv")
     got = orders.run_csv_order_export(spark, f"{data_root}/sf0.01").toPandas()
