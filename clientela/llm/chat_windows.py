@@ -75,37 +75,42 @@ def chat_windows(conversations: DataFrame, budget: int = 2048) -> DataFrame:
     A conversation that fits ``budget`` tokens is one window.  Longer ones are cut where
     the running sum passes multiples of a quarter of the budget, so the new turns take half
     of it at most; a longer turn gets a window of its own and is never cut.  A system turn at the
-    beginning of up to a quarter of the budget is repeated in every window, and so are the turns
-    before it that fit in another quarter.  ``n_context`` counts these repeated turns.  ``loss``
+    beginning is repeated in every window, and so are the turns before the window that fit in another
+    quarter.  Where the system turn takes more than a quarter, a third of what it leaves replaces the quarter, and
+    only a new turn that is longer than that can make a window exceed the budget.  A system turn that exceeds the budget
+    by itself stands in the first window only.  ``n_context`` counts the repeated turns.  ``loss``
     lists ``start`` and ``end`` of each assistant text among the new turns, in characters.
 
     NULL texts and roles count as empty.  Repeated turns are turns of their own.  Empty
     tables give no windows.
     """
-    quarter = budget // 4
     turns = staged(placed_turns(conversations), "placed")
-    long = turns.groupBy("conv_id").agg(F.sum("tokens").alias("all")).where(F.col("all") > budget).select(F.col("conv_id").alias("long_id"), F.lit(True).alias("long"))
+    is_system = (F.col("n") == 0) & (F.col("role") == "system") & (F.col("tokens") <= budget)
+    left = budget - F.coalesce(F.max(F.when(is_system, F.col("tokens"))), F.lit(0))
+    share = F.greatest(F.least(F.lit(budget // 4), F.floor(left / 3)), F.lit(1)).cast("bigint")
+    long = turns.groupBy(F.col("conv_id").alias("long_id")).agg(F.sum("tokens").alias("all"), share.alias("share")).where(F.col("all") > budget).drop("all")
     cut = turns.join(long, same("conv_id", "long_id"), "left")
-    own = F.when(F.col("long").isNull(), F.lit(0)).otherwise(
-        2 * F.floor(F.col("start") / quarter) + (F.col("tokens") > quarter).cast("int")
+    own = F.when(F.col("share").isNull(), F.lit(0)).otherwise(
+        2 * F.floor(F.col("start") / F.col("share")) + (F.col("tokens") > F.col("share")).cast("int")
     ).cast("bigint")
     new = staged(cut.withColumn("window", own).drop("long_id"), "cut")
     windows = staged(
-        new.groupBy(F.col("conv_id").alias("w_id"), "window").agg(F.min("start").alias("begin"), F.min("n").alias("first")).where("first > 0"),
+        new.groupBy(F.col("conv_id").alias("w_id"), "window").agg(
+            F.min("start").alias("begin"), F.min("n").alias("first"), F.min("share").alias("w_share")
+        ).where("first > 0"),
         "windows",
     )
 
     def repeated(pairs: DataFrame) -> DataFrame:
         return pairs.select("conv_id", "role", "text", "tokens", "start", "n", "window", F.lit(False).alias("new"))
 
-    is_system = (F.col("n") == 0) & (F.col("role") == "system") & (F.col("tokens") <= quarter)
     system = repeated(new.where(is_system).drop("window").join(windows, same("conv_id", "w_id")))
-    # A turn and the windows that repeat it lie in the same or in neighbouring quarters of the line.
-    near = new.where(~is_system).drop("window").withColumn("cell", F.explode(F.array(*[F.floor(F.col("start") / quarter) + k for k in (0, 1)])))
-    starts = windows.select("w_id", "window", "begin", F.floor(F.col("begin") / quarter).alias("w_cell"))
+    # A turn and the windows that repeat it lie in the same or in neighbouring shares of the line.
+    near = new.where(~is_system).drop("window").withColumn("cell", F.explode(F.array(*[F.floor(F.col("start") / F.col("share")) + k for k in (0, 1)])))
+    starts = windows.select("w_id", "window", "begin", "w_share", F.floor(F.col("begin") / F.col("w_share")).alias("w_cell"))
     history = repeated(near.join(
         starts, same("conv_id", "w_id") & (F.col("cell") == F.col("w_cell"))
-        & (F.col("start") < F.col("begin")) & (F.col("start") >= F.col("begin") - quarter),
+        & (F.col("start") < F.col("begin")) & (F.col("start") >= F.col("begin") - F.col("w_share")),
     ))
     every = new.withColumn("new", F.lit(True)).select(*history.columns).unionByName(system).unionByName(history)
 

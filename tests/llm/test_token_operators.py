@@ -117,6 +117,19 @@ def test_chat_windows_keep_every_turn_once(spark):
     assert chat_windows.chat_windows(table.where("false")).collect() == []
 
 
+def test_long_system_turns_stand_in_every_window(spark):
+    sizes = {1: 30, 2: 90, 3: 150, 4: 195, 5: 300}
+    rows = [(c, 0, "system", "rule " * n) for c, n in sizes.items()]
+    rows += [(c, k, ("assistant", "user")[k % 2], "w " * (k % 9)) for c in sizes for k in range(1, 80)]
+    table = spark.createDataFrame(rows, "conv_id bigint, turn bigint, role string, text string").repartition(3)
+    windows = chat_windows.chat_windows(table, budget=200).where("first > 0").collect()
+    for c in sizes:
+        own = [w for w in windows if w.conv_id == c]
+        # One that exceeds the budget by itself is not repeated.
+        assert len(own) > 1 and all(w.text.startswith("<|im_start|>system\n") == (c < 5) for w in own)
+        assert c == 4 or all(w.tokens <= 200 for w in own)
+
+
 def test_conversations_without_an_id_and_repeated_turns(spark):
     rows = [(None, None, None, None), (None, 1, "assistant", "x"), (7, 0, "user", "same"), (7, 0, "user", "same")]
     table = spark.createDataFrame(rows, "conv_id bigint, turn bigint, role string, text string")
