@@ -3,20 +3,24 @@
 Three patterns find assignments to credential names, cloud access keys and
 long hexadecimal strings.  Around further credential words ("passphrase is ..."),
 the value is cut into words, dates, repeats, keyboard walks and free characters
-so that the number of guesses an informed attacker needs is least.  A value that
-still takes many guesses is reported as kind ``guess``.
+so that the number of guesses an informed attacker needs is least.  Words are those that
+several of the scanned documents use; other runs of letters cost as much as free
+characters.  A value that still takes many guesses is reported as kind ``guess``.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Iterator, Set
+from functools import partial
 from math import log10
 
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from .common import ddl, read_documents, text_blocks, texts_of
+from .common import ddl, read_documents, staged, text_blocks, texts_of
 
 ASSIGN = re.compile(
     r"""(?ai)(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
@@ -41,12 +45,16 @@ COMMON_WORDS = (
     "superman", "test", "user", "welcome",
 )
 WORD = re.compile(r"(?a)[A-Za-z][a-z]{2,19}")
-UNPRONOUNCEABLE = re.compile(r"(?ai)[^aeiouy]{5}")
+LETTERS = re.compile(r"[^\W\d_]+")
+#: Most words in the list that is sent to every executor (a few MB in memory).
+LISTED_WORDS = 50_000
+#: Words that a task counts before it passes them on.
+COUNTED_WORDS = 500_000
 DATE = re.compile(r"(?a)(?:19|20)\d\d([-/.]?)[01]\d\1[0-3]\d|[0-3]?\d([-/.])[01]?\d\2(?:19|20)?\d\d|(?:19|20)\d\d")
 REPEAT = re.compile(r"(?s)(.{1,8}?)\1+")
 WALKS = ("qwertyuiop", "asdfghjkl", "zxcvbnm", "1234567890", "abcdefghijklmnopqrstuvwxyz")
 STEPS = {pair for row in WALKS for line in (row, row[::-1]) for pair in zip(line, line[1:])}
-WORD_COST, DATE_COST, WALK_COST, PIECE_COST = log10(50_000), log10(365 * 120), log10(50), 0.3
+WORD_COST, DATE_COST, WALK_COST, PIECE_COST = log10(LISTED_WORDS), log10(365 * 120), log10(50), 0.3
 
 
 def _free_cost(char: str) -> float:
@@ -54,15 +62,50 @@ def _free_cost(char: str) -> float:
     return log10(10 if char.isdigit() else 26 if char.isalpha() else 33)
 
 
-def _patterned_ends(value: str, at: int) -> Iterator[tuple[int, float]]:
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def counted() -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(list(seen), pa.string()), pa.array(list(seen.values()), pa.int64())], ["word", "n"])
+
+    seen: Counter[str] = Counter()
+    for batch in text_blocks(batches):
+        for text in texts_of(batch):
+            lower = text.lower()
+            if any(w in lower for w in CONTEXT_WORDS):
+                lower = CONTEXT.sub(" ", ASSIGN.sub(" ", lower))
+            seen.update({w for w in LETTERS.findall(lower) if 3 <= len(w) <= 20 and w.isascii()})
+        if len(seen) > COUNTED_WORDS:
+            yield counted()
+            seen.clear()
+    yield counted()
+
+
+def frequent_words(docs: DataFrame, min_documents: int = 3, limit: int = LISTED_WORDS) -> frozenset[str]:
+    """The words of three to 20 letters a-z that most documents use, ``limit`` at most, each in ``min_documents`` or more.
+
+    Values where a credential is named don't count, so a password in many copies is no word.
+    Of words in equally many documents, all or none are taken.
+    """
+    counts = docs.select("text").mapInArrow(_count_words, "word string, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
+    usual = staged(counts.where(F.col("n") >= min_documents), "words")
+    total, least = 0, None
+    for row in usual.groupBy("n").agg(F.count(F.lit(1)).alias("words")).orderBy(F.desc("n")).toLocalIterator():
+        total += row["words"]
+        if total > limit:
+            break
+        least = row["n"]
+    return frozenset(r["word"] for r in usual.where(F.col("n") >= least).collect()) if least else frozenset()
+
+
+def _patterned_ends(value: str, at: int, words: Set[str] = frozenset()) -> Iterator[tuple[int, float]]:
     """(end, cost) of the patterned spans of ``value`` that start at ``at``."""
     lower = value.lower()
     for rank, word in enumerate(COMMON_WORDS, 1):
         if lower.startswith(word, at):
             yield at + len(word), log10(rank + 1)
-    if (m := WORD.match(value, at)) and not UNPRONOUNCEABLE.search(m[0]):
+    if m := WORD.match(value, at):
         for end in range(at + 3, m.end() + 1):
-            yield end, WORD_COST
+            if lower[at:end] in words:
+                yield end, WORD_COST
     if m := DATE.match(value, at):
         yield m.end(), DATE_COST
     if m := REPEAT.match(value, at):
@@ -74,7 +117,7 @@ def _patterned_ends(value: str, at: int) -> Iterator[tuple[int, float]]:
             yield end, WALK_COST + log10(end - at)
 
 
-def guess_cost(value: str, enough: float = float("inf")) -> float:
+def guess_cost(value: str, enough: float = float("inf"), words: Set[str] = frozenset()) -> float:
     """log10 of the fewest guesses that reach ``value``, by its cheapest cut into patterned and free spans.
 
     Beyond 256 characters the value is costed in runs of that length, which are
@@ -86,7 +129,7 @@ def guess_cost(value: str, enough: float = float("inf")) -> float:
         best = [0.0] + [float("inf")] * len(part)
         for i, char in enumerate(part):
             best[i + 1] = min(best[i + 1], best[i] + _free_cost(char))
-            for end, cost in _patterned_ends(part, i):
+            for end, cost in _patterned_ends(part, i, words):
                 best[end] = min(best[end], best[i] + cost + PIECE_COST)
         total += best[-1]
         if total >= enough:
@@ -94,8 +137,11 @@ def guess_cost(value: str, enough: float = float("inf")) -> float:
     return total
 
 
-def find_spans(text: str, min_cost: float = 12.0) -> list[tuple[str, int, int]]:
-    """(kind, start, end) of every credential in ``text``, in code points, by start and kind."""
+def find_spans(text: str, min_cost: float = 12.0, words: Set[str] = frozenset()) -> list[tuple[str, int, int]]:
+    """(kind, start, end) of every credential in ``text``, in code points, by start and kind.
+
+    Values made of few of the lower-case ``words`` are easy to guess.
+    """
     lower = text.lower()
     spans = []
     if any(w in lower for w in ASSIGN_WORDS):
@@ -107,15 +153,15 @@ def find_spans(text: str, min_cost: float = 12.0) -> list[tuple[str, int, int]]:
         for m in CONTEXT.finditer(text):
             start, value = m.start(1), m[1].rstrip(".,;:!?)]}")
             end = start + len(value)
-            if not any(a < end and start < b for a, b in found) and guess_cost(value, min_cost) >= min_cost:
+            if not any(a < end and start < b for a, b in found) and guess_cost(value, min_cost, words) >= min_cost:
                 spans.append(("guess", start, end))
     return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0])))
 
 
-def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _scan(batches: Iterator[pa.RecordBatch], words: Broadcast) -> Iterator[pa.RecordBatch]:
     kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
     for batch in text_blocks(batches):
-        spans = [[dict(zip(("kind", "start", "end"), s)) for s in find_spans(t)] for t in texts_of(batch)]
+        spans = [[dict(zip(("kind", "start", "end"), s)) for s in find_spans(t, words=words.value)] for t in texts_of(batch)]
         yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(spans, kind)], ["doc_id", "spans"])
 
 
@@ -124,24 +170,25 @@ def scan_secrets(docs: DataFrame) -> DataFrame:
 
     NULL and empty texts have no spans; an empty table gives an empty result.
     """
+    words = docs.sparkSession.sparkContext.broadcast(frequent_words(docs))
     return docs.select("doc_id", "text").mapInArrow(
-        _scan, f"{ddl(docs, 'doc_id')}, spans array<struct<kind: string, start: int, end: int>>"
+        partial(_scan, words=words), f"{ddl(docs, 'doc_id')}, spans array<struct<kind: string, start: int, end: int>>"
     )
 
 
-def redact(text: str, mark: str = "[secret]") -> str:
+def redact(text: str, mark: str = "[secret]", words: Set[str] = frozenset()) -> str:
     """``text`` with every credential replaced by ``mark``; spans that overlap are replaced together."""
     out, done = [], 0
-    for _, start, end in find_spans(text):
+    for _, start, end in find_spans(text, words=words):
         if start >= done:
             out += [text[done:start], mark]
         done = max(done, end)
     return "".join(out) + text[done:]
 
 
-def _redacted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _redacted(batches: Iterator[pa.RecordBatch], words: Broadcast) -> Iterator[pa.RecordBatch]:
     for batch in text_blocks(batches):
-        texts = [t if t is None else redact(t) for t in batch.column("text").to_pylist()]
+        texts = [t if t is None else redact(t, words=words.value) for t in batch.column("text").to_pylist()]
         yield batch.set_column(batch.schema.get_field_index("text"), "text", pa.array(texts, pa.string()))
 
 
@@ -150,7 +197,8 @@ def redact_secrets(docs: DataFrame) -> DataFrame:
 
     A column ``n_chars`` is set to the length of the new text.
     """
-    out = docs.mapInArrow(_redacted, docs.schema)
+    words = docs.sparkSession.sparkContext.broadcast(frequent_words(docs))
+    out = docs.mapInArrow(partial(_redacted, words=words), docs.schema)
     return out.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else out
 
 

@@ -142,6 +142,18 @@ def test_secrets_of_every_kind():
     assert secret_scan.redact(f"a token={hexa} b") == "a [secret] b"
 
 
+def test_only_words_of_the_documents_are_easy_to_guess(spark):
+    # Made-up passwords that can be pronounced, one of them in many copies.
+    secrets = ["tolamerinkub", "wadorimesunalipe"]
+    texts = ["A correct horse is here"] * 4 + ["The passphrase is correcthorse"] + [f"pwd: {secrets[0]}"] * 5 + [f"the passphrase is {secrets[1]}."]
+    docs = documents(spark, texts)
+    assert secret_scan.frequent_words(docs) == {"correct", "horse", "here"}
+    assert secret_scan.frequent_words(docs, limit=2) == frozenset()
+    found = {r.doc_id: [texts[r.doc_id][s.start : s.end] for s in r.spans] for r in secret_scan.scan_secrets(docs).collect()}
+    assert found == {i: [s for s in secrets if s in t] for i, t in enumerate(texts)}
+    assert not any(s in r.text for r in secret_scan.redact_secrets(docs).collect() for s in secrets)
+
+
 def test_guess_cost_is_the_least_over_all_cuts():
     """Every way to cut a short value is tried."""
 
