@@ -18,7 +18,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from .common import ddl, drop_rows, read_documents, row_key, staged, text_blocks, texts_of
+from .common import ddl, drop_rows, read_documents, row_key, staged, text_blocks, texts_of, with_row_key
 
 #: Bits set in each byte value, most significant first.
 BITS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).astype(np.int64)
@@ -99,8 +99,9 @@ def connected_groups(links: DataFrame) -> DataFrame:
 
 
 def group_near_duplicates(docs: DataFrame, *keep, width: int = 3, distance: int = 2) -> DataFrame:
-    """The columns ``keep`` (default none), doc_id, ``mark`` and ``component_id`` of every document.
+    """The columns ``keep`` (default none), doc_id, ``mark``, ``root`` and ``component_id`` of every document.
 
+    ``root`` is the smallest fingerprint of the group and names it, whatever the doc_ids.
     ``component_id`` is the smallest doc_id reachable over links between
     fingerprints within ``distance`` bits.  Exact copies share a fingerprint and
     cost one row in the search.  NULL and empty texts have fingerprint 0 and are
@@ -114,22 +115,25 @@ def group_near_duplicates(docs: DataFrame, *keep, width: int = 3, distance: int
         "mark", "first", F.coalesce("root", "mark").alias("root")
     )
     least = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
-    return marked.join(rooted.join(least, "root").select("mark", "component_id"), "mark")
+    return marked.join(rooted.join(least, "root").select("mark", "root", "component_id"), "mark")
 
 
 def keep_one_per_group(docs: DataFrame, width: int = 3, distance: int = 2) -> DataFrame:
     """The document with the smallest doc_id of every group of near duplicates, all columns as they were.
 
-    Repeated rows of that document count as one; so do rows without a doc_id.
+    Rows that are equal in doc_id and text count as one.  Rows without a doc_id, and different
+    texts with the same one, are documents of their own.
     """
     key = row_key().alias("_key")
     grouped = staged(group_near_duplicates(docs, key, width=width, distance=distance), "grouped")
     # One key for each group: the smallest doc_id, then the smallest hash of its text.
     first = grouped.where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-    winners = first.groupBy("component_id").agg(F.min("_key").alias("_key"), F.count(F.lit(1)).alias("n"))
+    winners = first.groupBy("root").agg(F.min("_key").alias("_key"), F.count(F.lit(1)).alias("n"))
     losers = staged(grouped.join(winners.select("_key"), "_key", "left_anti").select("_key").distinct(), "losers")
     kept = drop_rows(docs, losers)
-    return kept.dropDuplicates(["doc_id"]) if winners.where("n > 1").limit(1).count() else kept
+    if winners.where("n > 1").limit(1).count():
+        kept = with_row_key(kept).dropDuplicates(["_key"]).select(*[f"`{c}`" for c in docs.columns])
+    return kept
 
 
 def run_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

@@ -95,6 +95,15 @@ def test_groups_equal_all_pairs(spark):
     assert kept == set(root)
 
 
+def test_unrelated_texts_stay_without_ids_of_their_own(spark):
+    texts = ["river stone walks under light", "green seven house quiet paper", "one two three four five"]
+    rows = [(i, t, "en", "s", 0, "", "") for i in (None, 7) for t in texts[:2] * 2] + [(8, texts[2], "en", "s", 0, "", "")] * 2
+    unnamed = spark.createDataFrame(rows[:4] + rows[8:], SCHEMA)
+    assert sorted(r.text for r in near_duplicates.keep_one_per_group(unnamed).collect()) == sorted(texts)
+    shared = spark.createDataFrame(rows[4:], SCHEMA)
+    assert sorted(r.text for r in near_duplicates.keep_one_per_group(shared).collect()) == sorted(texts)
+
+
 def test_fingerprint_bits_are_a_majority():
     import xxhash
 
