@@ -13,4 +13,5 @@ applies it to the landed ``documents``, ``pages`` or ``conversations`` table:
 * ``token_counts``     - token counts per document.
 * ``secret_scan``      - credentials found in texts.
 * ``quality_rules``    - documents that stand out from others of their language and source.
+* ``centroids``        - vectors clustered around centroids, exactly.
 """

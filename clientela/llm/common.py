@@ -33,6 +33,12 @@ def staged(df: DataFrame, name: str = "stage", compression: str = "zstd") -> Dat
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def discard(spark, path: str) -> None:
+    """Delete a folder that ``new_folder`` named and this run wrote, once nothing reads it any more."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def bounded_broadcast(df: DataFrame, limit: int = BROADCAST_ROWS) -> DataFrame:
     """Mark a staged table for broadcasting if it has at most ``limit`` rows; else Spark shuffles the join."""
     return F.broadcast(df) if df.limit(limit + 1).count() <= limit else df
