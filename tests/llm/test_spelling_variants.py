@@ -47,7 +47,7 @@ def test_groups_equal_a_comparison_of_all_words(spark, symbols):
     draw = random.Random(symbols)
     base = ["".join(draw.choice("abcé") for _ in range(draw.randint(1, 7))) for _ in range(40)]
     texts = [None, "", " \n1", "É" * 9 + " ÷× " + "A" * 9]
-    for _ in range(300):
+    for _ in range(900):
         word = list(draw.choice(base[: draw.randint(1, 40)]))
         for _ in range(draw.choice([0, 0, 1, 2])):
             at = draw.randrange(len(word) + 1)
