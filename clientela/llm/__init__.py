@@ -15,4 +15,5 @@ applies it to the landed ``documents``, ``pages`` or ``conversations`` table:
 * ``quality_rules``    - documents that stand out from others of their language and source.
 * ``centroids``        - vectors clustered around centroids, exactly.
 * ``spelling_variants`` - words that differ by one letter, with their most frequent spelling.
+* ``context_model``    - how likely texts are under a context tree of the other texts.
 """
