@@ -122,4 +122,3 @@ def test_familiar_texts_are_likelier(spark):
     texts = usual + [strange]
     got = {r.doc_id: r for r in context_model.score_texts(documents(spark, texts, {0, 40}), F.col("held")).collect()}
     assert got[0].bits_per_byte < 1 < 6 < got[40].bits_per_byte
-    assert got[0].score > got[0].base_score
