@@ -5,7 +5,10 @@ before it.  For each context (the last 0 to ``depth`` bytes) and decision, the c
 of both answers give a Krichevsky-Trofimov estimate.  The tree of contexts is
 weighted: a context's own estimate and the product of its children's weighted
 estimates count half each, so that contexts of every depth are mixed by how well
-they told the training texts.  All levels of the tree are tables that grow with the texts.
+they told the training texts.
+
+The model is as large as the texts are varied, so it is never held in one place.  The levels
+of long contexts are worked out for each last ``TOP`` bytes apart, those above as tables.
 
 Texts are read twice, in blocks.  A block's different words and byte runs, far fewer than its
 bytes, are looked up in the tables by a join, and the block's texts are scored with the answers.
@@ -21,6 +24,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from .common import read_documents, staged, text_blocks
@@ -30,6 +34,8 @@ EDGE = 0xFF
 #: Bytes of text in a block, and byte runs handled at a time.
 BLOCK = 8 << 20
 SLICE = 1 << 21
+#: Bytes of context whose longer contexts are worked out together, in one task.
+TOP = 3
 
 BLOCK_SCHEMA = (
     "block bigint, doc_ids array<{id}>, held array<boolean>, texts array<binary>, "
@@ -101,41 +107,91 @@ def _blocks(batches: Iterator[pa.RecordBatch], depth: int) -> Iterator[pa.Record
         yield pa.RecordBatch.from_arrays(row, names)
 
 
-def log_gamma(x: Column) -> Column:
-    """Logarithm of the gamma function for x >= 0.5, by Stirling's series after eight steps up."""
+def log_gamma(x, log=F.log):
+    """Logarithm of the gamma function for x >= 0.5, by Stirling's series after eight steps up; of columns or arrays."""
     steps = x
     for k in range(1, 8):
         steps = steps * (x + k)
     y = x + 8
     z = 1 / (y * y)
     series = (1 / 12 - z * (1 / 360 - z * (1 / 1260 - z / 1680))) / y
-    return (y - 0.5) * F.log(y) - y + 0.5 * math.log(2 * math.pi) + series - F.log(steps)
+    return (y - 0.5) * log(y) - y + 0.5 * math.log(2 * math.pi) + series - log(steps)
 
 
-def estimated(counts: DataFrame, leaves: bool) -> DataFrame:
-    """Add ``own``, the share of the context's own estimate in its weighted one, and ``weighted``, the logarithm of the latter."""
-    seen = F.col("no") + F.col("yes")
-    estimate = F.when(seen == 0, 0.0).otherwise(
-        log_gamma(F.col("no") + 0.5) + log_gamma(F.col("yes") + 0.5) - log_gamma(seen + 1.0) - math.log(math.pi)
-    )
-    if leaves:
-        return counts.withColumn("weighted", estimate).withColumn("own", F.lit(1.0))
-    counts = counts.withColumn("estimate", estimate)
-    more, less = F.greatest("estimate", "below"), F.least("estimate", "below")
-    mixed = counts.withColumn("weighted", more + F.log1p(F.exp(less - more)) - math.log(2))
-    return mixed.withColumn("own", F.exp(F.col("estimate") - math.log(2) - F.col("weighted"))).drop("estimate", "below")
-
-
-def decisions(run: Column) -> Column:
-    """The eight decisions that tell the last byte of a run: which (1 to 255, the answers so far) and the answer."""
-    byte = run.bitwiseAND(F.lit(255).cast("bigint"))
-    return F.array(*[
-        F.struct(
-            (F.shiftright(byte, 8 - i) + (1 << i)).cast("int").alias("choice"),
-            F.shiftright(byte, 7 - i).bitwiseAND(F.lit(1).cast("bigint")).cast("int").alias("answer"),
-        )
-        for i in range(8)
-    ])
+def log_estimate(no, yes, log=F.log):
+    """Logarithm of the Krichevsky-Trofimov estimate of a row of answers; of columns or arrays of doubles."""
+    return log_gamma(no + 0.5, log) + log_gamma(yes + 0.5, log) - log_gamma(no + yes + 1.0, log) - math.log(math.pi)
+
+
+def whole_contexts(batches: Iterator[pa.RecordBatch], rows: int = 1 << 18) -> Iterator[pa.Table]:
+    """Join batches sorted by ``context`` to tables of about ``rows`` rows that never part a context."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        contexts = batch.column("context").to_numpy()
+        cut = int(np.searchsorted(contexts, contexts[-1]))
+        if sum(b.num_rows for b in held) + cut >= rows and (cut or held[-1].column("context")[-1].as_py() != contexts[0]):
+            yield pa.Table.from_batches([*held, batch.slice(0, cut)])
+            held, batch = [], batch.slice(cut)
+        held.append(batch)
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+class Branches:
+    """The levels of the tree from whole runs up to contexts of ``top`` bytes, for some of these contexts."""
+
+    def __init__(self, runs: np.ndarray, times: np.ndarray, depth: int, top: int):
+        byte = runs & 255
+        self.answer = np.concatenate([byte >> 7 - i & 1 for i in range(8)])
+        places = np.concatenate([runs >> 8 << 8 | 1 << i | byte >> 8 - i for i in range(8)])
+        no, yes, below, self.levels = np.tile(times, 8) * (1 - self.answer), np.tile(times, 8) * self.answer, None, []
+        for length in range(depth, top - 1, -1):
+            # A place in the tree is a context and, in its lowest byte, a decision.
+            places, which = np.unique(places & ((1 << 8 * length) - 1) << 8 | places & 255 if length < depth else places, return_inverse=True)
+            no, yes = (np.bincount(which, x, len(places)) for x in (no, yes))
+            weighted, own = np.where(no + yes > 0, log_estimate(no, yes, np.log), 0.0), np.ones(len(places))
+            if below is not None:
+                estimate, below = weighted, np.bincount(which, below, len(places))
+                weighted = np.logaddexp(estimate, below) - math.log(2)
+                own = np.exp(estimate - math.log(2) - weighted)
+            self.levels.append((which, own, (yes + 0.5) / (no + yes + 1)))
+            below = weighted
+        self.places, self.no, self.yes, self.weighted, self.own = places, no, yes, weighted, own
+
+    def values(self, p: np.ndarray, rest: np.ndarray) -> np.ndarray:
+        """Decimal logarithm of the probability of every run's last byte.
+
+        ``p`` is the probability of "yes" at each top place as far as it comes from contexts of up to ``top``
+        bytes, ``rest`` the share left to longer ones.
+        """
+        for i in range(len(self.levels) - 1, 0, -1):
+            (which, _, _), (_, own, likely) = self.levels[i], self.levels[i - 1]
+            p, rest = p[which] + rest[which] * own * likely, rest[which] * (1 - own)
+        p = p[self.levels[0][0]]
+        return np.log10(np.where(self.answer == 1, p, 1 - p)).reshape(8, -1).sum(axis=0)
+
+
+def _top_level(batches: Iterator[pa.RecordBatch], depth: int, top: int) -> Iterator[pa.RecordBatch]:
+    for table in whole_contexts(batches):
+        tree = Branches(table["run"].to_numpy(), table["n"].to_numpy(), depth, top)
+        columns = [tree.places >> 8, (tree.places & 255).astype(np.int32), tree.no, tree.yes, tree.weighted, tree.own]
+        yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), ["context", "choice", "no", "yes", "weighted", "own"])
+
+
+def _run_values(batches: Iterator[pa.RecordBatch], depth: int, top: int) -> Iterator[pa.RecordBatch]:
+    for table in whole_contexts(batches):
+        above, runs = table.filter(pc.is_null(table["run"])), table.filter(pc.is_valid(table["run"]))
+        tree = Branches(runs["run"].to_numpy(), runs["n"].to_numpy(), depth, top)
+        at = np.argsort(above["context"].to_numpy() << 8 | above["choice"].to_numpy())
+        values = tree.values(above["p"].to_numpy()[at], above["rest"].to_numpy()[at])
+        yield pa.RecordBatch.from_arrays([runs["run"].combine_chunks(), pa.array(values)], ["run", "value"])
+
+
+def shortened(length: int) -> Column:
+    """The last ``length`` bytes of ``context``."""
+    return F.col("context").bitwiseAND(F.lit((1 << 8 * length) - 1).cast("bigint"))
 
 
 def score_runs(runs: DataFrame, depth: int) -> DataFrame:
@@ -143,30 +199,34 @@ def score_runs(runs: DataFrame, depth: int) -> DataFrame:
 
     ``runs`` is a staged table of different runs with their count ``n`` in the training texts, which may be 0.
     """
-    told = runs.select("run", "n", F.shiftright("run", 8).alias("context"), F.explode(decisions(F.col("run"))).alias("d"))
-    told = told.select("run", "n", "context", "d.choice", "d.answer")
-    yes = F.col("n") * F.col("answer")
-    level = told.groupBy("context", "choice").agg(F.sum(F.col("n") - yes).alias("no"), F.sum(yes).alias("yes"))
-    levels = [staged(estimated(level, leaves=True), "level")]
-    for length in range(depth - 1, -1, -1):
-        shorter = F.col("context").bitwiseAND(F.lit((1 << 8 * length) - 1).cast("bigint")).alias("context")
-        above = levels[-1].groupBy(shorter, "choice").agg(
+    top = min(TOP, depth)
+    keyed = runs.select(F.shiftright("run", 8).alias("context"), "run", "n").withColumn("context", shortened(top))
+    level = keyed.repartition("context").sortWithinPartitions("context").mapInArrow(
+        partial(_top_level, depth=depth, top=top), "context bigint, choice int, no double, yes double, weighted double, own double"
+    )
+    levels = [staged(level, "level")]
+    for length in range(top - 1, -1, -1):
+        sums = levels[-1].groupBy(shortened(length).alias("context"), "choice").agg(
             F.sum("no").alias("no"), F.sum("yes").alias("yes"), F.sum("weighted").alias("below")
         )
-        levels.append(staged(estimated(above, leaves=False), "level"))
+        estimate = F.when(F.col("no") + F.col("yes") > 0, log_estimate(F.col("no"), F.col("yes"))).otherwise(0.0)
+        sums = sums.withColumn("estimate", estimate)
+        more, less = F.greatest("estimate", "below"), F.least("estimate", "below")
+        sums = sums.withColumn("weighted", more + F.log1p(F.exp(less - more)) - math.log(2))
+        own = F.exp(F.col("estimate") - math.log(2) - F.col("weighted")).alias("own")
+        levels.append(staged(sums.select("context", "choice", "no", "yes", "weighted", own), "level"))
     likely = (F.col("yes") + 0.5) / (F.col("no") + F.col("yes") + 1)
     mixed = levels.pop().select("context", "choice", (F.col("own") * likely).alias("p"), (1 - F.col("own")).alias("rest"))
-    for length in range(1, depth + 1):
-        shorter = F.col("context").bitwiseAND(F.lit((1 << 8 * (length - 1)) - 1).cast("bigint"))
-        child = levels.pop().select("context", "choice", "own", likely.alias("likely"), shorter.alias("parent"))
-        parent = mixed.withColumnRenamed("context", "parent")
+    for length in range(top):
+        child = levels.pop().select("context", "choice", "own", likely.alias("likely"), shortened(length).alias("parent"))
         # A context has at most 256 longer ones, so no key is frequent.
-        mixed = child.join(parent, ["parent", "choice"]).select(
+        mixed = child.join(mixed.withColumnRenamed("context", "parent"), ["parent", "choice"]).select(
             "context", "choice", (F.col("p") + F.col("rest") * F.col("own") * F.col("likely")).alias("p"),
             (F.col("rest") * (1 - F.col("own"))).alias("rest"),
         )
-    chance = F.when(F.col("answer") == 1, F.col("p")).otherwise(1 - F.col("p"))
-    return told.drop("n").join(mixed, ["context", "choice"]).groupBy("run").agg(F.sum(F.log10(chance)).alias("value"))
+    # Each context's own results travel with its runs.
+    both = keyed.unionByName(mixed, allowMissingColumns=True).repartition("context").sortWithinPartitions("context")
+    return both.mapInArrow(partial(_run_values, depth=depth, top=top), "run bigint, value double")
 
 
 def _scores(batches: Iterator[pa.RecordBatch], depth: int, tokens: int, kinds: int) -> Iterator[pa.RecordBatch]:

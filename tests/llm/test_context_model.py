@@ -7,6 +7,7 @@ import random
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -69,7 +70,7 @@ class PlainTree:
         return sum(math.log10(self.chance(*d)) for d in self.decisions(text))
 
 
-@pytest.mark.parametrize("depth", [1, 2, 4])
+@pytest.mark.parametrize("depth", [1, 3, 5])
 def test_scores_equal_the_recursive_definition(spark, depth):
     draw = random.Random(depth)
     texts = [None, "", " ", "é中😀", "ABAB abab"] + ["".join(draw.choice("aab c") for _ in range(draw.randint(0, 25))) for _ in range(20)]
@@ -106,6 +107,12 @@ def test_texts_may_all_be_held_out_or_missing(spark):
     assert context_model.score_texts(documents(spark, ["ab"], {}).where("false"), F.col("held")).collect() == []
 
 
+def test_contexts_are_never_parted():
+    batches = [pa.RecordBatch.from_pydict({"context": c}) for c in ([1, 1, 2], [2, 2], [2], [3], [], [3, 4, 5], [5])]
+    tables = [t["context"].to_pylist() for t in context_model.whole_contexts(iter(batches), rows=2)]
+    assert tables == [[1, 1], [2, 2, 2, 2], [3, 3, 4], [5, 5]]
+
+
 def test_long_texts_are_counted_in_slices(monkeypatch):
     texts = [b"ab" * 40, b"", b"c" * 100]
     whole = context_model.count_runs(texts, 3)
