@@ -32,7 +32,7 @@ from .common import read_documents, staged, text_blocks
 #: Stands before the first and after the last byte of a text; it is no part of UTF-8.
 EDGE = 0xFF
 #: Bytes of text in a block, and byte runs handled at a time.
-BLOCK = 8 << 20
+BLOCK = 32 << 20
 SLICE = 1 << 21
 #: Bytes of context whose longer contexts are worked out together, in one task.
 TOP = 3
@@ -233,11 +233,11 @@ def _scores(batches: Iterator[pa.RecordBatch], depth: int, tokens: int, kinds: i
     """The scores of a block's texts, from the values of its words and byte runs."""
     for batch in batches:
         for i in range(batch.num_rows):
-            ids, held, words, runs, answers = (
-                batch.column(c)[i].values for c in ("doc_ids", "held", "words", "runs", "answers")
+            ids, held, words, runs, places, answers = (
+                batch.column(c)[i].values for c in ("doc_ids", "held", "words", "runs", "places", "answers")
             )
             values = np.zeros(len(words) + len(runs))
-            values[answers.field("place").to_numpy()] = answers.field("value").to_numpy()
+            values[places.to_numpy()] = answers.to_numpy()
             texts = batch.column("texts")[i].as_py()
             index = dict(zip(words.to_pylist(), values.tolist()))
             base, known, sizes = [], [], []
@@ -289,10 +289,12 @@ def score_texts(docs: DataFrame, held_out: Column, depth: int = 5) -> DataFrame:
     run_values = score_runs(counted("runs", "run_counts", "run"), depth)
     asked_words = blocks.select("block", F.posexplode("words").alias("place", "word"))
     asked_runs = blocks.select("block", F.size("words").alias("first"), F.posexplode("runs").alias("place", "run"))
+    asked_runs = asked_runs.select("block", (F.col("first") + F.col("place")).alias("place"), "run")
     answers = asked_words.join(word_values, "word").select("block", "place", "value").union(
-        asked_runs.join(run_values, "run").select("block", F.col("first") + F.col("place"), "value")
+        asked_runs.join(run_values, "run").select("block", "place", "value")
     )
-    answers = answers.groupBy("block").agg(F.collect_list(F.struct("place", "value")).alias("answers"))
+    # Both lists are in the order in which the rows came, none of them NULL.
+    answers = answers.groupBy("block").agg(F.collect_list("place").alias("places"), F.collect_list("value").alias("answers"))
     scored = blocks.drop("word_counts", "run_counts").join(answers, "block").mapInArrow(
         partial(_scores, depth=depth, tokens=size.tokens, kinds=size.kinds),
         f"doc_id {kind}, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, n_bytes bigint, base_score double, score double",
