@@ -10,14 +10,15 @@ they told the training texts.
 The model is as large as the texts are varied, so it is never held in one place.  The levels
 of long contexts are worked out for each last ``TOP`` bytes apart, those above as tables.
 
-Texts are read twice, in blocks.  A block's different words and byte runs, far fewer than its
-bytes, are looked up in the tables by a join, and the block's texts are scored with the answers.
+Texts are scored in blocks.  Each block asks once for its different words and byte runs, in one
+row for each group of them, and meets the tables of that group in a sorted stream.
 """
 
 from __future__ import annotations
 
 import math
 import uuid
+import zlib
 from collections import Counter
 from collections.abc import Iterator
 from functools import partial
@@ -32,10 +33,12 @@ from .common import read_documents, staged, text_blocks
 #: Stands before the first and after the last byte of a text; it is no part of UTF-8.
 EDGE = 0xFF
 #: Bytes of text in a block, and byte runs handled at a time.
-BLOCK = 32 << 20
+BLOCK = 12 << 20
 SLICE = 1 << 21
 #: Bytes of context whose longer contexts are worked out together, in one task.
 TOP = 3
+#: Groups into which words are dealt by their checksum.
+WORD_GROUPS = 4096
 
 BLOCK_SCHEMA = (
     "block bigint, doc_ids array<{id}>, held array<boolean>, texts array<binary>, "
@@ -229,15 +232,57 @@ def score_runs(runs: DataFrame, depth: int) -> DataFrame:
     return both.mapInArrow(partial(_run_values, depth=depth, top=top), "run bigint, value double")
 
 
+def _questions(batches: Iterator[pa.RecordBatch], top: int) -> Iterator[pa.RecordBatch]:
+    """The words and byte runs of each block, one row for each group, and the places of the answers.
+
+    Runs are grouped by the last ``top`` bytes of their context, words by their checksum, as negative numbers.
+    """
+    for batch in batches:
+        for i in range(batch.num_rows):
+            words, runs = batch.column("words")[i].values, batch.column("runs")[i].values
+            marks = np.array([-1 - zlib.crc32(w) % WORD_GROUPS for w in words.to_pylist()], np.int64)
+            contexts = runs.to_numpy() >> 8 & (1 << 8 * top) - 1
+            for groups, items, first, name in ((marks, words, 0, "words"), (contexts, runs, len(words), "runs")):
+                order = np.argsort(groups, kind="stable")
+                starts = np.flatnonzero(np.diff(groups[order], prepend=np.iinfo(np.int64).min))
+                offsets = pa.array(np.append(starts, len(order)), pa.int32())
+                lists = {"places": pa.ListArray.from_arrays(offsets, pa.array(order + first, pa.int32())), "words": pa.nulls(len(starts), pa.list_(pa.binary())), "runs": pa.nulls(len(starts), pa.list_(pa.int64()))}
+                lists[name] = pa.ListArray.from_arrays(offsets, items.take(pa.array(order)))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(groups[order][starts]), pa.repeat(batch.column("block")[i], len(starts)), *lists.values()],
+                    ["context", "block", *lists],
+                )
+
+
+def _answers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Answer the questions of a stream sorted by group, where the known values of a group stand before its questions."""
+    kinds, known = ("run", "word"), {}
+    for batch in batches:
+        asked = pc.is_valid(batch.column("block"))
+        values, questions = batch.filter(pc.invert(asked)), batch.filter(asked)
+        for kind in kinds:
+            fresh = values.filter(pc.is_valid(values.column(kind))).select(["context", kind, "value"])
+            known[kind] = pa.Table.from_batches([fresh]) if kind not in known else pa.concat_tables([known[kind], pa.Table.from_batches([fresh])]).combine_chunks()
+            rows = questions.filter(pc.is_valid(questions.column(f"{kind}s")))
+            if rows.num_rows:
+                lists = rows.column(f"{kind}s")
+                at = pc.index_in(lists.flatten(), value_set=known[kind][kind].combine_chunks())
+                found = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *pc.list_value_length(lists).to_pylist()]), pa.int32()), known[kind]["value"].combine_chunks().take(at))
+                yield pa.RecordBatch.from_arrays([rows.column("block"), rows.column("places"), found], ["block", "places", "answers"])
+            # Questions of the last group may go on in the next batch.
+            if batch.num_rows:
+                known[kind] = known[kind].filter(pc.equal(known[kind]["context"], batch.column("context")[-1]))
+
+
 def _scores(batches: Iterator[pa.RecordBatch], depth: int, tokens: int, kinds: int) -> Iterator[pa.RecordBatch]:
     """The scores of a block's texts, from the values of its words and byte runs."""
     for batch in batches:
         for i in range(batch.num_rows):
-            ids, held, words, runs, places, answers = (
-                batch.column(c)[i].values for c in ("doc_ids", "held", "words", "runs", "places", "answers")
+            ids, held, words, runs, answers = (
+                batch.column(c)[i].values for c in ("doc_ids", "held", "words", "runs", "answers")
             )
             values = np.zeros(len(words) + len(runs))
-            values[places.to_numpy()] = answers.to_numpy()
+            values[answers.field("places").flatten().to_numpy()] = answers.field("answers").flatten().to_numpy()
             texts = batch.column("texts")[i].as_py()
             index = dict(zip(words.to_pylist(), values.tolist()))
             base, known, sizes = [], [], []
@@ -246,11 +291,12 @@ def _scores(batches: Iterator[pa.RecordBatch], depth: int, tokens: int, kinds: i
                 sizes.append(len(found))
                 known.append(len(found) - found.count(0.0))
                 base.append(math.fsum(found) - len(found) * math.log10(tokens + kinds + 1))
-            own, numbers = values[len(words) :], runs.to_numpy()
+            own = np.append(values[len(words) :], 0.0)
             parts, starts, ends = byte_runs(texts, depth)
             score = np.zeros(len(texts))
             for first, part in parts:
-                at = np.minimum(np.searchsorted(numbers, part), len(numbers) - 1)
+                # Places between two texts may hold runs that nobody asked for.
+                at = pc.fill_null(pc.index_in(pa.array(part), value_set=runs), len(runs)).to_numpy()
                 sums = np.concatenate([[0.0], np.cumsum(own[at])])
                 score += sums[np.clip(ends - first, 0, len(part))] - sums[np.clip(starts - first, 0, len(part))]
             yield pa.RecordBatch.from_arrays(
@@ -285,16 +331,18 @@ def score_texts(docs: DataFrame, held_out: Column, depth: int = 5) -> DataFrame:
 
     words = counted("words", "word_counts", "word")
     size = words.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("tokens"), F.count_if(F.col("n") > 0).alias("kinds")).first()
-    word_values = words.select("word", F.log10(F.col("n") + 1).alias("value"))
     run_values = score_runs(counted("runs", "run_counts", "run"), depth)
-    asked_words = blocks.select("block", F.posexplode("words").alias("place", "word"))
-    asked_runs = blocks.select("block", F.size("words").alias("first"), F.posexplode("runs").alias("place", "run"))
-    asked_runs = asked_runs.select("block", (F.col("first") + F.col("place")).alias("place"), "run")
-    answers = asked_words.join(word_values, "word").select("block", "place", "value").union(
-        asked_runs.join(run_values, "run").select("block", "place", "value")
+    top = min(TOP, depth)
+    known = run_values.withColumn("context", F.shiftright("run", 8)).withColumn("context", shortened(top)).unionByName(
+        words.select("word", F.log10(F.col("n") + 1).alias("value"), (-1 - F.crc32("word") % WORD_GROUPS).alias("context")),
+        allowMissingColumns=True,
+    )
+    questions = blocks.select("block", "words", "runs").mapInArrow(
+        partial(_questions, top=top), "context bigint, block bigint, places array<int>, words array<binary>, runs array<bigint>"
     )
-    # Both lists are in the order in which the rows came, none of them NULL.
-    answers = answers.groupBy("block").agg(F.collect_list("place").alias("places"), F.collect_list("value").alias("answers"))
+    stream = known.unionByName(questions, allowMissingColumns=True).repartition("context").sortWithinPartitions("context", "block")
+    answers = stream.mapInArrow(_answers, "block bigint, places array<int>, answers array<double>")
+    answers = answers.groupBy("block").agg(F.collect_list(F.struct("places", "answers")).alias("answers"))
     scored = blocks.drop("word_counts", "run_counts").join(answers, "block").mapInArrow(
         partial(_scores, depth=depth, tokens=size.tokens, kinds=size.kinds),
         f"doc_id {kind}, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, n_bytes bigint, base_score double, score double",
