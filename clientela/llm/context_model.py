@@ -37,8 +37,8 @@ BLOCK = 12 << 20
 SLICE = 1 << 21
 #: Bytes of context whose longer contexts are worked out together, in one task.
 TOP = 3
-#: Groups into which words are dealt by their checksum.
-WORD_GROUPS = 4096
+#: Groups into which byte runs are dealt, and as many for words; a prime, so that all bytes of a run count.
+GROUPS = 4093
 
 BLOCK_SCHEMA = (
     "block bigint, doc_ids array<{id}>, held array<boolean>, texts array<binary>, "
@@ -88,24 +88,39 @@ def tokens_of(text: bytes) -> list[bytes]:
     return [*text.split(), b""]
 
 
+def count_block(texts: list[bytes], held: list[bool], depth: int) -> tuple[list[bytes], list[int], np.ndarray, np.ndarray]:
+    """The different words and byte runs of some texts, each with its count in those that are not held out."""
+    words: Counter[bytes] = Counter()
+    for text, out in zip(texts, held):
+        words.update(dict.fromkeys(tokens_of(text), 0) if out else tokens_of(text))
+    runs, counts = count_runs([t for t, out in zip(texts, held) if not out], depth)
+    others, _ = count_runs([t for t, out in zip(texts, held) if out], depth)
+    everything = np.union1d(runs, others)
+    times = np.zeros(len(everything), np.int64)
+    times[np.searchsorted(everything, runs)] = counts
+    return list(words), list(words.values()), everything, times
+
+
+def dealt(words: list[bytes], runs: np.ndarray) -> Iterator[tuple[str, np.ndarray, np.ndarray, np.ndarray]]:
+    """Deal words and runs into groups: for both, the groups' numbers, where each starts, and the order of the items."""
+    marks = np.array([-1 - zlib.crc32(w) % GROUPS for w in words], np.int64)
+    for name, groups in (("words", marks), ("runs", runs % GROUPS)):
+        order = np.argsort(groups, kind="stable")
+        starts = np.flatnonzero(np.diff(groups[order], prepend=np.iinfo(np.int64).min))
+        yield name, groups[order][starts], np.append(starts, len(order)), order
+
+
 def _blocks(batches: Iterator[pa.RecordBatch], depth: int) -> Iterator[pa.RecordBatch]:
     names = ["block", "doc_ids", "held", "texts", "words", "word_counts", "runs", "run_counts"]
     for batch in text_blocks(batches, limit=BLOCK):
         held = batch.column("held").to_pylist()
         texts = [(t or "").encode().lower() for t in batch.column("text").to_pylist()]
-        words: Counter[bytes] = Counter()
-        for text, out in zip(texts, held):
-            words.update(dict.fromkeys(tokens_of(text), 0) if out else tokens_of(text))
-        runs, counts = count_runs([t for t, out in zip(texts, held) if not out], depth)
-        others, _ = count_runs([t for t, out in zip(texts, held) if out], depth)
-        everything = np.union1d(runs, others)
-        times = np.zeros(len(everything), np.int64)
-        times[np.searchsorted(everything, runs)] = counts
         ids = batch.column(0)
+        words, *counts = count_block(texts, held, depth)
         row = [
             pa.array([uuid.uuid4().int >> 65]), pa.ListArray.from_arrays(pa.array([0, len(ids)], pa.int32()), ids), pa.array([held]),
-            pa.array([texts], pa.list_(pa.binary())), pa.array([list(words)], pa.list_(pa.binary())),
-            *(pa.ListArray.from_arrays(pa.array([0, len(x)], pa.int32()), pa.array(x, pa.int64())) for x in (list(words.values()), everything, times)),
+            pa.array([texts], pa.list_(pa.binary())), pa.array([words], pa.list_(pa.binary())),
+            *(pa.ListArray.from_arrays(pa.array([0, len(x)], pa.int32()), pa.array(x, pa.int64())) for x in counts),
         ]
         yield pa.RecordBatch.from_arrays(row, names)
 
@@ -232,66 +247,60 @@ def score_runs(runs: DataFrame, depth: int) -> DataFrame:
     return both.mapInArrow(partial(_run_values, depth=depth, top=top), "run bigint, value double")
 
 
-def _questions(batches: Iterator[pa.RecordBatch], top: int) -> Iterator[pa.RecordBatch]:
-    """The words and byte runs of each block, one row for each group, and the places of the answers.
-
-    Runs are grouped by the last ``top`` bytes of their context, words by their checksum, as negative numbers.
-    """
+def _questions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The words and byte runs of each block, one row for each group."""
     for batch in batches:
         for i in range(batch.num_rows):
-            words, runs = batch.column("words")[i].values, batch.column("runs")[i].values
-            marks = np.array([-1 - zlib.crc32(w) % WORD_GROUPS for w in words.to_pylist()], np.int64)
-            contexts = runs.to_numpy() >> 8 & (1 << 8 * top) - 1
-            for groups, items, first, name in ((marks, words, 0, "words"), (contexts, runs, len(words), "runs")):
-                order = np.argsort(groups, kind="stable")
-                starts = np.flatnonzero(np.diff(groups[order], prepend=np.iinfo(np.int64).min))
-                offsets = pa.array(np.append(starts, len(order)), pa.int32())
-                lists = {"places": pa.ListArray.from_arrays(offsets, pa.array(order + first, pa.int32())), "words": pa.nulls(len(starts), pa.list_(pa.binary())), "runs": pa.nulls(len(starts), pa.list_(pa.int64()))}
-                lists[name] = pa.ListArray.from_arrays(offsets, items.take(pa.array(order)))
+            items = {name: batch.column(name)[i].values for name in ("words", "runs")}
+            for name, groups, starts, order in dealt(items["words"].to_pylist(), items["runs"].to_numpy()):
+                lists = {n: pa.nulls(len(groups), pa.list_(x.type)) for n, x in items.items()}
+                lists[name] = pa.ListArray.from_arrays(pa.array(starts, pa.int32()), items[name].take(pa.array(order)))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(groups[order][starts]), pa.repeat(batch.column("block")[i], len(starts)), *lists.values()],
-                    ["context", "block", *lists],
+                    [pa.array(groups), pa.repeat(batch.column("block")[i], len(groups)), *lists.values()], ["group", "block", *lists]
                 )
 
 
 def _answers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Answer the questions of a stream sorted by group, where the known values of a group stand before its questions."""
-    kinds, known = ("run", "word"), {}
+    known: dict[str, pa.Table] = {}
     for batch in batches:
+        if not batch.num_rows:
+            continue
         asked = pc.is_valid(batch.column("block"))
-        values, questions = batch.filter(pc.invert(asked)), batch.filter(asked)
-        for kind in kinds:
-            fresh = values.filter(pc.is_valid(values.column(kind))).select(["context", kind, "value"])
-            known[kind] = pa.Table.from_batches([fresh]) if kind not in known else pa.concat_tables([known[kind], pa.Table.from_batches([fresh])]).combine_chunks()
+        values, questions = pa.Table.from_batches([batch.filter(pc.invert(asked))]), batch.filter(asked)
+        for kind in ("word", "run"):
+            fresh = values.filter(pc.is_valid(values[kind])).select(["group", kind, "value"])
+            table = pa.concat_tables([known[kind], fresh] if kind in known else [fresh]).combine_chunks()
             rows = questions.filter(pc.is_valid(questions.column(f"{kind}s")))
             if rows.num_rows:
                 lists = rows.column(f"{kind}s")
-                at = pc.index_in(lists.flatten(), value_set=known[kind][kind].combine_chunks())
-                found = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *pc.list_value_length(lists).to_pylist()]), pa.int32()), known[kind]["value"].combine_chunks().take(at))
-                yield pa.RecordBatch.from_arrays([rows.column("block"), rows.column("places"), found], ["block", "places", "answers"])
+                at = pc.index_in(lists.flatten(), value_set=table[kind].combine_chunks())
+                ends = pa.array(np.cumsum([0, *pc.list_value_length(lists).to_pylist()]), pa.int32())
+                found = pa.ListArray.from_arrays(ends, table["value"].combine_chunks().take(at))
+                yield pa.RecordBatch.from_arrays([rows.column("block"), rows.column("group"), found], ["block", "group", "values"])
             # Questions of the last group may go on in the next batch.
-            if batch.num_rows:
-                known[kind] = known[kind].filter(pc.equal(known[kind]["context"], batch.column("context")[-1]))
+            known[kind] = table.filter(pc.equal(table["group"], batch.column("group")[-1]))
 
 
 def _scores(batches: Iterator[pa.RecordBatch], depth: int, tokens: int, kinds: int) -> Iterator[pa.RecordBatch]:
     """The scores of a block's texts, from the values of its words and byte runs."""
     for batch in batches:
         for i in range(batch.num_rows):
-            ids, held, words, runs, answers = (
-                batch.column(c)[i].values for c in ("doc_ids", "held", "words", "runs", "answers")
-            )
-            values = np.zeros(len(words) + len(runs))
-            values[answers.field("places").flatten().to_numpy()] = answers.field("answers").flatten().to_numpy()
+            ids, held, answers = (batch.column(c)[i].values for c in ("doc_ids", "held", "answers"))
             texts = batch.column("texts")[i].as_py()
-            index = dict(zip(words.to_pylist(), values.tolist()))
+            words, _, runs, _ = count_block(texts, held.to_pylist(), depth)
+            # Groups of words have negative numbers, so all answers in the order of their groups are those of words, then of runs.
+            answers = answers.take(pc.sort_indices(answers.field("group"))).field("values").flatten().to_numpy()
+            word_values, own = np.empty(len(words)), np.zeros(len(runs) + 1)
+            (*_, word_order), (*_, run_order) = dealt(words, runs)
+            word_values[word_order], own[run_order] = answers[: len(words)], answers[len(words) :]
+            index, runs = dict(zip(words, word_values.tolist())), pa.array(runs)
             base, known, sizes = [], [], []
             for text in texts:
                 found = [index[w] for w in tokens_of(text)]
                 sizes.append(len(found))
                 known.append(len(found) - found.count(0.0))
                 base.append(math.fsum(found) - len(found) * math.log10(tokens + kinds + 1))
-            own = np.append(values[len(words) :], 0.0)
             parts, starts, ends = byte_runs(texts, depth)
             score = np.zeros(len(texts))
             for first, part in parts:
@@ -332,18 +341,17 @@ def score_texts(docs: DataFrame, held_out: Column, depth: int = 5) -> DataFrame:
     words = counted("words", "word_counts", "word")
     size = words.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("tokens"), F.count_if(F.col("n") > 0).alias("kinds")).first()
     run_values = score_runs(counted("runs", "run_counts", "run"), depth)
-    top = min(TOP, depth)
-    known = run_values.withColumn("context", F.shiftright("run", 8)).withColumn("context", shortened(top)).unionByName(
-        words.select("word", F.log10(F.col("n") + 1).alias("value"), (-1 - F.crc32("word") % WORD_GROUPS).alias("context")),
+    known = run_values.withColumn("group", F.col("run") % GROUPS).unionByName(
+        words.select("word", F.log10(F.col("n") + 1).alias("value"), (-1 - F.crc32("word") % GROUPS).alias("group")),
         allowMissingColumns=True,
     )
     questions = blocks.select("block", "words", "runs").mapInArrow(
-        partial(_questions, top=top), "context bigint, block bigint, places array<int>, words array<binary>, runs array<bigint>"
+        _questions, "group bigint, block bigint, words array<binary>, runs array<bigint>"
     )
-    stream = known.unionByName(questions, allowMissingColumns=True).repartition("context").sortWithinPartitions("context", "block")
-    answers = stream.mapInArrow(_answers, "block bigint, places array<int>, answers array<double>")
-    answers = answers.groupBy("block").agg(F.collect_list(F.struct("places", "answers")).alias("answers"))
-    scored = blocks.drop("word_counts", "run_counts").join(answers, "block").mapInArrow(
+    stream = known.unionByName(questions, allowMissingColumns=True).repartition("group").sortWithinPartitions("group", "block")
+    answers = stream.mapInArrow(_answers, "block bigint, group bigint, values array<double>")
+    answers = answers.groupBy("block").agg(F.collect_list(F.struct("group", "values")).alias("answers"))
+    scored = blocks.select("block", "doc_ids", "held", "texts").join(answers, "block").mapInArrow(
         partial(_scores, depth=depth, tokens=size.tokens, kinds=size.kinds),
         f"doc_id {kind}, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, n_bytes bigint, base_score double, score double",
     )
