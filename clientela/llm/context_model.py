@@ -41,7 +41,7 @@ TOP = 3
 GROUPS = 4093
 
 BLOCK_SCHEMA = (
-    "block bigint, doc_ids array<{id}>, held array<boolean>, texts array<binary>, "
+    "block bigint, doc_ids array<{id}>, held array<boolean>, text_size int, texts binary, "
     "words array<binary>, word_counts array<bigint>, runs array<bigint>, run_counts array<bigint>"
 )
 
@@ -111,15 +111,17 @@ def dealt(words: list[bytes], runs: np.ndarray) -> Iterator[tuple[str, np.ndarra
 
 
 def _blocks(batches: Iterator[pa.RecordBatch], depth: int) -> Iterator[pa.RecordBatch]:
-    names = ["block", "doc_ids", "held", "texts", "words", "word_counts", "runs", "run_counts"]
+    names = ["block", "doc_ids", "held", "text_size", "texts", "words", "word_counts", "runs", "run_counts"]
     for batch in text_blocks(batches, limit=BLOCK):
         held = batch.column("held").to_pylist()
         texts = [(t or "").encode().lower() for t in batch.column("text").to_pylist()]
         ids = batch.column(0)
         words, *counts = count_block(texts, held, depth)
+        # The texts cross the network once more, so they are packed well.
+        joined = bytes([EDGE]).join(texts)
         row = [
             pa.array([uuid.uuid4().int >> 65]), pa.ListArray.from_arrays(pa.array([0, len(ids)], pa.int32()), ids), pa.array([held]),
-            pa.array([texts], pa.list_(pa.binary())), pa.array([words], pa.list_(pa.binary())),
+            pa.array([len(joined)], pa.int32()), pa.array([pa.compress(joined, "zstd", asbytes=True)]), pa.array([words], pa.list_(pa.binary())),
             *(pa.ListArray.from_arrays(pa.array([0, len(x)], pa.int32()), pa.array(x, pa.int64())) for x in counts),
         ]
         yield pa.RecordBatch.from_arrays(row, names)
@@ -268,16 +270,17 @@ def _answers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             continue
         asked = pc.is_valid(batch.column("block"))
         values, questions = pa.Table.from_batches([batch.filter(pc.invert(asked))]), batch.filter(asked)
-        for kind in ("word", "run"):
-            fresh = values.filter(pc.is_valid(values[kind])).select(["group", kind, "value"])
+        for kind, value in (("word", "n"), ("run", "value")):
+            fresh = values.filter(pc.is_valid(values[kind])).select(["group", kind, value])
             table = pa.concat_tables([known[kind], fresh] if kind in known else [fresh]).combine_chunks()
             rows = questions.filter(pc.is_valid(questions.column(f"{kind}s")))
             if rows.num_rows:
                 lists = rows.column(f"{kind}s")
                 at = pc.index_in(lists.flatten(), value_set=table[kind].combine_chunks())
                 ends = pa.array(np.cumsum([0, *pc.list_value_length(lists).to_pylist()]), pa.int32())
-                found = pa.ListArray.from_arrays(ends, table["value"].combine_chunks().take(at))
-                yield pa.RecordBatch.from_arrays([rows.column("block"), rows.column("group"), found], ["block", "group", "values"])
+                found = {k: pa.nulls(rows.num_rows, pa.list_(t)) for k, t in (("n", pa.int64()), ("value", pa.float32()))}
+                found[value] = pa.ListArray.from_arrays(ends, table[value].combine_chunks().take(at))
+                yield pa.RecordBatch.from_arrays([rows.column("block"), rows.column("group"), *found.values()], ["block", "group", "counts", "values"])
             # Questions of the last group may go on in the next batch.
             known[kind] = table.filter(pc.equal(table["group"], batch.column("group")[-1]))
 
@@ -287,14 +290,15 @@ def _scores(batches: Iterator[pa.RecordBatch], depth: int, tokens: int, kinds: i
     for batch in batches:
         for i in range(batch.num_rows):
             ids, held, answers = (batch.column(c)[i].values for c in ("doc_ids", "held", "answers"))
-            texts = batch.column("texts")[i].as_py()
+            size = batch.column("text_size")[i].as_py()
+            texts = pa.decompress(batch.column("texts")[i].as_py(), size, "zstd", asbytes=True).split(bytes([EDGE]))
             words, _, runs, _ = count_block(texts, held.to_pylist(), depth)
-            # Groups of words have negative numbers, so all answers in the order of their groups are those of words, then of runs.
-            answers = answers.take(pc.sort_indices(answers.field("group"))).field("values").flatten().to_numpy()
-            word_values, own = np.empty(len(words)), np.zeros(len(runs) + 1)
+            answers = answers.take(pc.sort_indices(answers.field("group")))
+            times, own = np.zeros(len(words), np.int64), np.zeros(len(runs) + 1)
             (*_, word_order), (*_, run_order) = dealt(words, runs)
-            word_values[word_order], own[run_order] = answers[: len(words)], answers[len(words) :]
-            index, runs = dict(zip(words, word_values.tolist())), pa.array(runs)
+            times[word_order] = pc.fill_null(answers.field("counts").flatten(), 0).to_numpy()
+            own[run_order] = answers.field("values").flatten().to_numpy()
+            index, runs = dict(zip(words, np.log10(times + 1.0).tolist())), pa.array(runs)
             base, known, sizes = [], [], []
             for text in texts:
                 found = [index[w] for w in tokens_of(text)]
@@ -326,6 +330,7 @@ def score_texts(docs: DataFrame, held_out: Column, depth: int = 5) -> DataFrame:
     * ``train_tokens``: words and ends of all training texts; ``n_bytes``: the length in UTF-8.
 
     NULL texts count as empty and NULL in ``held_out`` as false.  Repeated rows count each time.
+    The chances of single bytes are rounded to seven digits before they are added.
     Without training texts every bit is even.  An empty table gives an empty result.  ``depth`` is 1 to 6.
     """
     if not 1 <= depth <= 6:
@@ -341,17 +346,17 @@ def score_texts(docs: DataFrame, held_out: Column, depth: int = 5) -> DataFrame:
     words = counted("words", "word_counts", "word")
     size = words.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("tokens"), F.count_if(F.col("n") > 0).alias("kinds")).first()
     run_values = score_runs(counted("runs", "run_counts", "run"), depth)
-    known = run_values.withColumn("group", F.col("run") % GROUPS).unionByName(
-        words.select("word", F.log10(F.col("n") + 1).alias("value"), (-1 - F.crc32("word") % GROUPS).alias("group")),
+    known = run_values.select("run", F.col("value").cast("float").alias("value"), (F.col("run") % GROUPS).alias("group")).unionByName(
+        words.where("n > 0").select("word", "n", (-1 - F.crc32("word") % GROUPS).alias("group")),
         allowMissingColumns=True,
     )
     questions = blocks.select("block", "words", "runs").mapInArrow(
         _questions, "group bigint, block bigint, words array<binary>, runs array<bigint>"
     )
     stream = known.unionByName(questions, allowMissingColumns=True).repartition("group").sortWithinPartitions("group", "block")
-    answers = stream.mapInArrow(_answers, "block bigint, group bigint, values array<double>")
-    answers = answers.groupBy("block").agg(F.collect_list(F.struct("group", "values")).alias("answers"))
-    scored = blocks.select("block", "doc_ids", "held", "texts").join(answers, "block").mapInArrow(
+    answers = stream.mapInArrow(_answers, "block bigint, group bigint, counts array<bigint>, values array<float>")
+    answers = answers.groupBy("block").agg(F.collect_list(F.struct("group", "counts", "values")).alias("answers"))
+    scored = blocks.select("block", "doc_ids", "held", "text_size", "texts").join(answers, "block").mapInArrow(
         partial(_scores, depth=depth, tokens=size.tokens, kinds=size.kinds),
         f"doc_id {kind}, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, n_bytes bigint, base_score double, score double",
     )

@@ -102,7 +102,7 @@ def test_log_gamma(spark):
 
 def test_texts_may_all_be_held_out_or_missing(spark):
     scores = context_model.score_texts(documents(spark, ["ab", ""], {0, 1}), F.col("held"), 2).collect()
-    assert {r.doc_id: round(r.bits_per_byte, 9) for r in scores} == {0: 8.0, 1: 8.0}
+    assert {r.doc_id: round(r.bits_per_byte, 5) for r in scores} == {0: 8.0, 1: 8.0}
     assert [r.base_score for r in scores] == [0, 0]
     assert context_model.score_texts(documents(spark, ["ab"], {}).where("false"), F.col("held")).collect() == []
 
