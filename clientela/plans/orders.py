@@ -25,7 +25,7 @@ from ..operators.cleaning import normalize_headers
 from ..operators.joins import attach_stats
 from ..operators.versions import latest_per_key
 from ..session import reliable_checkpoint
-from ..sources import parse_csv_files, read_csv_export, read_export, schemas, write_table
+from ..sources import parse_csv_files, read_csv_export, read_export, read_json_records, schemas, write_table
 
 CANCELED = "CANCELED"
 
@@ -471,6 +471,11 @@ def run_csv_order_export(spark: SparkSession, folder: str) -> DataFrame:
     return raw_orders_from_csv(read_export(spark, folder, "raw_orders_csv"))
 
 
+def raw_orders_from_json(spark: SparkSession, landing: str) -> DataFrame:
+    """The raw order table from an export landed as JSON files of records."""
+    return read_json_records(spark, landing, schemas.RAW_ORDERS)
+
+
 def write_csv_order_export(spark: SparkSession, folder: str, out_path: str) -> None:
     """Write the raw order table that the order jobs read, replacing the previous one."""
     write_table(run_csv_order_export(spark, folder).drop("source_file"), out_path)

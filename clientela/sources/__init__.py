@@ -10,10 +10,10 @@ from .tables import (
     write_table,
 )
 
-from .workbooks import read_workbooks, workbook_cells, workbook_parts
+from .workbooks import parse_workbooks, read_workbooks
 
 __all__ = [
-    "read_workbooks", "workbook_cells", "workbook_parts",
+    "parse_workbooks", "read_workbooks",
     "schemas", "csv_rows", "parse_csv_files", "read_csv_export", "read_export", "read_json_records",
     "read_parquet", "table_path", "write_table",
 ]

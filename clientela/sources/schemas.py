@@ -119,10 +119,17 @@ RAW_ORDERS_CSV = T.StructType([
     T.StructField("content", T.StringType()),
 ])
 
+CUSTOMER_SHEET_FILES = T.StructType([
+    T.StructField("source_file", T.StringType()),
+    T.StructField("received_at", T.TimestampNTZType()),
+    T.StructField("content", T.BinaryType()),
+])
+
 BY_NAME = {
     "raw_orders": RAW_ORDERS,
     "customer_records": CUSTOMER_RECORDS,
     "customer_sheet": CUSTOMER_SHEET,
+    "customer_sheet_files": CUSTOMER_SHEET_FILES,
     "order_docs": ORDER_DOCS,
     "customer_docs": CUSTOMER_DOCS,
     "raw_orders_csv": RAW_ORDERS_CSV,

@@ -7,7 +7,7 @@ import zipfile
 from xml.sax.saxutils import escape
 
 from clientela.plans import customers
-from clientela.sources import read_workbooks, schemas
+from clientela.sources import parse_workbooks, read_workbooks, schemas
 
 from .helpers import spark_rows
 
@@ -70,3 +70,26 @@ def test_sheet_round_trip(spark, data_root, scratch_dir):
     assert spark_rows(got, src.columns) == spark_rows(src, src.columns)
     sheet = customers.load_enrichment_sheet(got)
     assert sheet.columns[0] == "customer_id" and sheet.count() == len(rows)
+
+
+def test_untidy_and_broken_workbooks(spark, scratch_dir):
+    # Made-up workbooks: a column of their own, two of the same name, one of a wanted name twice, and files cut off.
+    rows = [("c1", "note", 7, True, "x"), (None, None, None, None, None), (" c1 ", "", "7", "TRUE", None)]
+    headers = {
+        "own": ["ID ", "Notes", "loyalty_points", "OPT_IN", "mine"], "unknown": ["id", "notes", "loyalty_points", "mine", "Mine "],
+        "twice": ["id", "notes", "Notes ", "opt_in", "x"],
+    }
+    files = []
+    for name, header in headers.items():
+        write_xlsx(f"{scratch_dir}/{name}.xlsx", header, rows)
+        with open(f"{scratch_dir}/{name}.xlsx", "rb") as f:
+            files.append((name, f.read()))
+    files += [("cut", files[0][1][:-30]), ("empty", b""), ("missing", None), ("zip", files[0][1][:200] + b"\0" * 9 + files[0][1][209:])]
+    table = spark.createDataFrame(files, "name string, content binary")
+    found = parse_workbooks(table, schemas.CUSTOMER_SHEET).collect()
+    good = {(r.name, r.id, r.notes, r.loyalty_points, r.opt_in) for r in found if r.problem is None}
+    assert good == {
+        ("own", "c1", "note", 7, True), ("own", " c1 ", None, None, None), ("unknown", "c1", "note", 7, None), ("unknown", " c1 ", None, None, None),
+    }
+    assert {r.name for r in found if r.problem} == {"twice", "cut", "empty", "missing", "zip"}
+    assert len(found) == 9
