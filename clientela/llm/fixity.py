@@ -7,9 +7,9 @@ compared from the roots down; only branches that differ are followed to the reco
 
 from __future__ import annotations
 
-import gzip
 import hashlib
 import re
+import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -20,6 +20,8 @@ from .common import staged
 END_OF_RECORD = "\r\n\r\n"
 #: Offsets are shifted right by so many bits to give the node at each level above the records.
 LEVELS = (16, 22, 62)
+#: First bytes of a member packed with gzip.
+GZIP = b"\x1f\x8b"
 RECORD_ID = re.compile(rb"(?i)\r\nWARC-Record-ID:[ \t]*([^\r\n]*)")
 LENGTH = re.compile(rb"(?i)\r\nContent-Length:[ \t]*(\d+)")
 #: A file name that Spark gives: number, an id of the write, and number within the task.
@@ -61,11 +63,27 @@ def split_records(data: bytes) -> Iterator[tuple[int, int, str | None]]:
         at = after
 
 
+def unpacked(data: bytes, step: int = 1 << 12) -> bytes:
+    """What can be read of a file that is packed with gzip, in one or more members, or not packed at all.
+
+    A damaged or cut-off member is read up to the last ``step`` packed bytes before the damage, and nothing behind it.
+    """
+    parts, at = [], 0
+    while data.startswith(GZIP, at):
+        member = zlib.decompressobj(31)
+        while at < len(data) and not member.eof:
+            try:
+                parts.append(member.decompress(data[at : at + step]))
+            except zlib.error:
+                return b"".join(parts)
+            at = min(at + step, len(data)) - len(member.unused_data)
+    return b"".join(parts) if parts else data
+
+
 def _hash_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for path, data in zip(batch.column("path"), batch.column("content")):
-            data = data.as_py()
-            data = gzip.decompress(data) if data.startswith(b"\x1f\x8b") else data
+            data = unpacked(data.as_py())
             rows = [(o, n, r, hashlib.sha256(data[o : o + n]).hexdigest()) for o, n, r in split_records(data)]
             columns = list(zip(*rows)) or [()] * 4
             kinds = (pa.int64(), pa.int64(), pa.string(), pa.string())
@@ -124,6 +142,9 @@ def audit_replicas(spark: SparkSession, original: str, replica: str) -> DataFram
     ``status`` is ``differs``, ``missing`` (only in the original) or ``extra``.  Equal archives give no rows.
     Files are matched by their path inside the folder, and those that Spark wrote by their number.  Where
     several writes in one folder repeat a number, the whole names are used.
+
+    Damage inside packed files doesn't stop the audit: records that can't be unpacked are ``missing``.
+    Repeated records each count by their place; files without any record have no tree.
     """
     sides = [archive_files(spark, path) for path in (original, replica)]
     repeated = any(not side.groupBy("part").count().where("count > 1").isEmpty() for side in sides)

@@ -181,3 +181,21 @@ def test_records_cover_a_file_with_a_damaged_header():
     data = record % 1 + (record % 2).replace(b"Length: 3", b"Length: x") + record % 3
     found = list(fixity.split_records(data))
     assert [r for _, _, r in found] == ["<1>", "<2>", "<3>"] and sum(n for _, n, _ in found) == len(data)
+
+
+def test_damaged_files_do_not_stop_the_audit(spark, scratch_dir):
+    draw = random.Random(6)
+    pages = spark.createDataFrame([(i, "u", "".join(draw.choice("abcdefgh <>") for _ in range(2000))) for i in range(200)], "page_id bigint, url string, html string")
+    fixity.write_archive(pages.coalesce(1), f"{scratch_dir}/a", records_per_file=50)
+    # Deliberately corrupted copies of packed files: a flipped bit, a cut-off end and a damaged first byte.
+    damages = [lambda d: d[:20_000] + bytes([d[20_000] ^ 4]) + d[20_001:], lambda d: d[: len(d) // 2], lambda d: b"\0" + d[1:], lambda d: d]
+    os.makedirs(f"{scratch_dir}/b")
+    names = sorted(n for n in os.listdir(f"{scratch_dir}/a") if n.startswith("part-"))
+    for name, damage in zip(names, damages, strict=True):
+        with open(f"{scratch_dir}/a/{name}", "rb") as whole, open(f"{scratch_dir}/b/{name}", "wb") as copy:
+            copy.write(damage(whole.read()))
+    found = fixity.audit_replicas(spark, f"{scratch_dir}/a", f"{scratch_dir}/b").collect()
+    lost = [len([r for r in found if r.file == f]) for f in sorted({r.file for r in found})]
+    assert len(lost) == 3 and 0 < lost[0] < 50 and 20 < lost[1] < 30 and lost[2] >= 50
+    assert {r.status for r in found} == {"missing", "differs"}
+    assert fixity.unpacked(b"") == b"" and fixity.unpacked(b"plain") == b"plain"
