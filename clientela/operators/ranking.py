@@ -79,14 +79,14 @@ def rank_average(
     Rank 1 is the highest value when ``descending``.  NULL values get a NULL rank
     and take no position.
     """
-    key = F.col(value).desc() if descending else F.col(value).asc()
-    present = df.where(F.col(value).isNotNull())
+    key = F.col(value).desc_nulls_last() if descending else F.col(value).asc_nulls_last()
     tb = _cols(tiebreak) if tiebreak else [row_hash(df)]
-    positioned = global_positions(present, [key, *tb], out="_pos")
-    per_value = positioned.groupBy(value).agg(((F.min("_pos") + F.max("_pos")) / 2.0).alias(out))
-    ranked = present.join(per_value, value, "left").select(*df.columns, out)
-    missing = df.where(F.col(value).isNull()).withColumn(out, F.lit(None).cast("double"))
-    return ranked.unionByName(missing)
+    # The positions stand beside stored rows, so values are worked out once and equal themselves in the join.
+    positioned = global_positions(df, [key, *tb], out="_pos")
+    per_value = positioned.where(F.col(value).isNotNull()).groupBy(value).agg(
+        ((F.min("_pos") + F.max("_pos")) / 2.0).alias(out)
+    )
+    return positioned.join(per_value, value, "left").select(*df.columns, out)
 
 
 def quantile_bin_positions(position: Column | str, n: Column | str, q: int = 5) -> Column:

@@ -61,6 +61,11 @@ def chosen_documents(parsed: DataFrame) -> DataFrame:
     )
 
 
+def whole(c: Column) -> Column:
+    """A whole number written as 2 or 2.0; one with a fraction, such as half a portion, has none and gives NULL."""
+    return F.when(c == F.floor(c), c.cast("bigint"))
+
+
 def _items_size(c: Column) -> Column:
     return F.when(c.isNull(), F.lit(0)).otherwise(F.size(c)).cast("int")
 
@@ -97,11 +102,11 @@ def document_items(chosen: DataFrame) -> DataFrame:
     it = F.col("item")
     return _exploded_items(chosen).select(
         "order_id",
-        it["index"].alias("item_index"),
+        whole(it["index"]).alias("item_index"),
         it["id"].alias("item_id"),
         it["externalCode"].alias("external_code"),
         it["name"].alias("name"),
-        it["quantity"].alias("quantity"),
+        whole(it["quantity"]).alias("quantity"),
         it["unitPrice"].alias("unit_price"),
         it["optionsPrice"].alias("options_price"),
         it["totalPrice"].alias("total_price"),
@@ -111,12 +116,12 @@ def document_items(chosen: DataFrame) -> DataFrame:
 
 def document_item_options(chosen: DataFrame) -> DataFrame:
     """One row per chosen option of every item."""
-    items = _exploded_items(chosen).select("order_id", F.col("item.index").alias("item_index"), F.explode("item.options").alias("o"))
+    items = _exploded_items(chosen).select("order_id", whole(F.col("item.index")).alias("item_index"), F.explode("item.options").alias("o"))
     o = F.col("o")
     return items.select(
         "order_id", "item_index",
-        o["index"].alias("option_index"), o["id"].alias("option_id"), o["externalCode"].alias("external_code"),
-        o["name"].alias("name"), o["quantity"].alias("quantity"), o["unitPrice"].alias("unit_price"),
+        whole(o["index"]).alias("option_index"), o["id"].alias("option_id"), o["externalCode"].alias("external_code"),
+        o["name"].alias("name"), whole(o["quantity"]).alias("quantity"), o["unitPrice"].alias("unit_price"),
         o["totalPrice"].alias("total_price"),
     )
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import types as T
 
-S, D, L, B = T.StringType(), T.DoubleType(), T.LongType(), T.BooleanType()
+S, D, B = T.StringType(), T.DoubleType(), T.BooleanType()
 CORRUPT = "_corrupt_record"
 
 
@@ -18,12 +18,12 @@ def _f(name, dtype):
 
 
 OPTION = T.StructType([
-    _f("id", S), _f("externalCode", S), _f("index", L), _f("name", S), _f("quantity", L),
+    _f("id", S), _f("externalCode", S), _f("index", D), _f("name", S), _f("quantity", D),
     _f("price", D), _f("unitPrice", D), _f("totalPrice", D),
 ])
 
 ITEM = T.StructType([
-    _f("id", S), _f("externalCode", S), _f("index", L), _f("name", S), _f("quantity", L),
+    _f("id", S), _f("externalCode", S), _f("index", D), _f("name", S), _f("quantity", D),
     _f("price", D), _f("unitPrice", D), _f("optionsPrice", D), _f("totalPrice", D),
     _f("options", T.ArrayType(OPTION)),
 ])
@@ -44,7 +44,7 @@ ORDER_DOCUMENT = T.StructType([
     ])),
     _f("items", T.ArrayType(ITEM)),
     _f("customer", T.StructType([
-        _f("id", S), _f("name", S), _f("email", S), _f("documentNumber", S), _f("ordersCountOnMerchant", L),
+        _f("id", S), _f("name", S), _f("email", S), _f("documentNumber", S), _f("ordersCountOnMerchant", D),
         _f("phone", T.StructType([_f("number", S)])),
     ])),
     _f("delivery", T.StructType([

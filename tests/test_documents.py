@@ -95,3 +95,15 @@ def test_only_a_single_object_is_well_formed(spark):
     }
     parsed = docs.parse_documents(landed(spark, [(0, b) for b in bodies])).select("body", "well_formed").collect()
     assert {r.body: r.well_formed for r in parsed} == bodies
+
+
+def test_whole_numbers_may_be_written_with_a_point(spark):
+    item = {"id": "i1", "index": 1.0, "name": "Pizza", "quantity": 2.0, "options": [{"id": "o1", "index": 0, "quantity": 3.0}]}
+    half = {"id": "i2", "index": 2, "name": "Half", "quantity": 0.5}
+    parsed = docs.parse_documents(landed(spark, [(0, body("A", "2024-05-01T11:00:00.000Z", items=[item, half]))]))
+    assert docs.quarantine(parsed).count() == 0
+    chosen = docs.chosen_documents(parsed)
+    items = {r.item_id: r for r in docs.document_items(chosen).collect()}
+    assert (items["i1"].item_index, items["i1"].quantity, items["i2"].quantity) == (1, 2, None)
+    assert dict(docs.document_items(chosen).dtypes)["quantity"] == "bigint"
+    assert [(r.item_index, r.option_index, r.quantity) for r in docs.document_item_options(chosen).collect()] == [(1, 0, 3)]
