@@ -1,28 +1,28 @@
 """Reading CSV exports file by file, each by its own separator and header.
 
 Exports of one table can differ in separator, header spelling and column order, so
-every file is read by its own header.  Files in a folder are streamed, so they can be of any
-size; one file is read by one task, as a quoted field may hold line breaks.  Texts that are already in a
-table are parsed one by one in memory.
+every file is read by its own header.  Files in a folder are read in byte ranges, so several
+tasks share a large one.  Texts that are already in a table are parsed one by one in memory.
 """
 
 from __future__ import annotations
 
 import csv
 import io
-import re
 from collections.abc import Iterator
-from itertools import islice
+from functools import partial
+from itertools import groupby, islice
+from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types as T
+from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
+
+from .records import cut_records
 
 #: Records passed on at a time.
 BATCH_ROWS = 10_000
 #: Fields can hold long notes.
 FIELD_CHARACTERS = 1 << 30
-#: Bytes read from a file to find its header; more if the first line is longer.
-HEAD_BYTES = 1 << 16
 
 
 def separator(text: str) -> str:
@@ -74,52 +74,26 @@ def parse_csv_files(files: DataFrame, schema: T.StructType, content: str = "cont
     return rows.select(*[f.name for f in kept], *typed)
 
 
-def file_heads(spark: SparkSession, path: str) -> Iterator[tuple[str, str]]:
-    """(path, beginning of the text with at least the first line) of every file that Spark reads from ``path``."""
-    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
-    codecs = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(conf)
-    for uri in spark.read.text(path).inputFiles():
-        file = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(uri))
-        stream, codec = file.getFileSystem(conf).open(file), codecs.getCodec(file)
-        stream = codec.createInputStream(stream) if codec else stream
-        head = block = stream.readNBytes(HEAD_BYTES)
-        while len(block) == HEAD_BYTES and b"\n" not in head:
-            block = stream.readNBytes(HEAD_BYTES)
-            head += block
-        stream.close()
-        yield file.toString(), head.decode("utf-8", "replace").removeprefix("\ufeff")
+def _fields(batches: Iterator[pa.RecordBatch], columns: list[str]) -> Iterator[pa.RecordBatch]:
+    """The fields of records that stand beside the first line of their file."""
+    names = [f"csv_{c}" for c in columns]
+    for batch in batches:
+        heads, records = batch.column("head").to_pylist(), batch.column("record").to_pylist()
+        rows: list[tuple] = []
+        for head, group in groupby(zip(heads, records), key=itemgetter(0)):
+            # The header is repeated, so that the records read like a file of their own.
+            rows += csv_rows("\n".join([head, *(record for _, record in group)]), columns)
+        if rows:
+            yield pa.RecordBatch.from_arrays([pa.array(values, pa.string()) for values in zip(*rows)], names)
 
 
 def read_csv_export(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a folder of CSV files under ``schema``, whatever their separators, header spellings and column orders.
 
-    Files with the same separator and header are read together.  Values are as
-    ``parse_csv_files`` gives them, but for a carriage return at the end of a field, which counts as part of a line end.
+    Values are as ``parse_csv_files`` gives them.  Fields that hold quotes must be quoted, as exports write
+    them, and header names have no line breaks.  Packed files and those without line feeds are read by one task each.
     """
-    groups: dict[tuple, list[str]] = {}
-    for file, head in file_heads(spark, path):
-        lines = head.lstrip("\r\n")
-        csv.field_size_limit(FIELD_CHARACTERS)
-        header = next(csv.reader(io.StringIO(lines, newline=""), delimiter=separator(lines)), [])
-        # Line ends may be mixed in a file; Spark finds those of files without line feeds or with empty lines first.
-        end = "\n" if "\n" in lines and lines == head else None
-        if header:
-            groups.setdefault((separator(lines), end, tuple(header)), []).append(re.sub(r"([][{}*?\\])", r"\\\1", file))
-    out = spark.createDataFrame([], schema)
-    for (sep, end, header), files in groups.items():
-        texts = T.StructType([T.StructField(f"csv_{i}", T.StringType()) for i in range(len(header))])
-        reader = spark.read.schema(texts).options(header=True, sep=sep, escape='"', multiLine=True, lineSep=end)
-        rows = reader.csv(files)
-        empty = F.lit(True)
-        for name in texts.names[1:]:
-            empty &= F.col(name).isNull()
-        rows = rows.where(~(F.col("csv_0").eqNullSafe("\r") & empty))
-        places = header_places(list(header))
-
-        def value(field: T.StructField) -> Column:
-            place = places.get(field.name.strip().lower())
-            text = F.lit(None).cast("string") if place is None else F.nullif(F.regexp_replace(f"csv_{place}", r"\r\z", ""), F.lit(""))
-            return text.try_cast(field.dataType).alias(field.name)
-
-        out = out.unionByName(rows.select(*map(value, schema.fields)))
-    return out
+    columns = [f.name for f in schema.fields]
+    records = cut_records(spark, path, "\n", lambda text: F.regexp_count(text, F.lit('"')), header=True)
+    rows = records.mapInArrow(partial(_fields, columns=columns), ", ".join(f"`csv_{c}` string" for c in columns))
+    return rows.select(*[F.col(f"csv_{f.name}").try_cast(f.dataType).alias(f.name) for f in schema.fields])

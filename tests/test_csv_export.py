@@ -71,9 +71,34 @@ def test_files_are_streamed_and_read_like_texts(spark, scratch_dir):
     want = Counter(row for text in [*texts, texts[0]] for row in csv_rows(text, names))
     assert Counter(map(tuple, table.collect())) == want
     assert table.count() == want.total()
-    # No file is held as one value.
+    # No file is held as one value: the lines are streamed.
     plan = table._jdf.queryExecution().executedPlan().toString()
-    assert "FileScan csv" in plan and "MapInArrow" not in plan
+    assert "FileScan text" in plan and "binaryFile" not in plan and "wholetext" not in plan
+    # Several tasks share one file, wherever the cuts fall.
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    for size in ("499", "1000"):
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+        try:
+            shared = read_csv_export(spark, f"{scratch_dir}/1 \\[x\\].csv", schemas.RAW_ORDERS).select(*names)
+            assert shared.rdd.getNumPartitions() > 5
+            assert Counter(map(tuple, shared.collect())) == Counter(csv_rows(texts[1], names))
+        finally:
+            spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+def test_line_ends_without_line_feeds_and_empty_lines_first(spark, scratch_dir):
+    # Made-up exports; quoted notes of the third are longer than what one task reads.
+    texts = ["id,city\r1,a\r2,b\r", "\n\r\nid;city\r\n3;c\r\n", "id,city\n4,\"" + "x\ny," * 400 + "\"\n5,e\n"]
+    for i, text in enumerate(texts):
+        with open(f"{scratch_dir}/{i}.csv", "w", newline="", encoding="utf-8") as f:
+            f.write(text)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "300")
+    try:
+        got = {r.id: r.city for r in read_csv_export(spark, scratch_dir, schemas.RAW_ORDERS).collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert got == {"1": "a", "2": "b", "3": "c", "4": "x\ny," * 400, "5": "e"}
 
 
 def test_landed_csv_files_give_every_record(spark, data_root):
