@@ -12,6 +12,7 @@ import math
 from pyspark.sql import DataFrame, functions as F, types as T
 
 from .joins import attach_stats
+from .selection import exact_percentiles
 
 
 def table_profile(df: DataFrame) -> DataFrame:
@@ -33,14 +34,15 @@ def table_profile(df: DataFrame) -> DataFrame:
 def describe_numeric(df: DataFrame, cols: list[str] | None = None, exact: bool = True) -> DataFrame:
     """count, mean, sample std, min, interpolated quartiles and max of each numeric column.
 
-    ``exact`` uses exact percentiles (memory grows with the number of distinct
-    values); otherwise ``percentile_approx`` with a bounded sketch.
+    ``exact`` finds exact percentiles in a few passes over the table; otherwise one
+    pass gives those of a bounded sketch.
     """
     cols = cols or [f.name for f in df.schema.fields if isinstance(f.dataType, T.NumericType)]
+    quartiles = exact_percentiles(df, {c: [0.25, 0.5, 0.75] for c in cols}) if exact else {}
     aggs = []
     for i, c in enumerate(cols):
         v = F.col(f"`{c}`").cast("double")
-        q = F.percentile(v, [0.25, 0.5, 0.75]) if exact else F.percentile_approx(v, [0.25, 0.5, 0.75], 10000)
+        q = F.array(*map(F.lit, quartiles[c])) if exact else F.percentile_approx(v, [0.25, 0.5, 0.75], 10000)
         aggs += [
             F.count(v).alias(f"c{i}"), F.avg(v).alias(f"m{i}"), F.stddev_samp(v).alias(f"s{i}"),
             F.min(v).alias(f"lo{i}"), q.alias(f"q{i}"), F.max(v).alias(f"hi{i}"),
