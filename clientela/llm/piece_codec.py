@@ -1,6 +1,6 @@
 """Encoding and decoding with SentencePiece vocabularies, sharing work between words with a common prefix.
 
-Texts are cut before every blank, where no piece can reach across.  The
+Texts are cut before every blank, and after words if the vocabulary allows it, where no piece can reach across.  The
 distinct words of a block, marked by U+2581 for the blank, are visited in sorted
 order, which is a depth-first walk of their trie.  For every prefix the walk keeps
 the state of the best path to it (Viterbi), so a word costs only the characters
@@ -32,6 +32,10 @@ from .common import ddl, read_documents, text_blocks, texts_of, tokenizer_file
 MARK = "▁"
 #: A mark and what follows it, up to the next word; no piece holds a line feed, so lines are cut as well.
 UNIT = re.compile(f"{MARK}*[^{MARK}\n]+|{MARK}+|\n")
+#: The same for vocabularies in which no piece goes on after a Latin letter with anything but such letters: words end there as well.
+LETTER, OTHER = "[A-Za-zÀ-ɏ]", f"[^A-Za-zÀ-ɏ{MARK}\n]"
+LETTERS_END = re.compile(LETTER + OTHER)
+SHORT_UNIT = re.compile(f"{MARK}*(?:{LETTER}+|{OTHER}+{LETTER}*)|{MARK}+|\n")
 #: Words, and pairs of pieces, that a Python worker remembers.
 REMEMBERED = 150_000
 INFINITE = float("inf")
@@ -121,12 +125,16 @@ class WordEncoder:
 
     def __post_init__(self) -> None:
         self.lengths: dict[str, list[int]] = {}
-        # Few pieces share their last three characters; pieces of two are looked up by themselves.
-        for tail, size in {(p[-3:], len(p)) for p in self.pieces.ids if len(p) > 2}:
+        # Few pieces share their last three characters.  Where only a piece of two can end, its own text is the key.
+        for tail, size in {(p[-3:], len(p)) for p in self.pieces.ids if len(p) > 1}:
             self.lengths.setdefault(tail, []).append(size)
-        for sizes in self.lengths.values():
+        for tail, sizes in self.lengths.items():
+            if len(tail) > 2 and tail[1:] in self.pieces.ids:
+                sizes.append(2)
             sizes.sort(reverse=True)
         self.same = {p: p for p in self.pieces.ids}
+        self.packed = {p: array("i", [i]).tobytes() for p, i in self.pieces.ids.items()}
+        self.unit = UNIT if any(map(LETTERS_END.search, self.pieces.ids)) else SHORT_UNIT
         self.worst = min(self.pieces.scores.values(), default=0.0) - 10
 
     def _halves(self, piece: str) -> tuple[str, str] | None:
@@ -164,6 +172,10 @@ class WordEncoder:
         self.pairs[left, right] = found
         return found
 
+    def _packed_piece(self, piece: str) -> bytes:
+        """The ids of a piece as bytes; those of characters that are no pieces aren't kept."""
+        return self.packed.get(piece) or array("i", self._ids(piece)).tobytes()
+
     def _ids(self, piece: str) -> list[int]:
         """The id of a piece; a character that is none becomes its bytes, or the unknown id."""
         if piece in self.pieces.ids:
@@ -171,7 +183,7 @@ class WordEncoder:
         return [self.pieces.byte_ids[b] for b in piece.encode()] if self.pieces.byte_ids else [self.pieces.unknown]
 
     def _packed(self, path: Iterable[str]) -> bytes:
-        return array("i", [i for p in path for i in self._ids(p)]).tobytes()
+        return b"".join(map(self._packed_piece, path))
 
     def learn(self, words: list[str]) -> None:
         """Find the ids of sorted, distinct ``words``."""
@@ -189,9 +201,7 @@ class WordEncoder:
             del last[shared + 1 :], total[shared + 1 :]
             for end in range(shared + 1, len(word) + 1):
                 char = chosen = word[end - 1]
-                sizes = lengths.get(word[end - 3 : end], ()) if end > 2 else ()
-                if end > 1 and word[end - 2 : end] in ids:
-                    sizes = (*sizes, 2)
+                sizes = (end > 2 and lengths.get(word[end - 3 : end])) or lengths.get(word[end - 2 : end] if end > 1 else "", ())
                 if merges:
                     for size in sizes:
                         if size <= end and (piece := ids.get(word[end - size : end])):
@@ -215,7 +225,7 @@ class WordEncoder:
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of every text."""
-        units = [UNIT.findall(MARK + t.replace(" ", MARK)) if t else [] for t in texts]
+        units = [self.unit.findall(MARK + t.replace(" ", MARK)) if t else [] for t in texts]
         words = set(chain.from_iterable(units))
         if len(self.known) + len(words) > REMEMBERED:  # common words are in nearly every block and stay
             self.known = {w: self.known[w] for w in words if w in self.known}
