@@ -44,9 +44,15 @@ def bounded_broadcast(df: DataFrame, limit: int = BROADCAST_ROWS) -> DataFrame:
     return F.broadcast(df) if df.limit(limit + 1).count() <= limit else df
 
 
-def with_row_key(docs: DataFrame) -> DataFrame:
-    """Add ``_key`` (two 64-bit hashes of doc_id and text), equal only for rows equal in both; never NULL."""
-    return docs.withColumn("_key", row_key())
+def with_row_key(docs: DataFrame) -> tuple[DataFrame, str]:
+    """Add two 64-bit hashes of doc_id and text, equal only for rows equal in both, and never NULL.
+
+    Also returns the column's name, which is none of the table's own.
+    """
+    name = "_key"
+    while name in map(str.lower, docs.columns):
+        name += "_"
+    return docs.withColumn(name, row_key()), name
 
 
 def row_key() -> Column:
@@ -57,7 +63,8 @@ def row_key() -> Column:
 
 def drop_rows(docs: DataFrame, keys: DataFrame) -> DataFrame:
     """``docs`` without the rows whose key is in the staged table ``keys`` (column ``_key``); columns unchanged."""
-    return with_row_key(docs).join(bounded_broadcast(keys), "_key", "left_anti").select(*[f"`{c}`" for c in docs.columns])
+    keyed, name = with_row_key(docs)
+    return keyed.join(bounded_broadcast(keys.withColumnRenamed("_key", name)), name, "left_anti").select(*[f"`{c}`" for c in docs.columns])
 
 
 def text_blocks(batches: Iterator[pa.RecordBatch], column: str = "text", limit: int = 2 << 20) -> Iterator[pa.RecordBatch]:

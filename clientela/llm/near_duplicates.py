@@ -132,7 +132,8 @@ def keep_one_per_group(docs: DataFrame, width: int = 3, distance: int = 2) -> Da
     losers = staged(grouped.join(winners.select("_key"), "_key", "left_anti").select("_key").distinct(), "losers")
     kept = drop_rows(docs, losers)
     if winners.where("n > 1").limit(1).count():
-        kept = with_row_key(kept).dropDuplicates(["_key"]).select(*[f"`{c}`" for c in docs.columns])
+        keyed, name = with_row_key(kept)
+        kept = keyed.dropDuplicates([name]).select(*[f"`{c}`" for c in docs.columns])
     return kept
 
 

@@ -40,6 +40,14 @@ FILTERS = {
 }
 
 
+@pytest.mark.parametrize("name", FILTERS)
+def test_filters_keep_columns_with_names_of_their_own(spark, name):
+    docs = odd_documents(spark).selectExpr("*", "'own' as _key", "'other' as _KEY_")
+    kept = FILTERS[name](docs)
+    assert kept.columns == docs.columns
+    assert {r._key for r in kept.collect()} <= {"own"} and dict(kept.dtypes)["_KEY_"] == "string"
+
+
 @pytest.mark.parametrize("name", FILTERS)
 def test_filters_take_odd_and_empty_tables(spark, name):
     docs = odd_documents(spark)
