@@ -207,7 +207,11 @@ def merge_customer_batch(state: DataFrame | None, batch: DataFrame) -> DataFrame
     same batch twice changes nothing (rows equal in id and ``updatedAt`` are
     copies).
     """
-    fresh = clean_customer_records(batch)
+    return merge_current_records(state, clean_customer_records(batch))
+
+
+def merge_current_records(state: DataFrame | None, fresh: DataFrame) -> DataFrame:
+    """Merge clean customer records, one per customer, into a table of such records."""
     if state is None:
         return fresh
     both = state.unionByName(fresh).withColumn("_updated", parse_iso_instant("updatedat"))
@@ -218,12 +222,16 @@ def merge_customer_batch(state: DataFrame | None, batch: DataFrame) -> DataFrame
 def merge_into_table(batch: DataFrame, root: str) -> DataFrame:
     """Merge a batch of raw customer records into the customer table stored under ``root``; returns the new table.
 
-    The new version is complete before readers see it, so a stopped merge can be run again.
+    Only the parts of the table that hold customers of the batch are written again.  They are
+    complete before readers see them, so a stopped merge can be run again.
     """
     spark = batch.sparkSession
-    merged = merge_customer_batch(tables.read_table(spark, root, CUSTOMER_TABLE), batch)
-    tables.commit(spark, root, tables.next_version(spark, root), {CUSTOMER_TABLE: merged})
-    return tables.read_table(spark, root, CUSTOMER_TABLE)
+    fresh = clean_customer_records(batch)
+    update = tables.Update(spark, root)
+    update.merge(CUSTOMER_TABLE, fresh, "customer_id", merge_current_records)
+    update.commit()
+    stored = tables.read_table(spark, root, CUSTOMER_TABLE)
+    return fresh if stored is None else stored
 
 
 def revenue_by_activity(current: DataFrame, flags: DataFrame) -> DataFrame:

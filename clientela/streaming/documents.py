@@ -38,30 +38,27 @@ def _reduced(parsed: DataFrame) -> DataFrame:
     return docs.latest_per_key(good, "order_id", _ORDER, [*_ORDER, *_PAYLOAD], count_as="deliveries")
 
 
+def _merged(stored: DataFrame | None, reduced: DataFrame) -> DataFrame:
+    new = reduced if stored is None else merge_latest(stored, reduced, "order_id", _ORDER, _PAYLOAD, count_col="deliveries")
+    return new.select("order_id", *_ORDER, *_PAYLOAD, "deliveries")
+
+
 def start_order_documents(spark: SparkSession, landing: str, output_root: str, quarantine_path: str, checkpoint: str,
                           max_files_per_trigger: int | None = None, available_now: bool = True):
     """Run the document ingest stream; returns the query."""
     stream = document_stream(spark, landing, max_files_per_trigger).withColumn("input_file", F.col("_metadata.file_path"))
 
     def apply(batch: DataFrame, epoch_id: int) -> None:
-        s = batch.sparkSession
-        batch = tables.not_yet_held(s, output_root, batch)
+        update = tables.Update(batch.sparkSession, output_root)
+        batch = update.not_yet_held(batch)
         if batch.isEmpty():
             return
-        version = tables.next_version(s, output_root)
         parsed = docs.parse_documents(batch).persist()
         try:
-            docs.quarantine(parsed).write.mode("overwrite").parquet(f"{quarantine_path.rstrip('/')}/epoch={version:012d}")
-            reduced = _reduced(parsed)
-            old = tables.read_table(s, output_root, DOCS_TABLE)
-            if old is None:
-                new = reduced
-            else:
-                new = merge_latest(old, reduced, "order_id", _ORDER, _PAYLOAD, count_col="deliveries")
-            tables.commit(s, output_root, version, {
-                DOCS_TABLE: new.select("order_id", *_ORDER, *_PAYLOAD, "deliveries"),
-                tables.INPUT_FILES: tables.with_input_files(s, output_root, parsed),
-            })
+            docs.quarantine(parsed).write.mode("overwrite").parquet(f"{quarantine_path.rstrip('/')}/epoch={update.version:012d}")
+            update.merge(DOCS_TABLE, _reduced(parsed), "order_id", _merged)
+            update.hold_files(parsed)
+            update.commit()
         finally:
             parsed.unpersist()
 

@@ -6,6 +6,11 @@
   from it, the per-customer metrics and the monthly revenue, all updated
   together per micro-batch (see :mod:`clientela.streaming.tables`).
 
+A batch rewrites only the buckets of orders that it touches.  The reports are kept as
+partial sums for each bucket, which are worked out again for the same buckets and added up
+when a report is read.  So a replaced version or a changed customer is never counted, sums
+don't drift, and neither updates nor reports read all orders.
+
 Late rows and later versions are merged whenever they arrive; no row is
 dropped for lateness, so results after all rows have landed equal the batch
 jobs over the whole feed.  Progress is kept in the streaming checkpoint; the
@@ -16,6 +21,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from ..functions import month_start
 from ..operators.versions import merge_latest
 from ..plans import orders as order_jobs
 from ..sources import schemas
@@ -64,50 +70,55 @@ def reduce_batch(versions: DataFrame) -> DataFrame:
     return cur
 
 
-def merge_current(state: DataFrame | None, batch_versions: DataFrame) -> DataFrame:
-    """Merge a batch of raw versions into the current-orders state."""
-    reduced = reduce_batch(batch_versions)
+def merge_reduced(state: DataFrame | None, reduced: DataFrame) -> DataFrame:
+    """Merge a batch with one row per order into the current orders."""
     if state is None:
         return reduced.select(*order_jobs.CURRENT_COLUMNS)
     merged = merge_latest(state, reduced, "order_id", _STATE_ORDER, _STATE_PAYLOAD, count_col="version_count")
     return merged.select(*order_jobs.CURRENT_COLUMNS)
 
 
-def refresh_metrics(old_metrics: DataFrame | None, old_current: DataFrame | None, new_current: DataFrame,
-                    batch_ids: DataFrame) -> DataFrame:
-    """Recompute the metrics of customers touched by the batch; keep the others as they were."""
-    touched_new = new_current.join(batch_ids, "order_id", "left_semi").select("customer_id")
-    touched = touched_new
-    if old_current is not None:
-        touched = touched.unionByName(old_current.join(batch_ids, "order_id", "left_semi").select("customer_id"))
-    touched = touched.where(F.col("customer_id").isNotNull()).distinct()
-    fresh = order_jobs.customer_order_metrics(new_current.join(touched, "customer_id", "left_semi"))
-    if old_metrics is None:
-        return fresh
-    return old_metrics.join(touched, "customer_id", "left_anti").unionByName(fresh)
+def merge_current(state: DataFrame | None, batch_versions: DataFrame) -> DataFrame:
+    """Merge a batch of raw versions into the current-orders state."""
+    return merge_reduced(state, reduce_batch(batch_versions))
+
 
+def customer_parts(stored: DataFrame) -> DataFrame:
+    """Order count, amounts and latest order date of each bucket and customer."""
+    return order_jobs.real_orders(stored).groupBy(tables.BUCKET, "customer_id").agg(
+        F.count("order_id").alias("orders"), F.sum("order_amount").alias("spent"),
+        F.count("order_amount").alias("amounts"), F.max("order_date").alias("latest"),
+    )
 
-def current_orders_writer(output_root: str, with_reports: bool = True):
+
+def monthly_parts(stored: DataFrame) -> DataFrame:
+    """Order count and revenue of each bucket and month."""
+    dated = order_jobs.real_orders(stored).where(F.col("order_date").isNotNull())
+    return dated.groupBy(tables.BUCKET, month_start("order_date").alias("month")).agg(
+        F.count(F.lit(1)).alias("orders"), F.sum("order_amount").alias("revenue")
+    )
+
+
+def current_orders_writer(output_root: str, with_reports: bool = True, buckets: int = tables.BUCKETS):
     """The micro-batch function that merges a batch of order versions into the tables under ``output_root``.
 
     Takes ``(batch, epoch_id)``; the rows name their ``input_file``.  Files that the tables
     already hold are skipped, so a replayed batch or a new stream changes nothing.
+    ``buckets`` counts for new tables only.
     """
 
     def apply(batch: DataFrame, epoch_id: int) -> None:
-        s = batch.sparkSession
-        batch = tables.not_yet_held(s, output_root, batch)
+        update = tables.Update(batch.sparkSession, output_root, buckets)
+        batch = update.not_yet_held(batch)
         if batch.isEmpty():
             return
-        old_current = tables.read_table(s, output_root, CURRENT_TABLE)
-        new_current = merge_current(old_current, batch)
-        out = {CURRENT_TABLE: new_current, tables.INPUT_FILES: tables.with_input_files(s, output_root, batch)}
+        touched = update.merge(CURRENT_TABLE, reduce_batch(batch), "order_id", merge_reduced)
         if with_reports:
-            ids = batch.select("order_id").distinct()
-            old_metrics = tables.read_table(s, output_root, METRICS_TABLE)
-            out[METRICS_TABLE] = refresh_metrics(old_metrics, old_current, new_current, ids)
-            out[MONTHLY_TABLE] = order_jobs.monthly_revenue(new_current)
-        tables.commit(s, output_root, tables.next_version(s, output_root), out)
+            stored = update.read(CURRENT_TABLE, touched)
+            update.replace(METRICS_TABLE, customer_parts(stored), touched)
+            update.replace(MONTHLY_TABLE, monthly_parts(stored), touched)
+        update.hold_files(batch)
+        update.commit()
 
     return apply
 
@@ -138,8 +149,18 @@ def read_current_orders(spark: SparkSession, output_root: str) -> DataFrame | No
 
 
 def read_customer_metrics(spark: SparkSession, output_root: str) -> DataFrame | None:
-    return tables.read_table(spark, output_root, METRICS_TABLE)
+    """The metrics of every customer, as the batch job gives them."""
+    parts = tables.read_table(spark, output_root, METRICS_TABLE)
+    return parts and parts.groupBy("customer_id").agg(
+        F.sum("orders").alias("total_orders"), F.coalesce(F.sum("spent"), F.lit(0.0)).alias("total_spent"),
+        F.try_divide(F.sum("spent"), F.sum("amounts")).alias("avg_order_value"), F.max("latest").alias("last_order_date"),
+    )
 
 
 def read_monthly_revenue(spark: SparkSession, output_root: str) -> DataFrame | None:
-    return tables.read_table(spark, output_root, MONTHLY_TABLE)
+    """The gap-free monthly revenue, as the batch job gives it."""
+    parts = tables.read_table(spark, output_root, MONTHLY_TABLE)
+    return parts and order_jobs.fill_month_gaps(
+        parts.groupBy("month").agg(F.sum("orders").alias("orders"), F.coalesce(F.sum("revenue"), F.lit(0.0)).alias("revenue")),
+        "month", {"orders": 0, "revenue": 0.0},
+    )

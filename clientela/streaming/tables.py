@@ -1,76 +1,114 @@
-"""Versioned tables updated by streaming micro-batches.
+"""Keyed tables updated by micro-batches, each of which rewrites only the parts it touches.
 
-Without a transactional table format, each micro-batch writes a complete new
-version of every table it maintains into ``<root>/<table>/v=<version>`` and
-then records the version in a commit log (``<root>/_commits``).  Readers only
-see committed versions, so several tables change atomically; a version that
-failed before its commit is rewritten in place.
+The rows of a table are spread over a fixed number of buckets by a hash of their key.
+An update merges a batch into the buckets that hold its keys and writes these to
+``<root>/<table>/stored_version=<version>/stored_bucket=<bucket>``; the other buckets stay where
+they are.  A commit log (``<root>/_commits``) then records in one step where every bucket
+of every table is, so readers see all changes of an update or none.  An update that failed before its commit is
+written again in place.
 
 Streams also store which input files their tables already hold.  Rows of those
 files are left out of later batches, so every file counts once, even when a
 batch is replayed or a stream starts again with a new checkpoint.
 
-Versions are never removed by the jobs; retention is an operational task.
+Replaced buckets are never removed by the jobs; retention is an operational task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
+from collections.abc import Callable, Collection
 
-_COMMITS = "_commits"
-INPUT_FILES = "input_files"
-_LOG_SCHEMA = T.StructType([T.StructField("epoch", T.LongType()), T.StructField("tables", T.ArrayType(T.StringType()))])
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from ..session import reliable_checkpoint
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
+#: Buckets of a new table.  One task rewrites a bucket, so large tables need more.
+BUCKETS = 32
+BUCKET, VERSION = "stored_bucket", "stored_version"
+INPUT_FILES = "input_files"
+_COMMITS = "_commits"
+_LOG_SCHEMA = "version bigint, buckets int, parts array<struct<table: string, bucket: int, version: bigint>>"
 
 
-def version_path(root: str, table: str, epoch: int) -> str:
-    return f"{root.rstrip('/')}/{table}/v={epoch:012d}"
+def _listed(spark: SparkSession, path: str) -> list[str]:
+    """Names in a folder; none if it doesn't exist."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [f.getPath().getName() for f in files.listStatus(folder)] if files.exists(folder) else []
 
 
-def last_committed(spark: SparkSession, root: str) -> int | None:
-    """The latest committed epoch under ``root``, or None before the first commit."""
+def _last_commit(spark: SparkSession, root: str):
     log = f"{root.rstrip('/')}/{_COMMITS}"
-    if not _exists(spark, log):
-        return None
-    row = spark.read.schema(_LOG_SCHEMA).json(log).agg(F.max("epoch")).first()
-    return None if row is None or row[0] is None else int(row[0])
-
-
-def next_version(spark: SparkSession, root: str) -> int:
-    last = last_committed(spark, root)
-    return 0 if last is None else last + 1
+    return spark.read.schema(_LOG_SCHEMA).json(log).orderBy(F.desc("version")).first() if _listed(spark, log) else None
 
 
-def not_yet_held(spark: SparkSession, root: str, batch: DataFrame) -> DataFrame:
-    """The rows of ``batch`` whose ``input_file`` no committed version holds."""
-    held = read_table(spark, root, INPUT_FILES)
-    return batch if held is None else batch.join(held, "input_file", "left_anti")
-
-
-def with_input_files(spark: SparkSession, root: str, batch: DataFrame) -> DataFrame:
-    """The table of input files after ``batch``, to be committed with the tables that it changes."""
-    files = batch.select("input_file").distinct()
-    held = read_table(spark, root, INPUT_FILES)
-    return files if held is None else held.unionByName(files)
-
-
-def commit(spark: SparkSession, root: str, epoch: int, tables: dict[str, DataFrame]) -> None:
-    """Write one new version of each table, then record the epoch."""
-    for name, df in tables.items():
-        df.write.mode("overwrite").parquet(version_path(root, name, epoch))
-    spark.createDataFrame([(int(epoch), list(tables))], _LOG_SCHEMA).coalesce(1).write.mode("append").json(
-        f"{root.rstrip('/')}/{_COMMITS}"
-    )
-
-
-def read_table(spark: SparkSession, root: str, table: str, schema: T.StructType | None = None) -> DataFrame | None:
-    """The committed version of ``table``, or None (or an empty table with ``schema``) before any commit."""
-    epoch = last_committed(spark, root)
-    if epoch is None:
-        return spark.createDataFrame([], schema) if schema is not None else None
-    return spark.read.parquet(version_path(root, table, epoch))
+def last_committed(spark: SparkSession, root: str) -> int | None:
+    """The latest committed version under ``root``, or None before the first commit."""
+    last = _last_commit(spark, root)
+    return last and last["version"]
+
+
+class Update:
+    """One change of the tables under ``root``, seen by readers once it is committed."""
+
+    def __init__(self, spark: SparkSession, root: str, buckets: int = BUCKETS):
+        last = _last_commit(spark, root)
+        self.spark, self.root = spark, root.rstrip("/")
+        self.version = last["version"] + 1 if last else 0
+        self.buckets = last["buckets"] if last else buckets
+        self.parts = {(p["table"], p["bucket"]): p["version"] for p in last["parts"]} if last else {}
+
+    def read(self, table: str, buckets: Collection[int] | None = None) -> DataFrame | None:
+        """The rows of ``table`` with their bucket, from some buckets or all; None if they have no rows."""
+        places = sorted((v, b) for (t, b), v in self.parts.items() if t == table and (buckets is None or b in buckets))
+        if not places:
+            return None
+        folder = f"{self.root}/{table}"
+        rows = self.spark.read.option("basePath", folder).parquet(*[f"{folder}/{VERSION}={v}/{BUCKET}={b}" for v, b in places])
+        return rows.drop(VERSION)
+
+    def merge(self, table: str, batch: DataFrame, key: str, merged: Callable[[DataFrame | None, DataFrame], DataFrame]) -> list[int]:
+        """Replace the buckets that hold keys of ``batch`` by ``merged(their rows, batch)``; returns these buckets.
+
+        ``merged`` gets None for rows if there are none yet.
+        """
+        bucket = F.pmod(F.xxhash64(key), F.lit(self.buckets)).cast("int")
+        batch = reliable_checkpoint(batch)
+        touched = [r[0] for r in batch.select(bucket).distinct().collect()]  # at most one row for each bucket
+        stored = self.read(table, touched)
+        self.replace(table, merged(None if stored is None else stored.drop(BUCKET), batch).withColumn(BUCKET, bucket), touched)
+        return touched
+
+    def replace(self, table: str, rows: DataFrame, buckets: Collection[int]) -> None:
+        """Write ``rows`` (with their bucket) in place of all rows of ``buckets``."""
+        if not buckets:
+            return
+        path = f"{self.root}/{table}/{VERSION}={self.version}"
+        rows.repartition(BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(path)
+        written = {int(name.partition("=")[2]) for name in _listed(self.spark, path) if name.startswith(f"{BUCKET}=")}
+        self.parts = {place: v for place, v in self.parts.items() if place[0] != table or place[1] not in buckets}
+        self.parts |= {(table, b): self.version for b in written}
+
+    def not_yet_held(self, batch: DataFrame) -> DataFrame:
+        """The rows of ``batch`` whose ``input_file`` the tables don't hold."""
+        held = self.read(INPUT_FILES)
+        return batch if held is None else batch.join(held.drop(BUCKET), "input_file", "left_anti")
+
+    def hold_files(self, batch: DataFrame) -> None:
+        """Record the input files of ``batch`` as held."""
+        self.merge(
+            INPUT_FILES, batch.select("input_file").distinct(), "input_file",
+            lambda held, new: new if held is None else held.unionByName(new).distinct(),
+        )
+
+    def commit(self) -> None:
+        """Show the update to readers."""
+        parts = [(table, bucket, version) for (table, bucket), version in sorted(self.parts.items())]
+        log = self.spark.createDataFrame([(self.version, self.buckets, parts)], _LOG_SCHEMA)
+        log.coalesce(1).write.mode("append").json(f"{self.root}/{_COMMITS}")
+
+
+def read_table(spark: SparkSession, root: str, table: str) -> DataFrame | None:
+    """The committed rows of ``table``, or None if it has none."""
+    rows = Update(spark, root).read(table)
+    return None if rows is None else rows.drop(BUCKET)

@@ -60,3 +60,27 @@ def test_product_run_resumes(spark, data_root, scratch_dir):
     again = product.customer_product(spark, folder, root, num_trees=10)
     assert spark_rows(again, cols) == a
     assert len(a) == spark.read.parquet(f"{root}/features").count()
+
+
+def test_a_batch_rewrites_only_the_buckets_it_touches(spark, data_root, scratch_dir):
+    raw = read_export(spark, f"{data_root}/odd", "raw_orders")
+    write = order_feed.current_orders_writer(scratch_dir, buckets=8)
+    write(order_feed.version_rows(raw.withColumn("input_file", F.lit("all"))), 0)
+    # The largest order of a customer is replaced by a later version of another customer without an amount.
+    row = orders.current_orders(raw).where("customer_id is not null").orderBy(F.desc("order_amount")).first()
+    newer = raw.where(F.col("id") == row["order_id"]).limit(1).withColumns({
+        "customer": F.lit("someone else"), "totalAmount": F.lit(None).cast("string"), "updatedAt": F.lit("2099-01-01T00:00:00Z"),
+    })
+    write(order_feed.version_rows(newer.withColumn("input_file", F.lit("one"))), 1)
+    update = tables.Update(spark, scratch_dir)
+    for table in (order_feed.CURRENT_TABLE, order_feed.METRICS_TABLE, order_feed.MONTHLY_TABLE):
+        assert sorted(v for (t, _), v in update.parts.items() if t == table) == [0] * 7 + [1]
+    want = orders.current_orders(raw.unionByName(newer))
+    pairs = [
+        (order_feed.read_current_orders(spark, scratch_dir), want),
+        (order_feed.read_customer_metrics(spark, scratch_dir), orders.customer_order_metrics(want)),
+        (order_feed.read_monthly_revenue(spark, scratch_dir), orders.monthly_revenue(want)),
+    ]
+    for got, batch_job in pairs:
+        assert got.dtypes == batch_job.dtypes
+        assert spark_rows(got, batch_job.columns) == spark_rows(batch_job, batch_job.columns)
