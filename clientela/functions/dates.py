@@ -76,6 +76,11 @@ def parse_dayfirst(col) -> Column:
     return F.coalesce(dayfirst, _make_ts(*iso_fields))
 
 
+def parse_monthfirst(col) -> Column:
+    """Like :func:`parse_dayfirst`, but dates with slashes are written ``M/d/yyyy``."""
+    return parse_dayfirst(F.regexp_replace(trimmed(col), r"^(\d{1,2})/(\d{1,2})/", "$2/$1/"))
+
+
 def parse_iso_local(col) -> Column:
     """Parse an ISO-8601 local date-time (optional fraction and ``Z``) as wall-clock."""
     s = trimmed(col)

@@ -18,9 +18,11 @@ from ..functions import (
     month_start,
     parse_dayfirst,
     parse_iso_instant,
+    parse_monthfirst,
     trimmed,
     weekday_monday0,
 )
+from ..functions.dates import DAYFIRST_PATTERN
 from ..operators.cleaning import normalize_headers
 from ..operators.joins import attach_stats
 from ..operators.versions import latest_per_key
@@ -471,6 +473,25 @@ def run_csv_order_export(spark: SparkSession, folder: str) -> DataFrame:
     return raw_orders_from_csv(read_export(spark, folder, "raw_orders_csv"))
 
 
+def order_dates_by_file(files: DataFrame) -> DataFrame:
+    """The order dates of landed CSV files of which some write days first and others months first.
+
+    ``date_order`` is the order under which more of the file's slash dates exist in the calendar, or
+    'unclear' if neither has more; such files are read day-first.  Files are parsed once.
+    """
+    rows = reliable_checkpoint(raw_orders_from_csv(files).select(
+        "source_file", F.col("id").alias("order_id"), F.col("createdAt").alias("created_at")
+    ))
+    text = trimmed("created_at")
+    date = F.when(text.rlike(DAYFIRST_PATTERN), F.regexp_extract(text, r"^[\d/]+", 0))
+    lead = F.count(parse_dayfirst(date)) - F.count(parse_monthfirst(date))
+    orders = rows.groupBy("source_file").agg(
+        F.when(lead > 0, "day-first").when(lead < 0, "month-first").otherwise("unclear").alias("date_order")
+    )
+    read = F.when(F.col("date_order") == "month-first", parse_monthfirst("created_at")).otherwise(parse_dayfirst("created_at"))
+    return rows.join(orders, "source_file").select("source_file", "order_id", "created_at", "date_order", read.alias("order_date"))
+
+
 def raw_orders_from_json(spark: SparkSession, landing: str) -> DataFrame:
     """The raw order table from an export landed as JSON files of records."""
     return read_json_records(spark, landing, schemas.RAW_ORDERS)

@@ -8,14 +8,18 @@ per customer then go over months, not orders.
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
+from ..functions import format_percent
 from ..operators import evaluation as ev
 from ..operators import models as mdl
 from ..operators.joins import attach_stats
 from ..operators.preparation import attach_weights, balanced_weights
+from ..operators.ranking import global_positions
 from ..session import reliable_checkpoint
+from ..sources import write_table
 from . import orders as order_jobs
 
 FEATURES = ["total_orders", "total_spent", "avg_order_value", "recency_days", "orders_90d"]
@@ -86,11 +90,12 @@ def train_forecast(snapshots: DataFrame, model_path: str, num_trees: int = 300,
         featuresCol="features", labelCol="label", weightCol="weight", numTrees=num_trees, maxDepth=max_depth,
         featureSubsetStrategy="sqrt", seed=seed, maxMemoryInMB=1024, cacheNodeIds=True,
     )
-    mdl.save_model(mdl.scaled_forest_pipeline(train, FEATURES, forest).fit(weighted), model_path)
-    scored = mdl.load_model(model_path).transform(test).select(
+    model = mdl.scaled_forest_pipeline(train, FEATURES, forest).fit(weighted)
+    scored = model.transform(test).select(
         "snapshot", "customer_id", "label", F.col("prediction").cast("int").alias("prediction"), mdl.positive_probability().alias("propensity")
     )
     scored.write.mode("overwrite").parquet(f"{model_path}-scored")
+    mdl.save_model(model, model_path)  # last, so a saved model always has its scored rows
     scored = scored.sparkSession.read.parquet(f"{model_path}-scored")
     counts = scored.agg(F.avg("label").alias("base_rate"), F.count(F.lit(1)).alias("test_rows"))
     one = ev.combine_rows(
@@ -102,6 +107,58 @@ def train_forecast(snapshots: DataFrame, model_path: str, num_trees: int = 300,
     )
 
 
+def latest_snapshot(current: DataFrame) -> DataFrame:
+    """What is known of every customer with an order at the first midnight after the latest order."""
+    placed = reliable_checkpoint(
+        order_jobs.real_orders(current).where(F.col("order_date").isNotNull()).select("customer_id", "order_date", "order_amount")
+    )
+    day = placed.agg((F.date_trunc("day", F.max("order_date")).cast("timestamp_ntz") + F.expr("INTERVAL 1 DAY")).alias("day"))
+    recent = F.col("order_date") >= F.col("day") - F.make_dt_interval(F.lit(RECENT_DAYS))
+    return attach_stats(placed, day).groupBy("customer_id", "day").agg(
+        F.count(F.lit(1)).alias("total_orders"), F.coalesce(F.sum("order_amount"), F.lit(0.0)).alias("total_spent"),
+        F.avg("order_amount").alias("avg_order_value"), F.max("order_date").alias("latest"), F.count_if(recent).alias("orders_90d"),
+    ).select(
+        "customer_id", "total_orders", "total_spent", "avg_order_value",
+        F.timestamp_diff("DAY", F.col("latest"), F.col("day")).alias("recency_days"), "orders_90d",
+    )
+
+
+def rank_next_buyers(model: PipelineModel, customers: DataFrame) -> DataFrame:
+    """All ``customers`` by the probability that they order in the next 30 days, ties to the smaller id."""
+    known = [F.coalesce(c, F.lit(0)).cast("double").alias(c) for c in FEATURES]
+    shown = F.struct(*FEATURES).alias("shown")  # missing values are 0 for the model only
+    scored = model.transform(customers.select("customer_id", shown, *known))
+    ranked = global_positions(
+        scored.select("customer_id", "shown", mdl.positive_probability().alias("probability")), [F.desc("probability"), "customer_id"]
+    )
+    return ranked.select("position", "customer_id", "shown.*", "probability")
+
+
+def campaign_gains(scored: DataFrame) -> DataFrame:
+    """Customers, buyers and lift of every tenth of the scored customers, the most promising first.
+
+    ``scored`` has customer_id, propensity and label.  Rates without a divisor are NULL.
+    """
+    ranked = global_positions(scored.select("customer_id", "propensity", "label"), [F.desc("propensity"), "customer_id"])
+    n = ranked.agg(F.count(F.lit(1)).alias("n"))
+    decile = F.expr("(10 * position + n - 1) div n").cast("int")  # exact: tenth d ends at position floor(d * n / 10)
+    counts = attach_stats(ranked, n).groupBy(decile.alias("decile")).agg(
+        F.count(F.lit(1)).alias("customers"), F.sum(F.col("label").cast("bigint")).alias("buyers")
+    )
+    tenths = scored.sparkSession.range(1, 11).select(F.col("id").cast("int").alias("decile"))
+    every = tenths.join(counts, "decile", "left").fillna(0, ["customers", "buyers"])
+    # The windows run over ten rows.
+    whole = Window.partitionBy().orderBy("decile").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    so_far = Window.orderBy("decile").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    rate = F.try_divide("buyers", "customers")
+    share = F.try_divide(F.sum("buyers").over(whole), F.sum("customers").over(whole))
+    return every.select(
+        "decile", "customers", "buyers", rate.alias("buyer_rate"), format_percent(rate, 2).alias("buyer_rate_text"),
+        F.try_divide(rate, share).alias("lift"),
+        F.try_divide(F.sum("buyers").over(so_far), F.sum("buyers").over(whole)).alias("buyers_reached"),
+    )
+
+
 # ---------------------------------------------------------------- jobs on landed tables
 
 def run_repurchase_snapshots(spark: SparkSession, folder: str) -> DataFrame:
@@ -110,3 +167,25 @@ def run_repurchase_snapshots(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_train_repurchase_forecast(spark: SparkSession, folder: str) -> DataFrame:
     return train_forecast(run_repurchase_snapshots(spark, folder), mdl.model_path(spark, MODEL_NAME, folder))
+
+
+def trained_forecast_path(spark: SparkSession, folder: str) -> str:
+    """Path of the forecast model for ``folder``, training it first if it is not saved yet."""
+    path = mdl.model_path(spark, MODEL_NAME, folder)
+    if not mdl.model_exists(spark, path):
+        train_forecast(run_repurchase_snapshots(spark, folder), path)
+    return path
+
+
+def run_rank_next_buyers(spark: SparkSession, folder: str) -> DataFrame:
+    model = mdl.load_model(trained_forecast_path(spark, folder))
+    return rank_next_buyers(model, latest_snapshot(order_jobs.load_current_orders(spark, folder)))
+
+
+def write_next_buyers(spark: SparkSession, folder: str, out_path: str) -> None:
+    """Write the ranked customers, replacing the previous ranking."""
+    write_table(run_rank_next_buyers(spark, folder), out_path)
+
+
+def run_campaign_gains(spark: SparkSession, folder: str) -> DataFrame:
+    return campaign_gains(spark.read.parquet(f"{trained_forecast_path(spark, folder)}-scored"))
