@@ -21,8 +21,10 @@ from .common import staged
 START, STOP = "<|im_start|>", "<|im_end|>\n"
 #: Stands for a line feed inside a role.
 LINE_FEED = "<|nl|>"
-#: Pieces of up to six letters or digits, or single other characters, stand in for tokens.
-TOKEN = r"[\p{L}\p{N}]{1,6}|[^\s\p{L}\p{N}]"
+#: Tokens around a turn: both marks, the role and a line feed.
+FRAME_TOKENS = 5
+#: Up to six letters A-Z, or a single other character, but for a blank after something else.
+PIECE = r"[A-Za-z]{1,6}|[^\sA-Za-z]|(?<=\s)\s|[^\S ]"
 
 
 def same(left: str, right: str) -> Column:
@@ -38,7 +40,15 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, r"<\\(\\*)\|", "<$1|")
 
 
-def placed_turns(conversations: DataFrame) -> DataFrame:
+def estimated_tokens(text: Column) -> Column:
+    """A high estimate of a text's tokens: pieces of words, and every byte of characters beyond ASCII.
+
+    Vocabularies of bytes never take more for Chinese, Russian or symbols, and hardly ever for English.
+    """
+    return (F.regexp_count(text, F.lit(PIECE)) + F.octet_length(text) - F.length(text)).cast("bigint")
+
+
+def placed_turns(conversations: DataFrame, tokens: Column | None = None) -> DataFrame:
     """The turns with ``n`` (place in the conversation), ``tokens``, and ``start``, the tokens before each.
 
     Turns are ordered by turn, role and text.  Sums run over ranges of sorted rows, so a
@@ -48,7 +58,8 @@ def placed_turns(conversations: DataFrame) -> DataFrame:
     spark = conversations.sparkSession
     order = ["conv_id", "turn", "role", "text"]
     texts = [F.coalesce(c, F.lit("")).alias(c) for c in ("role", "text")]
-    turns = conversations.select("conv_id", "turn", *texts).withColumn("tokens", F.regexp_count("text", F.lit(TOKEN)).cast("bigint") + 4)
+    count = estimated_tokens(F.coalesce("text", F.lit(""))) if tokens is None else F.coalesce(tokens, F.lit(0)).cast("bigint")
+    turns = conversations.select("conv_id", "turn", *texts, (count + FRAME_TOKENS).alias("tokens"))
     ranged = staged(
         turns.repartitionByRange(shuffle_partitions(spark), *order).withColumn("range", F.spark_partition_id()), "turns"
     )
@@ -69,7 +80,7 @@ def placed_turns(conversations: DataFrame) -> DataFrame:
     )
 
 
-def chat_windows(conversations: DataFrame, budget: int = 2048) -> DataFrame:
+def chat_windows(conversations: DataFrame, budget: int = 2048, tokens: Column | None = None) -> DataFrame:
     """Windows of conversations: conv_id, ``first`` (place of the first new turn), ``text``, ``n_context``, ``tokens``, ``loss``.
 
     A conversation that fits ``budget`` tokens is one window.  Longer ones are cut where
@@ -81,10 +92,12 @@ def chat_windows(conversations: DataFrame, budget: int = 2048) -> DataFrame:
     by itself stands in the first window only.  ``n_context`` counts the repeated turns.  ``loss``
     lists ``start`` and ``end`` of each assistant text among the new turns, in characters.
 
+    ``tokens`` gives the token count of each text if the table has it; else it is estimated, rather too high than too low.
+
     NULL texts and roles count as empty.  Repeated turns are turns of their own.  Empty
     tables give no windows.
     """
-    turns = staged(placed_turns(conversations), "placed")
+    turns = staged(placed_turns(conversations, tokens), "placed")
     is_system = (F.col("n") == 0) & (F.col("role") == "system") & (F.col("tokens") <= budget)
     left = budget - F.coalesce(F.max(F.when(is_system, F.col("tokens"))), F.lit(0))
     share = F.greatest(F.least(F.lit(budget // 4), F.floor(left / 3)), F.lit(1)).cast("bigint")

@@ -3,8 +3,8 @@
 Every document gets a few counts and rates.  Per language and source, a
 quantile sketch of each rate gives its lower quartile and median; a document
 far above (or, for word length, below) what is usual in its group is rejected.
-Sketches merge, so groups with few documents take the thresholds of their
-language, or of all documents, without another pass over the texts.
+Sketches merge, so the thresholds of languages and of all documents need no other pass
+over the texts.  The fewer documents a group has, the nearer are its thresholds to those of its language.
 """
 
 from __future__ import annotations
@@ -63,13 +63,13 @@ def base_failed(min_words: int = 50, max_repeat_percent: int = 50) -> Column:
     return (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words"))
 
 
-def group_thresholds(counted: DataFrame, min_rows: int = 200, spread: float = 6.0, k: int = 400) -> DataFrame:
+def group_thresholds(counted: DataFrame, even_rows: int = 200, spread: float = 6.0, k: int = 400) -> DataFrame:
     """Per language and source, a struct ``limits`` with the bounds ``<rate>_low`` and ``<rate>_high``.
 
     A bound lies ``spread`` times the distance from lower quartile to median
     away from the median, so up to half of a group may be junk without moving it
-    far.  Groups of under ``min_rows`` documents take the bounds of their language
-    if that has as many, else those of all documents.
+    far.  A group of n documents has a weight of n / (n + ``even_rows``) in its bounds; the rest comes from its
+    language, in which all documents count in the same way.
     """
     rated = counted.where("n_words > 0").select(
         *GROUP, *[(F.col(r.count) / F.greatest(F.col(r.per), F.lit(1))).cast("double").alias(name) for name, r in RATES.items()]
@@ -92,14 +92,16 @@ def group_thresholds(counted: DataFrame, min_rows: int = 200, spread: float = 6.
         return level.select(*[F.col(c).alias(f"{out}_{c}") for c in by], F.col("n").alias(f"{out}_n"), F.struct(*bounds).alias(out))
 
     own, language, overall = limits(sketches, "own", *GROUP), limits(merged("lang"), "language", "lang"), limits(merged(), "overall")
+
+    def mixed(name: str) -> Column:
+        weights = [F.col(f"{level}_n") / (F.col(f"{level}_n") + even_rows) for level in ("own", "language")]
+        general = weights[1] * F.col(f"language.{name}") + (1 - weights[1]) * F.col(f"overall.{name}")
+        return (weights[0] * F.col(f"own.{name}") + (1 - weights[0]) * general).alias(name)
+
     return (
         own.join(language, F.col("own_lang").eqNullSafe(F.col("language_lang")), "left")
         .join(F.broadcast(overall), F.lit(True), "left")  # one row
-        .select(
-            "own_lang", "own_source",
-            F.when(F.col("own_n") >= min_rows, F.col("own")).when(F.col("language_n") >= min_rows, F.col("language"))
-            .otherwise(F.col("overall")).alias("limits"),
-        )
+        .select("own_lang", "own_source", F.struct(*[mixed(f"{name}_{side}") for name in RATES for side in ("high", "low")]).alias("limits"))
     )
 
 

@@ -14,6 +14,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator, Set
 from functools import partial
+from heapq import heappop, heappush
 from math import log10
 
 import pyarrow as pa
@@ -51,8 +52,10 @@ LISTED_WORDS = 50_000
 #: Words that a task counts before it passes them on.
 COUNTED_WORDS = 500_000
 DATE = re.compile(r"(?a)(?:19|20)\d\d([-/.]?)[01]\d\1[0-3]\d|[0-3]?\d([-/.])[01]?\d\2(?:19|20)?\d\d|(?:19|20)\d\d")
-REPEAT = re.compile(r"(?s)(.{1,8}?)\1+")
+#: Longest text whose repeats are found.
+REPEATED_CHARACTERS = 8
 WALKS = ("qwertyuiop", "asdfghjkl", "zxcvbnm", "1234567890", "abcdefghijklmnopqrstuvwxyz")
+LONGEST_WALK = max(map(len, WALKS))
 STEPS = {pair for row in WALKS for line in (row, row[::-1]) for pair in zip(line, line[1:])}
 WORD_COST, DATE_COST, WALK_COST, PIECE_COST = log10(LISTED_WORDS), log10(365 * 120), log10(50), 0.3
 
@@ -96,9 +99,19 @@ def frequent_words(docs: DataFrame, min_documents: int = 3, limit: int = LISTED_
     return frozenset(r["word"] for r in usual.where(F.col("n") >= least).collect()) if least else frozenset()
 
 
-def _patterned_ends(value: str, at: int, words: Set[str] = frozenset()) -> Iterator[tuple[int, float]]:
+def _repeats(value: str) -> list[list[int]]:
+    """Per period from 1 on and per place, how many characters from there on equal the one a period later."""
+    runs = []
+    for period in range(1, REPEATED_CHARACTERS + 1):
+        run = [0] * (len(value) + 1)
+        for i in range(len(value) - period - 1, -1, -1):
+            run[i] = run[i + 1] + 1 if value[i] == value[i + period] else 0
+        runs.append(run)
+    return runs
+
+
+def _patterned_ends(value: str, lower: str, at: int, words: Set[str], repeats: list[list[int]]) -> Iterator[tuple[int, float]]:
     """(end, cost) of the patterned spans of ``value`` that start at ``at``."""
-    lower = value.lower()
     for rank, word in enumerate(COMMON_WORDS, 1):
         if lower.startswith(word, at):
             yield at + len(word), log10(rank + 1)
@@ -108,10 +121,13 @@ def _patterned_ends(value: str, at: int, words: Set[str] = frozenset()) -> Itera
                 yield end, WORD_COST
     if m := DATE.match(value, at):
         yield m.end(), DATE_COST
-    if m := REPEAT.match(value, at):
-        yield m.end(), sum(map(_free_cost, m[1])) + log10(len(m[0]) // len(m[1]))
+    for period, run in enumerate(repeats, 1):
+        if run[at] >= period:
+            times = run[at] // period + 1
+            yield at + times * period, sum(map(_free_cost, value[at : at + period])) + log10(times)
+            break
     end = at + 1
-    while end < len(value) and (lower[end - 1], lower[end]) in STEPS:
+    while end < min(len(value), at + LONGEST_WALK) and (lower[end - 1], lower[end]) in STEPS:
         end += 1
         if end - at >= 3:
             yield end, WALK_COST + log10(end - at)
@@ -120,21 +136,25 @@ def _patterned_ends(value: str, at: int, words: Set[str] = frozenset()) -> Itera
 def guess_cost(value: str, enough: float = float("inf"), words: Set[str] = frozenset()) -> float:
     """log10 of the fewest guesses that reach ``value``, by its cheapest cut into patterned and free spans.
 
-    Beyond 256 characters the value is costed in runs of that length, which are
-    added up until ``enough`` is reached.  An empty value costs 0.
+    The whole value is cut, however long.  The search ends early where every way on costs ``enough`` already; the
+    least of these costs is returned then.  An empty value costs 0.
     """
-    total = 0.0
-    for begin in range(0, len(value), 256):
-        part = value[begin : begin + 256]
-        best = [0.0] + [float("inf")] * len(part)
-        for i, char in enumerate(part):
-            best[i + 1] = min(best[i + 1], best[i] + _free_cost(char))
-            for end, cost in _patterned_ends(part, i, words):
-                best[end] = min(best[end], best[i] + cost + PIECE_COST)
-        total += best[-1]
-        if total >= enough:
-            break
-    return total
+    lower = "".join(c.lower() if c.isascii() else c for c in value)  # as long as the value
+    repeats = _repeats(value)
+    best = [0.0] + [float("inf")] * len(value)
+    open_ends = [(0.0, 0)]  # costs of the ways that lead to a place or past it
+    for i, char in enumerate(value):
+        while open_ends[0][1] < i:
+            heappop(open_ends)
+        if open_ends[0][0] >= enough:
+            return open_ends[0][0]
+        ways = [(i + 1, _free_cost(char))]
+        ways += [(end, cost + PIECE_COST) for end, cost in _patterned_ends(value, lower, i, words, repeats)]
+        for end, cost in ways:
+            if best[i] + cost < best[end]:
+                best[end] = best[i] + cost
+                heappush(open_ends, (best[end], end))
+    return best[-1]
 
 
 def find_spans(text: str, min_cost: float = 12.0, words: Set[str] = frozenset()) -> list[tuple[str, int, int]]:

@@ -9,6 +9,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from clientela.llm import decontamination, near_duplicates, quality_model, quality_rules, secret_scan
@@ -80,6 +81,29 @@ def test_quality_rules_reject_what_stands_out(spark):
     assert kept == set(range(60))
 
 
+def test_thresholds_mix_exact_quantiles_by_group_size(spark):
+    draw = random.Random(8)
+    sizes = {("en", "a"): 300, ("en", "b"): 7, ("de", "a"): 40, (None, None): 1}
+    rows = [(*group, draw.randint(3, 9)) for group, n in sizes.items() for _ in range(n)]
+    texts = spark.createDataFrame([(i, " ".join(["w" * length] * 60), lang, source) for i, (lang, source, length) in enumerate(rows)],
+                                  "doc_id bigint, text string, lang string, source string")
+    counted = quality_rules.with_counts(texts, "doc_id", "lang", "source")
+    got = {(r.own_lang, r.own_source): r.limits.word_length_high for r in quality_rules.group_thresholds(counted).collect()}
+
+    def bound(lengths):
+        low, middle = np.quantile(lengths, [0.25, 0.5], method="inverted_cdf")
+        return middle + 6 * max(middle - low, quality_rules.RATES["word_length"].least_spread / 2), len(lengths)
+
+    def mix(own, general):
+        return (own[0] * own[1] + general * 200) / (own[1] + 200)
+
+    overall = bound([r[2] for r in rows])[0]
+    assert got.keys() == sizes.keys()
+    for lang, source in sizes:
+        language = mix(bound([r[2] for r in rows if r[0] == lang]), overall)
+        assert got[lang, source] == pytest.approx(mix(bound([r[2] for r in rows if r[:2] == (lang, source)]), language))
+
+
 def test_groups_equal_all_pairs(spark):
     draw = random.Random(3)
     base = [draw.choice("abcdefgh") * draw.randint(1, 3) for _ in range(300)]
@@ -178,7 +202,7 @@ def test_guess_cost_is_the_least_over_all_cuts():
         if not value:
             return 0.0
         ways = [secret_scan._free_cost(value[0]) + least(value[1:])]
-        for end, cost in secret_scan._patterned_ends(value, 0):
+        for end, cost in secret_scan._patterned_ends(value, value.lower(), 0, frozenset(), secret_scan._repeats(value)):
             ways.append(cost + secret_scan.PIECE_COST + least(value[end:]))
         return min(ways)
 
@@ -189,6 +213,16 @@ def test_guess_cost_is_the_least_over_all_cuts():
     assert secret_scan.guess_cost("") == 0
 
 
+def test_long_values_are_priced_whole():
+    """The values are made up for the test."""
+    for n in (200, 570, 5000):
+        assert secret_scan.find_spans("pwd: " + "*" * n) == []
+        assert secret_scan.guess_cost("#!" * n) < 12
+    assert secret_scan.find_spans("pwd: " + "*" * 5000 + "x9Kq#7vLz2Qp") == [("guess", 5, 5017)]
+    cheap_end = "x9Kq#7vLz2Qp" + "*" * 5000
+    assert 12 <= secret_scan.guess_cost(cheap_end, 12) <= secret_scan.guess_cost(cheap_end)
+
+
 def test_quality_scores_on_held_out_rows(spark):
     draw = random.Random(5)
     good = [" ".join(f"{draw.choice('abcdefgh')}{draw.randrange(10**4):x}" for _ in range(draw.randint(20, 90))) for _ in range(300)]
@@ -205,7 +239,5 @@ def test_quality_scores_on_held_out_rows(spark):
 
 
 def test_isotonic_shares_never_fall():
-    import numpy as np
-
     raw, share = quality_model.isotonic(np.arange(5.0), np.array([0.0, 2, 1, 3, 3]), np.full(5, 3.0))
     assert share.tolist() == [0.0, 0.5, 1.0] and raw.tolist() == [0.0, 1.5, 3.5]

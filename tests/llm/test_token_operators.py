@@ -8,6 +8,7 @@ from __future__ import annotations
 import gzip
 import os
 import random
+import re
 import shutil
 from itertools import product
 
@@ -117,6 +118,20 @@ def test_chat_windows_keep_every_turn_once(spark):
     assert chat_windows.chat_windows(table.where("false")).collect() == []
 
 
+def test_windows_of_any_script_stay_within_the_budget(spark):
+    texts = ["Быстрая лиса прыгает через ленивую собаку, а потом спит.", "快速的棕色狐狸跳过懒狗，然后睡觉。", "The quick brown fox, 1234567 times:\n\n    x += 1", "ÀÉ ñandú 🦊🦊"]
+    rows = [(c, k, ("user", "assistant")[k % 2], text * 2) for c, text in enumerate(texts) for k in range(60)]
+    table = spark.createDataFrame(rows, "conv_id bigint, turn bigint, role string, text string")
+    tokenizer = Tokenizer.from_file(BYTE_BPE)
+    windows = chat_windows.chat_windows(table, budget=1000).collect()
+    assert {w.conv_id for w in windows if w.first > 0} == set(range(len(texts)))
+    for w in windows:
+        plain = re.sub(r"<\|im_(start|end)\|>", "", w.text)
+        assert len(tokenizer.encode(plain, add_special_tokens=False).ids) + 2 * w.text.count("<|im_end|>") <= w.tokens <= 1000
+    counted = chat_windows.chat_windows(table.where("conv_id = 0"), budget=1000, tokens=F.lit(5)).collect()
+    assert [w.tokens for w in counted] == [60 * (5 + chat_windows.FRAME_TOKENS)]
+
+
 def test_long_system_turns_stand_in_every_window(spark):
     sizes = {1: 30, 2: 90, 3: 150, 4: 195, 5: 300}
     rows = [(c, 0, "system", "rule " * n) for c, n in sizes.items()]
