@@ -15,6 +15,8 @@ from ..session import checkpoint_dir
 
 #: Rows of two or three numbers each that may be sent to every executor (about 64 MB in memory).
 BROADCAST_ROWS = 1_000_000
+#: Size of a table of longer rows that may be sent to every executor.
+BROADCAST_BYTES = 64 << 20
 
 
 def new_folder(spark, name: str) -> str:
@@ -44,6 +46,11 @@ def bounded_broadcast(df: DataFrame, limit: int = BROADCAST_ROWS) -> DataFrame:
     return F.broadcast(df) if df.limit(limit + 1).count() <= limit else df
 
 
+def is_small(df: DataFrame, limit: int = BROADCAST_BYTES) -> bool:
+    """Whether the rows of a staged table, written as text, take at most ``limit`` bytes."""
+    return (df.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0) <= limit
+
+
 def with_row_key(docs: DataFrame) -> tuple[DataFrame, str]:
     """Add two 64-bit hashes of doc_id and text, equal only for rows equal in both, and never NULL.
 

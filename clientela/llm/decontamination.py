@@ -4,14 +4,15 @@ An item is cut into windows of 13 words.  A window that occurs in a document cov
 at least one of the document's aligned stretches of seven words (those at
 positions 0, 7, 14, ...), so only these are hashed and looked up among all seven-word
 stretches of the items.  Around each find the full windows are looked up and
-compared word by word.
+compared word by word.  Where the items are too many to be sent to every executor, only the
+hashes of stretches are shuffled, and documents with finds are read again.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from .common import bounded_broadcast, drop_rows, read_documents, row_key, staged
+from .common import BROADCAST_BYTES, bounded_broadcast, drop_rows, is_small, read_documents, row_key, staged
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 #: ASCII characters that are neither letters nor digits separate words.
@@ -47,10 +48,11 @@ def item_windows(benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
     return grams.groupBy("size", "gram").agg(F.sort_array(F.collect_set("item_id")).alias("items")).withColumn("hash", F.xxhash64("gram"))
 
 
-def find_windows(docs: DataFrame, windows: DataFrame) -> DataFrame:
+def find_windows(docs: DataFrame, windows: DataFrame, broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
     """Row key ``_key``, word position ``at``, ``size`` and ``items`` of every occurrence of a window in ``docs``.
 
-    ``windows`` is a staged table.  Occurrences can be listed more than once.
+    ``windows`` is a staged table, sent to every executor if it takes at most ``broadcast_bytes``.
+    Occurrences can be listed more than once.
     """
     sizes = sorted(r["size"] for r in windows.select("size").distinct().collect())  # at most one for each length up to a window
     # A window of n words covers an aligned stretch of (n + 1) // 2 words wherever it lies.
@@ -70,16 +72,24 @@ def find_windows(docs: DataFrame, windows: DataFrame) -> DataFrame:
         ))
 
     none = F.array().cast("array<struct<place:int,step:int,seed:bigint>>")
-    found = words.select("_key", "words", F.inline(F.concat(none, *map(stretches, steps)))).join(bounded_broadcast(seeds), "seed")
+    each = F.inline(F.concat(none, *map(stretches, steps)))
+    small = is_small(windows, broadcast_bytes)
+    if small:
+        # There are at most as many seeds of each length as words in the items.
+        found = words.select("_key", "words", each).join(F.broadcast(seeds), "seed")
+    else:
+        finds = words.select("_key", each).join(seeds, "seed").groupBy("_key").agg(F.collect_set(F.struct("place", "step", "size")).alias("finds"))
+        found = words.join(bounded_broadcast(staged(finds, "finds")), "_key").select("_key", "words", F.inline("finds"))
     first = F.greatest(F.lit(0), F.col("place") + F.col("step") - F.col("size"))
     last = F.least(F.col("place"), count - F.col("size"))
     near = found.where(last >= first).select("_key", "size", F.explode(F.transform(
         F.sequence(first, last), lambda p: F.struct(p.alias("at"), _run(F.col("words"), p, F.col("size")).alias("seen"))
     )).alias("w")).select("_key", "size", "w.at", "w.seen", F.xxhash64("w.seen").alias("hash"))
-    return near.join(bounded_broadcast(windows), ["size", "hash"]).where("seen = gram").select("_key", "at", "size", "items")
+    return near.join(F.broadcast(windows) if small else windows, ["size", "hash"]).where("seen = gram").select("_key", "at", "size", "items")
 
 
-def contamination(docs: DataFrame, benchmark: DataFrame, *keep: str | Column, window: int = WINDOW, least_percent: int = 5) -> DataFrame:
+def contamination(docs: DataFrame, benchmark: DataFrame, *keep: str | Column, window: int = WINDOW, least_percent: int = 5,
+                  broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
     """How much of each document lies inside benchmark windows.
 
     Returns the columns ``keep`` (default doc_id), ``n_words``, ``n_hit`` (words inside any
@@ -97,7 +107,7 @@ def contamination(docs: DataFrame, benchmark: DataFrame, *keep: str | Column, wi
         ), lambda s: s["n"],
     )
     items = F.array_sort(F.transform(F.array_distinct(F.flatten(F.collect_set("items"))), lambda i: i.cast("string")))
-    hits = find_windows(docs, windows).groupBy("_key").agg(covered.cast("bigint").alias("n_hit"), items.alias("item_ids"))
+    hits = find_windows(docs, windows, broadcast_bytes).groupBy("_key").agg(covered.cast("bigint").alias("n_hit"), items.alias("item_ids"))
     counted = docs.select(
         row_key().alias("_key"), F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("bigint").alias("n_words"), *(keep or ("doc_id",))
     )

@@ -13,6 +13,7 @@ import numpy as np
 import pytest
 
 from clientela.llm import decontamination, near_duplicates, quality_model, quality_rules, secret_scan
+from clientela.llm.common import staged
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint, mark string, _note string"
 
@@ -151,12 +152,13 @@ def test_a_long_chain_is_one_group(spark):
 
 
 @pytest.mark.parametrize("window", [1, 4, 13])
-def test_benchmark_hits_equal_plain_search(spark, window):
+@pytest.mark.parametrize("broadcast_bytes", [1 << 20, 0])
+def test_benchmark_hits_equal_plain_search(spark, window, broadcast_bytes):
     draw = random.Random(window)
     items = [" ".join(draw.choice("abcde") for _ in range(n)) for n in (0, 1, 3, 8, 13, 14, 30)]
     texts = [None, "", "É a"] + [", ".join(draw.choice("ABcde") for _ in range(draw.randint(0, 40))) + items[draw.randrange(2, 7)].upper() for _ in range(40)]
     bench = spark.createDataFrame(list(enumerate(items)), "item_id bigint, text string")
-    for r in decontamination.contamination(documents(spark, texts), bench, window=window).collect():
+    for r in decontamination.contamination(documents(spark, texts), bench, window=window, broadcast_bytes=broadcast_bytes).collect():
         words = re.findall(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), texts[r.doc_id] or ""))
         hit, found = set(), set()
         for i, item in enumerate(map(str.split, items)):
@@ -170,6 +172,24 @@ def test_benchmark_hits_equal_plain_search(spark, window):
         assert r.contaminated == (len(hit) > 0 and 20 * len(hit) >= len(words))
 
 
+def test_whole_texts_are_not_shuffled_for_a_large_benchmark(spark, monkeypatch):
+    bench = spark.createDataFrame([(1, "a b c d e f g h i j k l m n o p")], "item_id bigint, text string")
+    plans = []
+
+    def written(df, name="stage"):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return staged(df, name)
+
+    windows = staged(decontamination.item_windows(bench))
+    monkeypatch.setattr(decontamination, "staged", written)
+    written(decontamination.find_windows(documents(spark, ["x a b c d e f g h i j k l m n"] * 3), windows, broadcast_bytes=0))
+    assert len(plans) == 3  # seeds, finds and the windows themselves
+    # What an exchange passes on is listed by the node below it.
+    nodes = "\n".join(plans).split("\n")
+    below = [nodes[i + 1] for i, node in enumerate(nodes) if "Exchange hashpartitioning" in node]
+    assert below and not any(", words#" in node for node in below)
+
+
 def test_an_empty_benchmark_hits_nothing(spark):
     bench = spark.createDataFrame([], "item_id bigint, text string")
     assert [r.n_hit for r in decontamination.contamination(documents(spark, ["a b"]), bench).collect()] == [0]
