@@ -94,3 +94,15 @@ def test_rent_model_laws(spark, data_root, scratch_dir):
     assert len(preds) == valid
     lo, hi = clean.agg(F.min("rent_amount"), F.max("rent_amount")).first()
     assert all(lo - 0.01 <= r.predicted_rent <= hi + 0.01 for r in preds)
+
+
+def test_training_rows_lie_in_as_many_partitions_as_trees_need(spark):
+    # Few rows in many partitions, many rows in few partitions, few rows in one.
+    assert mdl.tree_partitions(50_000, 200, now=200, cores=12) == 12
+    assert mdl.tree_partitions(50_000_000, 300, now=16, cores=12) > 200
+    assert mdl.tree_partitions(500, 300, now=1, cores=12) == 1
+    uneven = spark.range(1000).repartition(64, F.col("id") % 3)
+    spread = mdl.spread_for_trees(uneven)
+    sizes = [r["count"] for r in spread.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) == spark.sparkContext.defaultParallelism and max(sizes) < 2 * min(sizes)
+    assert sorted(r.id for r in spread.collect()) == list(range(1000))
