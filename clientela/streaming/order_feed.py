@@ -109,16 +109,19 @@ def current_orders_writer(output_root: str, with_reports: bool = True, buckets:
 
     def apply(batch: DataFrame, epoch_id: int) -> None:
         update = tables.Update(batch.sparkSession, output_root, buckets)
-        batch = update.not_yet_held(batch)
-        if batch.isEmpty():
-            return
-        touched = update.merge(CURRENT_TABLE, reduce_batch(batch), "order_id", merge_reduced)
-        if with_reports:
-            stored = update.read(CURRENT_TABLE, touched)
-            update.replace(METRICS_TABLE, customer_parts(stored), touched)
-            update.replace(MONTHLY_TABLE, monthly_parts(stored), touched)
-        update.hold_files(batch)
-        update.commit()
+        batch = update.not_yet_held(batch).persist()  # reading a batch again would parse it again
+        try:
+            if batch.isEmpty():
+                return
+            touched = update.merge(CURRENT_TABLE, reduce_batch(batch), "order_id", merge_reduced)
+            if with_reports:
+                stored = update.read(CURRENT_TABLE, touched)
+                update.replace(METRICS_TABLE, customer_parts(stored), touched)
+                update.replace(MONTHLY_TABLE, monthly_parts(stored), touched)
+            update.hold_files(batch)
+            update.commit()
+        finally:
+            batch.unpersist()
 
     return apply
 

@@ -84,3 +84,17 @@ def test_a_batch_rewrites_only_the_buckets_it_touches(spark, data_root, scratch_
     for got, batch_job in pairs:
         assert got.dtypes == batch_job.dtypes
         assert spark_rows(got, batch_job.columns) == spark_rows(batch_job, batch_job.columns)
+
+
+def test_a_batch_is_parsed_once(spark, data_root, scratch_dir):
+    raw = read_export(spark, f"{data_root}/odd", "raw_orders").withColumn("input_file", F.lit("all")).coalesce(1)
+    parsed = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for rows in batches:
+            parsed.add(rows.num_rows)
+            yield rows
+
+    versions = order_feed.version_rows(raw)
+    order_feed.current_orders_writer(scratch_dir)(versions.mapInArrow(counted, versions.schema), 0)
+    assert parsed.value == versions.count()
