@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import random
 
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.sql import functions as F
 
 from clientela.operators import models as mdl
@@ -106,3 +107,27 @@ def test_training_rows_lie_in_as_many_partitions_as_trees_need(spark):
     sizes = [r["count"] for r in spread.groupBy(F.spark_partition_id()).count().collect()]
     assert len(sizes) == spark.sparkContext.defaultParallelism and max(sizes) < 2 * min(sizes)
     assert sorted(r.id for r in spread.collect()) == list(range(1000))
+
+
+def test_forest_on_counted_rows_is_the_forest_on_all_rows(spark, scratch_dir):
+    rows = spark.range(6000).select(
+        (F.col("id") % 7).alias("orders"), (F.col("id") % 5 * 2.5).alias("spent"),
+        (F.col("id") * F.col("id") % 37 < F.col("id") % 35).cast("double").alias("label"), (F.col("id") % 2 + 1.0).alias("weight"),
+    )
+    columns = ["orders", "spent"]
+    counted = mdl.counted_rows(rows, [*columns, "label"], "weight")
+    equal = [r["count"] for r in rows.groupBy(*columns, "label").count().collect()]
+    assert counted.count() == sum(min(n, mdl.COPIES) for n in equal) < rows.count() / 10
+    assert counted.agg(F.sum("weight")).first()[0] == rows.agg(F.sum("weight")).first()[0]
+    # Without drawn rows, both ways give the same tree.
+    tree = RandomForestClassifier(
+        labelCol="label", weightCol="weight", numTrees=1, maxDepth=12, featureSubsetStrategy="all", bootstrap=False, seed=1
+    )
+    found = []
+    for counted_from in (1, 10_000):
+        mdl.save_model(mdl.fit_balanced_forest(rows.drop("weight"), columns, tree, counted_from), f"{scratch_dir}/{counted_from}")
+        model = mdl.load_model(f"{scratch_dir}/{counted_from}")
+        assert mdl.feature_names(model) == columns
+        scored = model.transform(rows.drop("weight").distinct()).select(*columns, "prediction").distinct()
+        found.append(sorted(map(tuple, scored.collect())))
+    assert found[0] == found[1] and len(found[0]) == 35 and {r[-1] for r in found[0]} == {0.0, 1.0}
