@@ -47,6 +47,13 @@ def test_parse_iso_instant_offsets(spark):
     assert got == [dt.datetime(2024, 1, 26, 0, 14, 48, 221000)] * 2 + [None]
 
 
+def test_parse_iso_instant_offset_after_long_fraction(spark):
+    got = one_col(spark, ["2024-01-26T03:14:48." + "2" * 70 + "+03:00", "2024-01-26T03:14-0130", "2024-01-26T03:14Z"], parse_iso_instant)
+    assert got == [
+        dt.datetime(2024, 1, 26, 0, 14, 48, 222222), dt.datetime(2024, 1, 26, 4, 44), dt.datetime(2024, 1, 26, 3, 14),
+    ]
+
+
 def test_coerce_numeric(spark):
     got = one_col(spark, ["55.90", "  55.90 ", "55", "-3.5", "55,90", "R$ 55.90", "", "NaN", None, "1d", "55."], coerce_numeric)
     assert got == [55.9, 55.9, 55.0, -3.5, None, None, None, None, None, None, None]
